@@ -82,3 +82,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """Keeps the first row per key in the given order (one survivor, chosen explicitly)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def left_join_skipping_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left equi-join where rows with a NULL key bypass the shuffle.
+
+    NULL keys can never match, and hashing them would send them all to one task; they
+    are unioned back with NULL right-side columns instead.
+    """
+    has_keys = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        has_keys = c if has_keys is None else (has_keys & c)
+    matched = left.where(has_keys).join(right, list(keys), "left")
+    extra = [f for f in right.schema.fields if f.name not in keys]
+    unmatched = left.where(~has_keys).select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
+    )
+    return matched.unionByName(unmatched)

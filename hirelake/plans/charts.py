@@ -5,7 +5,6 @@ Drawing is left to the caller; these are the rows a chart needs, with its labels
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,3 +127,13 @@ def channel_legend(spark: SparkSession, tables_dir: str, palette: DataFrame | No
     return category_legend(monthly_channel_share(spark, tables_dir), palette)
 
 
+
+
+def monthly_health_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly request hits per product channel over the last six months, with compact labels."""
+    return monthly_volume(reports.report_service_health(spark, tables_dir), "status_hits", ["channel"], False)
+
+
+def daily_health_status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product channel, the daily share of request hits in each status class."""
+    return daily_share(reports.report_service_health(spark, tables_dir), "status_hits", "status_label", ["channel"])

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake import defaults
 from hirelake.functions.calendar import day_types as _day_types
 from hirelake.operators.relational import canonical_type_ids
-from hirelake.plans import enrich
+from hirelake.plans import enrich, logs, searches
+from hirelake.sources.request_logs import request_log_scan as scan_logs
 from hirelake.sources.tables import Tables
 
 
@@ -43,3 +45,51 @@ def contact_plan_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def day_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day type of every date of the date dimension."""
     return _day_types(Tables(spark, tables_dir).date_dim, "data")
+
+
+def si_labels(spark: SparkSession, tables_dir: str, decimals: int = 1) -> DataFrame:
+    """Compact label of every distinct monthly application total."""
+    from hirelake.functions.labels import si_label
+    from hirelake.plans.charts import monthly_applies_volume
+
+    stats = monthly_applies_volume(spark, tables_dir).select("stats").distinct()
+    return stats.select("stats", si_label("stats", decimals).alias("stats_label"))
+
+
+def request_log_scan(
+    spark: SparkSession,
+    tables_dir: str,
+    dates=None,
+    engine: str = defaults.JOB_SEARCH_ENGINE,
+    uri: str = defaults.JOB_SEARCH_URI,
+    uri_is_pattern: bool = False,
+    status: str = "200",
+) -> DataFrame:
+    """Request-log rows of a day set for one service, URI and status, with a body."""
+    return scan_logs(Tables(spark, tables_dir).request_logs, dates, engine, uri, uri_is_pattern, status)
+
+
+def service_channel_and_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product channel and status class of every distinct health-rule match."""
+    return logs.service_channel_and_status(Tables(spark, tables_dir).request_logs)
+
+
+def end_of_day_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans valid at the end of every (user, day) with job searches."""
+    t = Tables(spark, tables_dir)
+    return searches.end_of_day_plan(logs.job_search_rows(t.request_logs), t.subscriptions, t.plan_history)
+
+
+def classification_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag string of every distinct query-classification header."""
+    return logs.classification_tags(Tables(spark, tables_dir).request_logs)
+
+
+def keyword_forms(spark: SparkSession, tables_dir: str, stopwords=None) -> DataFrame:
+    """Normal and stemmed forms of every distinct job-search keyword text."""
+    return searches.keyword_forms(logs.job_search_rows(Tables(spark, tables_dir).request_logs), stopwords)
+
+
+def strict_keyword_norm(spark: SparkSession, tables_dir: str, stopwords=None, stemming: bool = False) -> DataFrame:
+    """Strict normal form of every distinct CV-search keyword text."""
+    return searches.strict_keyword_norm(logs.extract_cv_searches(Tables(spark, tables_dir).request_logs), stopwords, stemming)

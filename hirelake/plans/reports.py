@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import defaults
-from hirelake.functions.calendar import report_calendar
+from hirelake.functions.calendar import in_dates, report_calendar
 from hirelake.functions.rules import score_band
 from hirelake.operators.summary import summarise
-from hirelake.plans import enrich, extracts
+from hirelake.plans import enrich, extracts, logs, merge
 from hirelake.sources.tables import Tables
 
 
@@ -113,3 +113,71 @@ def report_contacts(
         rows, date_col="contact_date", dates=dates, groups=["origem", "subscription", "year", "month", "day"],
         measure="contacts", stat_id="usr_id", scope=contacts_scope(blocked_companies, allowed_types),
     )
+
+
+def merged_contacts_applies(t: Tables, dates: Sequence[_dt.date], lookback_days: int | None = None) -> DataFrame:
+    """Merged contacts of ``dates`` with the latest earlier application to the same job."""
+    contacts = enriched_contacts(t, dates)
+    last = max(dates)
+    first = None if lookback_days is None else min(dates) - _dt.timedelta(days=int(lookback_days))
+    apply_days = None if first is None else [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    applies = enrich.enrich_applies(extracts.extract_applies(t.applications, t.plans, apply_days), t.origins, t.devices)
+    applies = applies.where(merge.application_window(dates, lookback_days))
+    return merge.merge_contacts_applies(contacts, applies, lookback_days)
+
+
+def report_contacts_applies(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
+    """Contacts that follow an application, by application channel, tier and day."""
+    dates = standard_calendar() if dates is None else dates
+    rows = merged_contacts_applies(Tables(spark, tables_dir), dates)
+    return summarise(
+        rows, date_col="contact_date", dates=dates, groups=["report_channel", "subscription", "year", "month", "day"],
+        measure="contacts", stat_id="usr_id",
+    )
+
+
+def report_service_health(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
+    """Request hits by product channel, status class and day over the last six months."""
+    dates = standard_calendar(years_back=0) if dates is None else dates
+    rows = logs.extract_service_health(Tables(spark, tables_dir).request_logs, dates)
+    return summarise(
+        rows, date_col="log_date", dates=dates, groups=["channel", "status_label", "year", "month", "day"],
+        measure="status_hits", sum_col="status_hit",
+    )
+
+
+def report_rank_positions(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
+    """Ranked CV positions and distinct candidates by request origin, label and day."""
+    dates = standard_calendar() if dates is None else dates
+    rows = logs.extract_rank_positions(Tables(spark, tables_dir).request_logs, dates)
+    return summarise(
+        rows, date_col="standout_date", dates=dates, groups=["origin", "label", "year", "month", "day"],
+        measure="standouts", stat_id="user_id",
+    )
+
+
+def daily_applies_dense(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
+    """Daily applications and distinct applicants per channel, every requested day filled for every channel."""
+    dates = standard_calendar() if dates is None else dates
+    rows = enriched_applies(Tables(spark, tables_dir), dates)
+    return summarise(
+        rows, date_col="apply_date", dates=dates, groups=["report_channel", "year", "month", "day"],
+        measure="applies", stat_id="usr_id", fill="dense",
+    )
+
+
+def approx_monthly_applicants(
+    spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None, rsd: float = 0.01
+) -> DataFrame:
+    """Applications (exact) and approximate distinct applicants per channel and month.
+
+    Distinct users come from a HyperLogLog++ sketch with relative standard deviation
+    ``rsd``: constant memory per group and a mergeable partial aggregate, for windows
+    too large for exact distinct counts.
+    """
+    dates = standard_calendar() if dates is None else dates
+    rows = enriched_applies(Tables(spark, tables_dir), dates).where(in_dates("apply_date", dates))
+    out = rows.groupBy("report_channel", "year", "month").agg(
+        F.count(F.lit(1)).alias("applies"), F.approx_count_distinct("usr_id", rsd).cast("bigint").alias("ids")
+    )
+    return out.withColumn("applies_per_ids", F.try_divide(F.col("applies").cast("double"), F.col("ids").cast("double")))
