@@ -109,3 +109,63 @@ def extract_contacts(
         "f_contatos_id", "usr_id", "vag_id", "emp_id", "recrutador_id", "dim_tipo_contato_id", "cur_id", "contact_date"
     )
     return _with_date_parts(out, "contact_date")
+
+
+# Inclusion sources of the job postings counted by the postings extract.
+POSTING_SOURCES = ["site", "app", "crm", "integration", "import"]
+
+
+def extract_job_postings(
+    posting_facts: DataFrame,
+    attendants: DataFrame,
+    dates: Iterable[_dt.date] | None = None,
+    sources: list[str] | None = None,
+) -> DataFrame:
+    """Distinct jobs activated on the requested days whose attendant's inclusion source is allowed.
+
+    The attendant join is written as an inner join on the filtered dimension, which
+    is what a left join followed by a filter on the dimension means.
+    """
+    sources = POSTING_SOURCES if sources is None else sources
+    dim = broadcast_if_small(
+        attendants.where(F.col("organizacao_inclusao").isin(sources)).select("dim_atendente_id", "organizacao_inclusao")
+    )
+    facts = posting_facts.where(local_day_filter("data_ativacao", dates)).select(
+        "vag_id", "emp_id", "data_ativacao", "dim_atendente_id"
+    )
+    joined = facts.join(dim, "dim_atendente_id", "inner")
+    out = joined.select(
+        "vag_id", "emp_id", F.to_date("data_ativacao").alias("job_posting_date"), "organizacao_inclusao"
+    ).distinct()
+    return _with_date_parts(out, "job_posting_date")
+
+
+def extract_active_jobs(
+    active_job_facts: DataFrame,
+    date_dim: DataFrame,
+    attendants: DataFrame,
+    dates: Iterable[_dt.date] | None = None,
+) -> DataFrame:
+    """Daily snapshot of live jobs with their entry and activation dates.
+
+    One date dimension plays three roles: snapshot, entry and activation day.
+    """
+    dims = broadcast_if_small(date_dim.select("dim_data_id", "data"))
+    snap = dims.select(F.col("dim_data_id").alias("_snap_id"), F.col("data").alias("job_active_date"))
+    if dates is not None:
+        snap = snap.where(F.col("job_active_date").isin([F.lit(d) for d in sorted(set(dates))]))
+    entry = dims.select(F.col("dim_data_id").alias("_entry_id"), F.col("data").alias("data_entrada"))
+    activation = dims.select(F.col("dim_data_id").alias("_act_id"), F.col("data").alias("data_ativacao"))
+    att = broadcast_if_small(attendants.select("dim_atendente_id", "organizacao_inclusao"))
+    f = active_job_facts.select(
+        "vag_id", "dim_data_id_extracao", "dim_data_id_entrada", "dim_data_id_ativacao", "dim_atendente_id"
+    )
+    out = f.join(snap, f["dim_data_id_extracao"] == snap["_snap_id"], "inner")
+    out = out.join(entry, out["dim_data_id_entrada"] == entry["_entry_id"], "left")
+    out = out.join(activation, out["dim_data_id_ativacao"] == activation["_act_id"], "left")
+    out = out.join(att, "dim_atendente_id", "left")
+    out = out.select(
+        "vag_id", "organizacao_inclusao", "dim_data_id_entrada", "dim_data_id_ativacao", "job_active_date",
+        "data_entrada", "data_ativacao",
+    ).distinct()
+    return _with_date_parts(out, "job_active_date")

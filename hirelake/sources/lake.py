@@ -166,3 +166,16 @@ def incremental_enrich(
         rows = read_by_dates(spark, source_path, todo, schema=source_schema)
         write_daily_partitions(transform(rows), target_path)
     return todo
+
+
+def conform_schema(df: DataFrame, schema: str) -> DataFrame:
+    """Gives rows exactly the declared columns: present ones are cast, absent ones are typed NULLs."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    target = _parse_datatype_string(schema)
+    have = set(df.columns)
+    cols = [
+        (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in target.fields
+    ]
+    return df.select(*cols)
