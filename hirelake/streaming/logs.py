@@ -115,23 +115,39 @@ def current_service_health(spark: SparkSession, output_path: str) -> DataFrame:
     )
 
 
-def service_health_stream(
-    spark: SparkSession, tables_dir: str, work_folder: str | None = None, max_files_per_trigger: int | None = None
+def run_service_health_stream(
+    spark: SparkSession, logs_path: str, work_folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Runs the health stream over everything that has arrived and returns the current table."""
-    work = work_folder or new_work_folder(spark, "health-stream")
-    stream = read_log_stream(spark, tables.table_path(tables_dir, tables.REQUEST_LOGS), max_files_per_trigger)
-    query = start_service_health_stream(stream, f"{work}/table", f"{work}/checkpoint")
+    """Processes everything that has arrived at ``logs_path`` and returns the current health table.
+
+    Rerunning with the same ``work_folder`` resumes from its checkpoint.
+    """
+    stream = read_log_stream(spark, logs_path, max_files_per_trigger)
+    query = start_service_health_stream(stream, f"{work_folder}/table", f"{work_folder}/checkpoint")
     query.awaitTermination()
-    return current_service_health(spark, f"{work}/table")
+    return current_service_health(spark, f"{work_folder}/table")
 
 
-def job_search_stream(
-    spark: SparkSession, tables_dir: str, work_folder: str | None = None, max_files_per_trigger: int | None = None
+def run_job_search_stream(
+    spark: SparkSession, logs_path: str, work_folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Runs the job-search stream over everything that has arrived and returns the searches table."""
-    work = work_folder or new_work_folder(spark, "search-stream")
-    stream = read_log_stream(spark, tables.table_path(tables_dir, tables.REQUEST_LOGS), max_files_per_trigger)
-    query = start_job_search_stream(stream, f"{work}/table", f"{work}/checkpoint")
+    """Processes everything that has arrived at ``logs_path`` and returns the searches table.
+
+    Rerunning with the same ``work_folder`` resumes from its checkpoint.
+    """
+    stream = read_log_stream(spark, logs_path, max_files_per_trigger)
+    query = start_job_search_stream(stream, f"{work_folder}/table", f"{work_folder}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/table").select(*logs.JOB_SEARCH_COLUMNS)
+    return spark.read.parquet(f"{work_folder}/table").select(*logs.JOB_SEARCH_COLUMNS)
+
+
+def service_health_stream(spark: SparkSession, tables_dir: str, work_folder: str | None = None) -> DataFrame:
+    """The health stream over the request logs of a tables folder, in a fresh work folder by default."""
+    work = work_folder or new_work_folder(spark, "health-stream")
+    return run_service_health_stream(spark, tables.table_path(tables_dir, tables.REQUEST_LOGS), work)
+
+
+def job_search_stream(spark: SparkSession, tables_dir: str, work_folder: str | None = None) -> DataFrame:
+    """The job-search stream over the request logs of a tables folder, in a fresh work folder by default."""
+    work = work_folder or new_work_folder(spark, "search-stream")
+    return run_job_search_stream(spark, tables.table_path(tables_dir, tables.REQUEST_LOGS), work)
