@@ -2,7 +2,7 @@
 
 Each file holds one query over the source tables (registered as views under their
 names). A first line ``-- uses: a, b`` makes other files available as named
-subqueries.
+subqueries. Files starting with ``_`` are shared parts, not queries of their own.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ FOLDER = Path(__file__).parent
 
 def names() -> list[str]:
     """Queries that have SQL here."""
-    return sorted(p.stem for p in FOLDER.glob("*.sql"))
+    return sorted(p.stem for p in FOLDER.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def load(name: str) -> str:
