@@ -7,7 +7,8 @@ partial row per task. Exact distinct counts are planned as a two-step aggregate
 
 Gap fill never materialises a product of the whole table: the dates missing from the
 result come from a scalar subquery (bounded by the requested calendar) and are
-exploded onto the distinct group combinations.
+exploded onto the distinct group combinations. The summary is stored once before
+the fill reads it, so its input is not aggregated again for each consumer.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from hirelake import defaults
 from hirelake.functions.calendar import in_dates, padded_day
 from hirelake.functions.rules import day_type, value_filter
+from hirelake.session import materialize
 
 DATE_GROUPS = ("year", "month", "day")
 
@@ -149,7 +151,7 @@ def summarise(
         return summary
     if fill is not None and dates is not None:
         filler = fill_dense_days if fill == "dense" else fill_missing_days
-        summary = filler(summary, dates, groups, measures)
+        summary = filler(materialize(summary), dates, groups, measures)
     day_date = _date_of(summary)
     return summary.select(
         *[padded_day("day").alias("day") if g == "day" else F.col(g) for g in groups],

@@ -31,6 +31,22 @@ def new_work_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_work_root(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and returns a DataFrame reading the stored result.
+
+    Uses the session's reliable checkpoint when a checkpoint folder is set, else a
+    Parquet table written under the shared work root. Either way the lineage is cut,
+    so several consumers of an aggregate do not recompute its input, and a lost
+    executor does not force the upstream stages to rerun.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        return df.checkpoint(eager=True)
+    path = new_work_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows; reads at most ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from hirelake.plans import charts, jobs, lookups, reports, sql
 from hirelake.streaming import logs as streams
 from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 
 QUERIES = {
     "plan_tiers": lookups.plan_tiers,
@@ -54,8 +57,12 @@ def test_every_sql_file_has_a_query():
     assert set(sql.names()) <= set(QUERIES)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_sql(spark, small_dir, name):
+def test_query_matches_sql(spark, name, scale):
+    folder = data_dir(scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     if name not in sql.names():
         pytest.skip("no reference SQL")
-    assert_same_rows(QUERIES[name](spark, small_dir), small_dir, sql.load(name))
+    assert_same_rows(QUERIES[name](spark, folder), folder, sql.load(name))
