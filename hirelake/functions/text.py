@@ -141,3 +141,8 @@ def strict_normalize(text: Column | str, stopwords: Sequence[str], stemming: boo
     if stemming:
         t = stem_text(t)
     return t
+
+
+def tokenize(text: Column | str) -> Column:
+    """Token array of a text: runs of letters, digits and underscore, or any other single non-blank."""
+    return F.regexp_extract_all(_col(text), F.lit(r"(?U)(\w+|[^\w\s])"), 1)

@@ -100,3 +100,17 @@ def left_join_skipping_nulls(left: DataFrame, right: DataFrame, keys: Sequence[s
         *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
     )
     return matched.unionByName(unmatched)
+
+
+def key_set_lookup(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of a large table whose key occurs in ``keys`` (a semi join, so no fan-out).
+
+    Replaces fetching a table by id lists in batches: Spark plans a broadcast or
+    shuffled semi join and may add a runtime filter on the scan.
+    """
+    return table.join(keys.select(*on).distinct(), list(on), "left_semi")
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct projected rows."""
+    return df.select(*columns).distinct()

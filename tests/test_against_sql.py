@@ -1,4 +1,4 @@
-"""Each query that has reference SQL returns exactly the rows DuckDB computes from it."""
+"""Each query that has DuckDB SQL returns exactly the rows DuckDB computes from that SQL."""
 
 from __future__ import annotations
 
@@ -64,5 +64,5 @@ def test_query_matches_sql(spark, name, scale):
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")
     if name not in sql.names():
-        pytest.skip("no reference SQL")
+        pytest.skip("no DuckDB SQL")
     assert_same_rows(QUERIES[name](spark, folder), folder, sql.load(name))

@@ -175,3 +175,11 @@ def test_top_k_order_and_legend(spark):
     cats = spark.createDataFrame([("b",), ("a",), ("Indefinido",), ("a",)], "category string")
     legend = chartdata.category_legend(cats, pal).orderBy("legend_order").collect()
     assert [(r.category, r.color, r.legend_order) for r in legend] == [("a", "#1", 1), ("b", "#2", 2)]
+
+
+def test_key_set_lookup_and_latest_per_key(spark):
+    big = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d")], "k long, v string")
+    ids = spark.createDataFrame([(2,), (2,), (3,), (9,)], "k long")
+    assert sorted(r.v for r in relational.key_set_lookup(big, ids, ["k"]).collect()) == ["b", "c", "d"]
+    last = relational.latest_per_key(big, ["k"], [F.col("v").desc()])
+    assert sorted((r.k, r.v) for r in last.collect()) == [(1, "a"), (2, "c"), (3, "d")]

@@ -157,3 +157,10 @@ def test_keyword_forms(spark):
 )
 def test_portuguese_stems(word, expected):
     assert stem(word) == expected
+
+
+def test_tokenize_matches_python_pattern(spark):
+    samples = ["c++ e java", "", "front-end/dev 2", "ação_x!"]
+    df = spark.createDataFrame([(s,) for s in samples], "t string")
+    got = [r.k for r in df.select(text.tokenize("t").alias("k")).collect()]
+    assert got == [text.TOKEN_PATTERN.findall(s) for s in samples]
