@@ -122,8 +122,8 @@ CV_FILTER_KEYS = [
     "profile_id", "region_id", "salary_range_id", "state_id", "updated_date", "zone",
 ]
 
-# Largest dimension, in rows, that a join may broadcast without a shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest estimated size, in bytes, of a dimension that a join may broadcast.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 # Default number of top keyword stems per period.
 TOP_KEYWORDS = 10

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import defaults
-from hirelake.functions.rules import day_type
+from hirelake.functions.rules import day_type, reusable
 
 
 def date_spine(start: _dt.date, end: _dt.date) -> list[_dt.date]:
@@ -59,18 +59,21 @@ def month_index(year: Column | str, month: Column | str) -> Column:
     return y * 12 + m - 1
 
 
+@reusable
 def month_label(month: Column | str, names: Sequence[str] = tuple(defaults.MONTH_ABBREVIATIONS)) -> Column:
     """Month name from a month number 1-12."""
     m = F.col(month) if isinstance(month, str) else month
     return F.element_at(F.array(*[F.lit(n) for n in names]), m.cast("int"))
 
 
+@reusable
 def month_year_label(year: Column | str, month: Column | str, sep: str = "/") -> Column:
     """Label such as ``Mar/24``: month abbreviation and two-digit year."""
     y = F.col(year) if isinstance(year, str) else year
     return F.concat(month_label(month), F.lit(sep), F.lpad((y % 100).cast("string"), 2, "0"))
 
 
+@reusable
 def year_period(
     year: Column | str,
     month: Column | str,
@@ -118,9 +121,43 @@ def day_types(dates: DataFrame, date_col: str = "data", holidays: Sequence = tup
     )
 
 
+def date_ranges(dates: Iterable[_dt.date]) -> list[tuple[_dt.date, _dt.date]]:
+    """A date set as sorted, non-overlapping runs of consecutive days."""
+    runs: list[tuple[_dt.date, _dt.date]] = []
+    for d in sorted(set(dates)):
+        if runs and d == runs[-1][1] + _dt.timedelta(days=1):
+            runs[-1] = (runs[-1][0], d)
+        else:
+            runs.append((d, d))
+    return runs
+
+
+def date_array(dates: Iterable[_dt.date]) -> Column:
+    """A literal array of dates, built as one SQL expression (cheap for long calendars)."""
+    items = ", ".join(f"DATE'{d.isoformat()}'" for d in sorted(set(dates)))
+    return F.expr(f"CAST(array({items}) AS array<date>)")
+
+
+# Above this many runs a date set is tested by array lookup instead of ranges.
+MAX_RANGE_TESTS = 16
+
+
 def in_dates(date: Column | str, dates: Iterable[_dt.date] | None) -> Column:
-    """Predicate keeping rows dated in a calendar; ``None`` keeps every row."""
+    """Predicate keeping rows dated in a calendar; ``None`` keeps every row.
+
+    A calendar is usually a few runs of consecutive days, tested as ranges (which
+    Parquet and partition pruning can use); scattered days use an array lookup.
+    """
     d = F.col(date) if isinstance(date, str) else date
     if dates is None:
         return F.lit(True)
-    return d.isin([F.lit(x) for x in sorted(set(dates))])
+    runs = date_ranges(dates)
+    if not runs:
+        return F.lit(False)
+    if len(runs) > MAX_RANGE_TESTS:
+        return F.array_contains(date_array(dates), d)
+    cond = None
+    for start, end in runs:
+        c = d.between(F.lit(start), F.lit(end))
+        cond = c if cond is None else (cond | c)
+    return cond

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirelake.functions.rules import reusable
+
 # Magnitude suffixes and their divisors, largest first.
 SI_STEPS = [(1e12, "T"), (1e9, "G"), (1e6, "M"), (1e3, "K")]
 
@@ -17,6 +19,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@reusable
 def si_label(value: Column | str, decimals: int = 1) -> Column:
     """Compact magnitude label: ``1.5K``, ``1.0M``; with 0 decimals ``2M``.
 
@@ -35,6 +38,7 @@ def si_label(value: Column | str, decimals: int = 1) -> Column:
     return expr.otherwise(plain)
 
 
+@reusable
 def percent_label(share: Column | str, decimals: int = 1) -> Column:
     """``share`` x 100 rounded half-to-even, trailing ``.0`` dropped, plus ``%``."""
     pct = F.bround(_col(share) * 100, decimals)

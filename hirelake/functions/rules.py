@@ -6,6 +6,7 @@ matching branch wins. Rule lists are arguments so a caller can ship other tables
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -36,6 +37,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def reusable(build):
+    """Reuses the expression a rule builds for the same column names and parameters.
+
+    Building a rule costs one JVM call per node; a rule applied to named columns always
+    yields the same expression, so it is built once per process. Calls with Column
+    arguments are built each time.
+    """
+    cache: dict = {}
+
+    @functools.wraps(build)
+    def wrapper(*args, **kwargs):
+        key = (args, tuple(sorted(kwargs.items())))
+        try:
+            hash(key)
+        except TypeError:
+            return build(*args, **kwargs)
+        if any(isinstance(a, Column) for a in (*args, *kwargs.values())):
+            return build(*args, **kwargs)
+        if key not in cache:
+            cache[key] = build(*args, **kwargs)
+        return cache[key]
+
+    return wrapper
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL so that comparisons follow SQL three-valued logic."""
     c = _col(c)
@@ -53,6 +79,7 @@ def first_match(branches: Sequence[tuple[Column, Column | str]], default: Column
     return expr.otherwise(default if isinstance(default, Column) else F.lit(default))
 
 
+@reusable
 def plan_tier(name: Column | str, price: Column | str) -> Column:
     """Subscription tier from plan name and price.
 
@@ -78,18 +105,21 @@ def plan_tier(name: Column | str, price: Column | str) -> Column:
     )
 
 
+@reusable
 def paid_user_flag(tier: Column | str) -> Column:
     """1 for paying tiers, 0 for free tiers, NULL otherwise."""
     t = _col(tier)
     return F.when(t.isin(PAID_TIERS), F.lit(1)).when(t.isin(FREE_TIERS), F.lit(0)).cast("int")
 
 
+@reusable
 def score_band(score: Column | str, high: float = 0.75, middle: float = 0.65) -> Column:
     """Qualification band of a match score; NULL or NaN scores give NULL."""
     s = nan_to_null(score)
     return F.when(s >= high, F.lit(BAND_HIGH)).when(s >= middle, F.lit(BAND_MIDDLE)).when(s < middle, F.lit(BAND_LOW))
 
 
+@reusable
 def acquisition_channel(origin_code: Column | str, access_code: Column | str) -> Column:
     """First stage of the origin classification: a channel code from origin and access codes.
 
@@ -117,6 +147,7 @@ def _contains_any(c: Column, needles: Iterable[str]) -> Column:
     return out
 
 
+@reusable
 def report_channel(channel: Column | str, send_channel: Column | str) -> Column:
     """Second stage of the origin classification: the report channel of a channel code."""
     c = F.lower(_col(channel))
@@ -142,6 +173,7 @@ def report_channel(channel: Column | str, send_channel: Column | str) -> Column:
     )
 
 
+@reusable
 def delivery_uri_origin(uri: Column | str, lists: Sequence[str] = tuple(defaults.DELIVERY_LISTS)) -> Column:
     """Origin of a delivery request from its URI: ``registry_<list>`` or ``<list>``, else NULL."""
     u = _col(uri)
@@ -150,6 +182,7 @@ def delivery_uri_origin(uri: Column | str, lists: Sequence[str] = tuple(defaults
     return first_match(branches)
 
 
+@reusable
 def service_channel(origin: Column | str, engine: Column | str) -> Column:
     """Product channel of a health-rule origin and its service; exact comparisons."""
     o = _col(origin)
@@ -172,6 +205,7 @@ def service_channel(origin: Column | str, engine: Column | str) -> Column:
     )
 
 
+@reusable
 def status_class(status: Column | str) -> Column:
     """HTTP status class; text that is not an integer, or a code outside 100-599, gives NULL."""
     s = _col(status).try_cast("int")
@@ -186,10 +220,15 @@ def status_class(status: Column | str) -> Column:
     )
 
 
+@reusable
 def day_type(date: Column | str, holidays: Sequence = tuple(defaults.HOLIDAYS)) -> Column:
     """Weekend first, then holiday, else working day."""
     d = _col(date)
-    holiday_test = d.isin([F.lit(h) for h in holidays]) if holidays else F.lit(False)
+    if holidays:
+        items = ", ".join(f"DATE'{h.isoformat()}'" for h in sorted(set(holidays)))
+        holiday_test = F.array_contains(F.expr(f"CAST(array({items}) AS array<date>)"), d)
+    else:
+        holiday_test = F.lit(False)
     return first_match(
         [
             (F.dayofweek(d).isin(1, 7), defaults.WEEKEND_LABEL),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import defaults
-from hirelake.functions.calendar import in_dates, padded_day
+from hirelake.functions.calendar import date_array, in_dates, padded_day
 from hirelake.functions.rules import day_type, value_filter
 from hirelake.session import materialize
 
@@ -74,7 +74,7 @@ def fill_missing_days(
     values seen in the summary; dates having some row get no fill.
     """
     others = [g for g in groups if g not in DATE_GROUPS]
-    requested = F.array(*[F.lit(d) for d in sorted(set(dates))])
+    requested = date_array(dates)
     present = summary.select(F.collect_set(_date_of(summary)).alias("present")).scalar()
     missing = F.array_except(requested, present)
     combos = summary.select(*others).distinct() if others else summary.sparkSession.range(1).select()
@@ -94,7 +94,7 @@ def fill_dense_days(
     """Adds zero rows so every requested date has a row for every combination of the
     other group values seen in the summary (NULL included)."""
     others = [g for g in groups if g not in DATE_GROUPS]
-    requested = F.array(*[F.lit(d) for d in sorted(set(dates))])
+    requested = date_array(dates)
     grid = summary.select(*others).distinct().select(*others, F.explode(requested).alias("_date"))
     grid = grid.select(
         *others, F.year("_date").alias("year"), F.month("_date").alias("month"), F.dayofmonth("_date").alias("day")
@@ -152,9 +152,9 @@ def summarise(
     if fill is not None and dates is not None:
         filler = fill_dense_days if fill == "dense" else fill_missing_days
         summary = filler(materialize(summary), dates, groups, measures)
-    day_date = _date_of(summary)
-    return summary.select(
+    dated = summary.withColumn("_day_date", _date_of(summary))
+    return dated.select(
         *[padded_day("day").alias("day") if g == "day" else F.col(g) for g in groups],
         *measures,
-        day_type(day_date, holidays).alias("day_type"),
+        day_type("_day_date", tuple(holidays)).alias("day_type"),
     )

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.calendar import date_ranges, in_dates
 from hirelake.functions.rules import nan_to_null
 from hirelake.session import broadcast_if_small
 
@@ -31,8 +32,9 @@ def local_day_filter(ts: Column | str, dates: Iterable[_dt.date] | None) -> Colu
         return F.lit(False)
     lo = F.lit(ds[0]).cast("timestamp_ntz")
     hi = F.lit(ds[-1] + _dt.timedelta(days=1)).cast("timestamp_ntz")
-    exact = F.to_date(c).isin([F.lit(d) for d in ds])
-    return (c >= lo) & (c < hi) & exact
+    if len(date_ranges(ds)) == 1:
+        return (c >= lo) & (c < hi)
+    return (c >= lo) & (c < hi) & in_dates(F.to_date(c), ds)
 
 
 def _with_date_parts(df: DataFrame, date_col: str) -> DataFrame:
@@ -98,7 +100,7 @@ def extract_contacts(
     """
     dims = date_dim.select("dim_data_id", F.col("data").alias("contact_date")).where(F.col("contact_date").isNotNull())
     if dates is not None:
-        dims = dims.where(F.col("contact_date").isin([F.lit(d) for d in sorted(set(dates))]))
+        dims = dims.where(in_dates("contact_date", dates))
     dims = broadcast_if_small(dims)
     facts = contact_facts.select(
         "f_contatos_id", "usr_id", "vag_id", "emp_id", "recrutador_id", "dim_tipo_contato_id", "cur_id",
@@ -153,7 +155,7 @@ def extract_active_jobs(
     dims = broadcast_if_small(date_dim.select("dim_data_id", "data"))
     snap = dims.select(F.col("dim_data_id").alias("_snap_id"), F.col("data").alias("job_active_date"))
     if dates is not None:
-        snap = snap.where(F.col("job_active_date").isin([F.lit(d) for d in sorted(set(dates))]))
+        snap = snap.where(in_dates("job_active_date", dates))
     entry = dims.select(F.col("dim_data_id").alias("_entry_id"), F.col("data").alias("data_entrada"))
     activation = dims.select(F.col("dim_data_id").alias("_act_id"), F.col("data").alias("data_ativacao"))
     att = broadcast_if_small(attendants.select("dim_atendente_id", "organizacao_inclusao"))

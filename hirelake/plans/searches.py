@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import defaults
-from hirelake.functions.calendar import report_calendar
+from hirelake.functions.calendar import in_dates, report_calendar
 from hirelake.functions.jsonops import classification_tags, widen_keys
 from hirelake.functions.rules import nan_to_null, paid_user_flag, plan_tier
 from hirelake.functions.text import default_stopwords, normalize_keywords, stem_text, strict_normalize
@@ -130,7 +130,7 @@ def period_tagging(date: Column | str, periods: dict[str, Sequence[_dt.date]], o
     d = F.col(date) if isinstance(date, str) else date
     expr = None
     for label, dates in periods.items():
-        cond = d.isin([F.lit(x) for x in sorted(set(dates))])
+        cond = in_dates(d, dates)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(otherwise)) if expr is not None else F.lit(otherwise)
 

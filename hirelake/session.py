@@ -52,10 +52,18 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = defaults.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks a dimension for broadcast only after checking its size.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a DataFrame from its plan statistics (file sizes scaled by
+    the columns kept); no job runs. Sources without statistics report a huge size."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
 
-    Larger inputs are returned unmarked, so Catalyst and adaptive execution choose a
-    shuffle join (and may still broadcast at run time when the real size is small).
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = defaults.BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Marks a dimension for broadcast only after checking its estimated size.
+
+    Larger inputs, or inputs whose size is unknown, are returned unmarked, so Catalyst
+    and adaptive execution choose a shuffle join (and may still broadcast at run time
+    when the measured size turns out small).
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

@@ -105,8 +105,9 @@ def read_dataset(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 def partition_filter(dates: Iterable[_dt.date]):
     """Predicate on the partition columns selecting a date set (prunes partitions)."""
-    ds = sorted(set(dates))
-    return F.make_date("year", "month", "day").isin([F.lit(d) for d in ds])
+    from hirelake.functions.calendar import in_dates
+
+    return in_dates(F.make_date("year", "month", "day"), dates)
 
 
 def read_by_dates(
@@ -126,7 +127,9 @@ def read_by_dates(
         return df.limit(0)
     df = df.where(partition_filter(ds))
     if date_col is not None:
-        df = df.where(F.col(date_col).isin([F.lit(d) for d in ds]))
+        from hirelake.functions.calendar import in_dates
+
+        df = df.where(in_dates(date_col, ds))
     return df
 
 
