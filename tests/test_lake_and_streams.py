@@ -113,3 +113,20 @@ def test_job_search_stream_equals_batch_extract(spark, small_dir):
     out = streams.run_job_search_stream(spark, f"{work}/incoming", f"{work}/run", max_files_per_trigger=1)
     again = streams.run_job_search_stream(spark, f"{work}/incoming", f"{work}/run", max_files_per_trigger=1)
     assert _bag(out, ["aux_id"]) == _bag(logs.extract_job_searches(src), ["aux_id"]) == _bag(again, ["aux_id"])
+
+
+def test_refresh_after_a_stop_equals_one_refresh(spark, small_dir):
+    days = date_spine(dt.date(2023, 11, 1), dt.date(2023, 11, 7))
+    clean = new_work_folder(spark, "test-refresh-clean")
+    stopped = new_work_folder(spark, "test-refresh-stopped")
+    once = _bag(jobs.daily_refresh(spark, small_dir, lake_root=clean, dates=days))
+    # A run that stopped after two raw layers and part of the days.
+    t = Tables(spark, small_dir)
+    jobs.ingest(spark, t, stopped, D.RAW_APPLIES, days[:3], False)
+    jobs.ingest(spark, t, stopped, D.RAW_CONTACTS, days[:5], False)
+    resumed = _bag(jobs.daily_refresh(spark, small_dir, lake_root=stopped, dates=days))
+    assert resumed == once
+    assert {layer for (layer, _, _) in once} == {ds.key for ds in D.ALL_LAYERS}
+    merged_clean = _bag(jobs.read_days(spark, clean, D.MERGED_CONTACTS_APPLIES, days))
+    merged_resumed = _bag(jobs.read_days(spark, stopped, D.MERGED_CONTACTS_APPLIES, days))
+    assert merged_clean == merged_resumed

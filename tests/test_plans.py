@@ -53,3 +53,10 @@ def test_lake_reads_prune_partitions(spark, small_dir):
     df = lake.read_by_dates(spark, D.RAW_APPLIES.path(root), days[:2], schema=D.RAW_APPLIES.schema)
     text = _formatted(df)
     assert "PartitionFilters: [" in text and "PartitionFilters: []" not in text
+
+
+def test_top_k_limits_each_task_before_the_shuffle(spark, small_dir):
+    from hirelake.plans import searches
+
+    text = searches.top_keywords_table(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in text and "Partial" in text
