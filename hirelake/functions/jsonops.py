@@ -6,10 +6,15 @@ as strings keep nested objects and arrays as compact JSON text.
 
 from __future__ import annotations
 
+import json
+import sys
 from collections.abc import Sequence
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -58,3 +63,62 @@ def classification_tags(text: Column | str) -> Column:
     pieces = F.split(_col(text), ",", -1)
     tags = F.transform(pieces, lambda p: F.regexp_extract(p, r"(?U)(\w+):", 1))
     return F.array_join(tags, "-")
+
+
+def _scalar_text(value):
+    """JSON scalar as text: numbers as written, strings unquoted, booleans lower case;
+    arrays and objects as compact JSON; null as None."""
+    if value is None:
+        return None
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
+def _path_value(obj, path):
+    for key in path:
+        if not isinstance(obj, dict):
+            return None
+        obj = obj.get(key)
+    return obj
+
+
+def array_field_texts(text: Column | str, array_key: str, fields: Sequence[tuple[str, Sequence[str]]]) -> Column:
+    """For a JSON object's array member, each element's fields as text exactly as written.
+
+    Spark's JSON readers re-print numbers (``0.0008`` becomes ``8.0E-4``), so this
+    parses with Python's ``json``, keeping number text verbatim, in Arrow batches.
+    Gives NULL when the text or the array is missing or malformed, ``[]`` for an empty
+    array; each element becomes a struct of the named fields (paths of keys).
+    """
+    names = [n for n, _ in fields]
+    paths = [tuple(p) for _, p in fields]
+    schema = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in names]))
+
+    def parse(s: pd.Series) -> pd.Series:
+        def one(v):
+            if v is None or (isinstance(v, float) and pd.isna(v)):
+                return None
+            try:
+                doc = json.loads(v, parse_float=str, parse_int=str)
+            except ValueError:
+                return None
+            arr = doc.get(array_key) if isinstance(doc, dict) else None
+            if not isinstance(arr, list):
+                return None
+            out = []
+            for el in arr:
+                if not isinstance(el, dict):
+                    out.append(None)
+                    continue
+                out.append({n: _scalar_text(_path_value(el, p)) for n, p in zip(names, paths)})
+            return out
+
+        return s.map(one)
+
+    return F.pandas_udf(parse, schema)(_col(text))
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,11 +13,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hirelake import defaults
 from hirelake.functions.calendar import in_dates
-from hirelake.functions.jsonops import header_flag, json_nonempty_flag, parse_json, pluck
+from hirelake.functions.jsonops import array_field_texts, header_flag, json_nonempty_flag, parse_json, pluck
 from hirelake.functions.rules import delivery_uri_origin, service_channel, status_class
 from hirelake.functions.timefn import local_event_time
 from hirelake.operators.rulecounts import rule_matches
@@ -33,32 +32,22 @@ CV_SEARCH_BODY = (
 )
 CV_SEARCH_RESPONSE = "struct<cvs:array<struct<cv_id:string,usr_id:string,standoutLevel:string>>>"
 
-_S = T.StringType()
-RANK_POSITION_RESPONSE = T.StructType(
-    [
-        T.StructField(
-            "positions",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("job_id", _S),
-                        T.StructField("candidate_id", _S),
-                        T.StructField("cv_profile_id", _S),
-                        T.StructField("paying_position", _S),
-                        T.StructField("non-paying_position", _S),
-                        T.StructField("score", _S),
-                        T.StructField("label", _S),
-                        T.StructField("total_of_cvs", _S),
-                        T.StructField(
-                            "position", T.StructType([T.StructField(k, _S) for k in ("100", "200", "300", "400")])
-                        ),
-                    ]
-                )
-            ),
-        ),
-        T.StructField("errors", T.ArrayType(T.StructType([T.StructField("job_id", _S), T.StructField("error_id", _S)]))),
-    ]
-)
+# Fields of a ranked position, output name and key path, read as text exactly as written.
+RANK_POSITION_FIELDS = [
+    ("job_id", ["job_id"]),
+    ("user_id", ["candidate_id"]),
+    ("profile_id", ["cv_profile_id"]),
+    ("paying_position", ["paying_position"]),
+    ("non_paying_position", ["non-paying_position"]),
+    ("score", ["score"]),
+    ("position_100", ["position", "100"]),
+    ("position_200", ["position", "200"]),
+    ("position_300", ["position", "300"]),
+    ("position_400", ["position", "400"]),
+    ("label", ["label"]),
+    ("total_cvs", ["total_of_cvs"]),
+]
+RANK_ERRORS = "struct<errors:array<struct<job_id:string,error_id:string>>>"
 
 JOB_SEARCH_COLUMNS = [
     "usr_id", "is_subscriber", "jobids", "is_pja", "search_datetime", "query_classification", "keywords", "filters",
@@ -178,7 +167,8 @@ def extract_rank_positions(
         local_event_time("logged_at", zone).alias("standout_datetime"),
         arrival_day().alias("daystamp"),
         F.get_json_object("request_body", "$.origin").alias("origin"),
-        F.from_json("response_body_custom", RANK_POSITION_RESPONSE).alias("_r"),
+        parse_json("response_body_custom", RANK_ERRORS).alias("_r"),
+        array_field_texts("response_body_custom", "positions", RANK_POSITION_FIELDS).alias("_positions"),
     )
     requests = requests.withColumn("standout_date", F.to_date("standout_datetime")).where(
         in_dates("standout_date", dates)
@@ -187,19 +177,11 @@ def extract_rank_positions(
         "request_id", "standout_datetime", "daystamp", "origin", "standout_date",
         pluck("_r.errors", "job_id").alias("job_ids_error"),
         pluck("_r.errors", "error_id").alias("erro_ids"),
-        F.explode("_r.positions").alias("_p"),
+        F.explode("_positions").alias("_p"),
     )
     out = exploded.select(
         "request_id", "standout_datetime", "daystamp", "origin",
-        F.col("_p.job_id").alias("job_id"),
-        F.col("_p.candidate_id").alias("user_id"),
-        F.col("_p.cv_profile_id").alias("profile_id"),
-        F.col("_p.paying_position").alias("paying_position"),
-        F.col("_p").getField("non-paying_position").alias("non_paying_position"),
-        F.col("_p.score").alias("score"),
-        *[F.col("_p.position").getField(k).alias(f"position_{k}") for k in ("100", "200", "300", "400")],
-        F.col("_p.label").alias("label"),
-        F.col("_p.total_of_cvs").alias("total_cvs"),
+        *[F.col("_p").getField(name).alias(name) for name, _ in RANK_POSITION_FIELDS],
         "job_ids_error", "erro_ids", "standout_date",
     )
     out = out.withColumns(_date_parts("standout_date"))
