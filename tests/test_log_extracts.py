@@ -29,3 +29,15 @@ def test_rank_positions_share_one_request_id_per_request(spark, small_dir):
         F.countDistinct("standout_datetime", "daystamp", "origin").alias("n"),
     )
     assert per_request.where("n > 1").count() == 0
+
+
+@pytest.mark.parametrize(
+    "run,part",
+    [
+        (jobs.run_enrich_cv_searches, "_cv_searches_enriched_without_ids"),
+        (jobs.run_enrich_job_searches, "_job_searches_enriched_without_ids"),
+    ],
+)
+def test_search_enrichment_matches_duckdb_apart_from_ids_and_keywords(spark, small_dir, run, part):
+    df = run(spark, small_dir).drop("aux_id", "keywords_norm", "keywords_stem")
+    assert_same_rows(df, small_dir, sql.load(part))
