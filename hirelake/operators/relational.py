@@ -114,3 +114,27 @@ def key_set_lookup(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> Data
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct projected rows."""
     return df.select(*columns).distinct()
+
+
+def dimension_filtered_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], predicate: Column) -> DataFrame:
+    """A left join followed by a predicate on the dimension, written as the inner join it is."""
+    return fact.join(broadcast_if_small(dim.where(predicate)), list(on), "inner")
+
+
+def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union aligned by column name; columns missing from a frame become NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def with_row_ids(df: DataFrame, name: str = "aux_id") -> DataFrame:
+    """Adds a distinct bigint per row without a shuffle (stable when a task reruns on its split)."""
+    return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def unnest(df: DataFrame, array_col: str, as_name: str) -> DataFrame:
+    """One row per array element with the parent columns repeated; NULL or empty arrays give no row."""
+    others = [c for c in df.columns if c != array_col]
+    return df.select(*others, F.explode(array_col).alias(as_name))

@@ -183,3 +183,16 @@ def test_key_set_lookup_and_latest_per_key(spark):
     assert sorted(r.v for r in relational.key_set_lookup(big, ids, ["k"]).collect()) == ["b", "c", "d"]
     last = relational.latest_per_key(big, ["k"], [F.col("v").desc()])
     assert sorted((r.k, r.v) for r in last.collect()) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_small_relational_helpers(spark):
+    fact = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "id long, att long")
+    dim = spark.createDataFrame([(10, "site"), (20, "other")], "att long, src string")
+    kept = relational.dimension_filtered_join(fact, dim, ["att"], F.col("src") == "site").collect()
+    assert [(r.id, r.src) for r in kept] == [(1, "site")]
+    u = relational.union_by_name([fact, spark.createDataFrame([(4, "x")], "id long, extra string")])
+    assert u.count() == 4 and u.where("extra IS NULL").count() == 3
+    ids = relational.with_row_ids(fact.union(fact))
+    assert ids.select("aux_id").distinct().count() == 6
+    arr = spark.createDataFrame([(1, [1, 2]), (2, []), (3, None)], "k long, a array<long>")
+    assert sorted((r.k, r.e) for r in relational.unnest(arr, "a", "e").collect()) == [(1, 1), (1, 2)]
