@@ -117,24 +117,30 @@ def contact_day_plans(
     Events are matched to subscriptions valid at the event instant and then to the
     plan catalogue by plan id. The survivor has the latest event time, then the latest
     subscription start, then the smallest plan id, then the smallest plan key.
+
+    Only events at the day's latest instant can survive, so events are first reduced
+    to that instant per (user, day) with a partial aggregate; the interval join then
+    sees at most one event per user and day, however many contacts a user has.
     """
     wanted = contacts.where(F.col("usr_id").isNotNull()).select("usr_id", "contact_date").distinct()
     ev = contact_events.select("ID_USRO", "DT_CNTO").withColumn("_day", F.to_date("DT_CNTO"))
     ev = ev.join(wanted, (ev["ID_USRO"] == wanted["usr_id"]) & (ev["_day"] == wanted["contact_date"]), "left_semi")
+    last = ev.groupBy("ID_USRO", "_day").agg(F.max("DT_CNTO").alias("DT_CNTO"))
     subs = subscriptions.select(F.col("ID_USRO").alias("_sub_user"), "ID_PLNO", "DT_INI_VGNA", "DT_FIM_VGNA")
     matched = interval_join(
-        ev, subs, event_key="ID_USRO", interval_key="_sub_user", event_time="DT_CNTO", start="DT_INI_VGNA",
+        last, subs, event_key="ID_USRO", interval_key="_sub_user", event_time="DT_CNTO", start="DT_INI_VGNA",
         end="DT_FIM_VGNA",
     )
-    catalogue = broadcast_if_small(plans.select(F.col("ID_PLNO").alias("_plan_id"), "ID_SJT_PLNO_ASSA_USRO", "DS_PLNO", "VL_PLNO"))
+    catalogue = broadcast_if_small(
+        plans.select(F.col("ID_PLNO").alias("_plan_id"), "ID_SJT_PLNO_ASSA_USRO", "DS_PLNO", "VL_PLNO")
+    )
     matched = matched.join(catalogue, matched["ID_PLNO"] == catalogue["_plan_id"], "left")
-    # max_by over (latest event, latest start, smallest plan id, smallest key); NULL
-    # fields compare lowest, so a missing subscription or plan row never wins a tie.
+    # max_by over (latest start, smallest plan id, smallest key); NULL fields compare
+    # lowest, so a missing subscription or plan row never wins a tie.
     ranked = matched.groupBy(F.col("ID_USRO").alias("usr_id"), F.col("_day").alias("contact_date")).agg(
         F.max_by(
             F.struct("DS_PLNO", "VL_PLNO"),
             F.struct(
-                F.col("DT_CNTO").alias("t"),
                 F.col("DT_INI_VGNA").alias("s"),
                 (-F.col("ID_PLNO")).alias("p"),
                 (-F.col("ID_SJT_PLNO_ASSA_USRO")).alias("k"),
