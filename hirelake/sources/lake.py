@@ -10,7 +10,8 @@ from the days still missing.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,19 +45,42 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+# Floor on the size of a coalesced write partition while writing days (see below).
+WRITE_MIN_PARTITION_BYTES = "1"
+
+
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Sets a SQL setting for the duration of one write and restores the previous value."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def write_daily_partitions(df: DataFrame, path: str) -> None:
     """Writes rows as Parquet partitioned by year, month and day, replacing only the days present.
 
-    The rebalance hint lets adaptive execution split a large day over several tasks
-    and merge small days, instead of one task per day.
+    The rebalance hint clusters rows by day and lets adaptive execution split a large
+    day over several tasks. Coalescing would otherwise merge many small days into one
+    task that writes every day's file in turn; lowering the partition-size floor keeps
+    at least one writer per core. On large inputs the floor never binds, so the
+    layout there is unchanged.
     """
-    (
-        df.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    with _session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", WRITE_MIN_PARTITION_BYTES):
+        (
+            df.hint("rebalance", *PARTITION_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*PARTITION_COLUMNS)
+            .parquet(path)
+        )
 
 
 def stored_days(spark: SparkSession, path: str) -> DataFrame:
