@@ -111,11 +111,6 @@ def key_set_lookup(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> Data
     return table.join(keys.select(*on).distinct(), list(on), "left_semi")
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct projected rows."""
-    return df.select(*columns).distinct()
-
-
 def dimension_filtered_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], predicate: Column) -> DataFrame:
     """A left join followed by a predicate on the dimension, written as the inner join it is."""
     return fact.join(broadcast_if_small(dim.where(predicate)), list(on), "inner")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake import defaults
 from hirelake.functions.calendar import month_label, month_year_label, year_period
-from hirelake.functions.labels import si_label
-from hirelake.operators.chartdata import category_legend, category_share, stacked_segments
+from hirelake.operators.chartdata import category_legend, category_share, period_totals, stacked_segments
 from hirelake.plans import reports
 
 
@@ -62,11 +61,11 @@ def monthly_contacts_tier_share(
 
 def monthly_volume(summary: DataFrame, measure: str, groups: Sequence[str], with_period: bool = True) -> DataFrame:
     """Monthly totals of ``measure`` per group with compact labels."""
-    out = summary.groupBy(*groups, "year", "month").agg(F.sum(measure).cast("bigint").alias("stats"))
+    out = period_totals(summary, measure, [*groups, "year", "month"])
     cols = [*groups, "year", "month", month_label("month").alias("month_label")]
     if with_period:
         cols += [month_year_label("year", "month").alias("month_year"), year_period("year", "month").alias("period")]
-    return out.select(*cols, "stats", si_label("stats").alias("stats_label"))
+    return out.select(*cols, "stats", "stats_label")
 
 
 def monthly_applies_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from hirelake.functions.rules import (
     report_channel,
     score_band,
 )
-from hirelake.operators.relational import canonical_type_ids, interval_join
+from hirelake.operators.relational import canonical_type_ids, dimension_lookup, interval_join
 from hirelake.session import broadcast_if_small
 
 APPLY_COLUMNS = [
@@ -77,8 +77,8 @@ def enrich_applies(applies: DataFrame, origins: DataFrame, devices: DataFrame) -
     base = applies.select(*APPLY_COLUMNS)
     out = base.join(_channel_lookup(origins), "ID_ORGM_ENVO_CRRO", "left")
     out = out.withColumn("subscription", plan_tier("user_plan", "user_plan_price"))
-    dev = broadcast_if_small(devices.select("ID_ORGM_ENVO_CRRO", "ID_DSPO_ENVO_CRRO", "apply_device_channel"))
-    out = out.join(dev, ["ID_ORGM_ENVO_CRRO", "ID_DSPO_ENVO_CRRO"], "left")
+    dev = devices.select("ID_ORGM_ENVO_CRRO", "ID_DSPO_ENVO_CRRO", "apply_device_channel")
+    out = dimension_lookup(out, dev, ["ID_ORGM_ENVO_CRRO", "ID_DSPO_ENVO_CRRO"])
     return out.select(*APPLY_COLUMNS, "report_channel", "subscription", "apply_device_channel")
 
 

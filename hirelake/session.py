@@ -47,11 +47,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's size estimate of a DataFrame from its plan statistics (file sizes scaled by
     the columns kept); no job runs. Sources without statistics report a huge size."""
