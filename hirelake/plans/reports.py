@@ -18,6 +18,7 @@ from hirelake.functions.calendar import in_dates, report_calendar
 from hirelake.functions.rules import score_band
 from hirelake.operators.summary import summarise
 from hirelake.plans import enrich, extracts, logs, merge
+from hirelake.session import materialize
 from hirelake.sources.tables import Tables
 
 
@@ -39,7 +40,12 @@ def enriched_attempts(t: Tables, dates: Iterable[_dt.date] | None) -> DataFrame:
 
 
 def enriched_contacts(t: Tables, dates: Iterable[_dt.date] | None) -> DataFrame:
-    ex = extracts.extract_contacts(t.contact_facts, t.date_dim, dates)
+    """Contact extract rows for ``dates`` with canonical type and day plan.
+
+    The extract feeds both the contact rows and the (user, day) pairs whose plans are
+    looked up, so it is stored once rather than scanned twice.
+    """
+    ex = materialize(extracts.extract_contacts(t.contact_facts, t.date_dim, dates))
     return enrich.enrich_contacts(ex, t.contact_types, t.contact_events, t.subscriptions, t.plans)
 
 
@@ -116,8 +122,12 @@ def report_contacts(
 
 
 def merged_contacts_applies(t: Tables, dates: Sequence[_dt.date], lookback_days: int | None = None) -> DataFrame:
-    """Merged contacts of ``dates`` with the latest earlier application to the same job."""
-    contacts = enriched_contacts(t, dates)
+    """Merged contacts of ``dates`` with the latest earlier application to the same job.
+
+    The enriched contacts are read twice by the as-of join (their key-days and the
+    final join), so they are stored once.
+    """
+    contacts = materialize(enriched_contacts(t, dates))
     last = max(dates)
     first = None if lookback_days is None else min(dates) - _dt.timedelta(days=int(lookback_days))
     apply_days = None if first is None else [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]

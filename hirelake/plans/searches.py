@@ -22,7 +22,7 @@ from hirelake.operators.chartdata import top_k_per_group
 from hirelake.operators.relational import left_join_skipping_nulls
 from hirelake.operators.summary import summarise
 from hirelake.plans import logs
-from hirelake.session import broadcast_if_small
+from hirelake.session import broadcast_if_small, materialize
 from hirelake.sources.tables import Tables
 
 
@@ -155,7 +155,10 @@ def report_top_keywords_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job searches and distinct searchers per keyword stem, last three months and a year earlier."""
     t = Tables(spark, tables_dir)
     dates, recent = keyword_calendars()
-    rows = enrich_job_searches(logs.extract_job_searches(t.request_logs, dates), t.subscriptions, t.plan_history)
+    # The searches feed both the rows and the (user, day) pairs of the plan join; store
+    # them once so the logs are scanned and parsed once.
+    found = materialize(logs.extract_job_searches(t.request_logs, dates))
+    rows = enrich_job_searches(found, t.subscriptions, t.plan_history)
     return _keyword_summary(rows, "usr_id", F.col("is_pja") == 0, dates, recent)
 
 
