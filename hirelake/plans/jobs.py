@@ -26,6 +26,7 @@ from hirelake.sources.lake import (
     incremental_ingest,
     read_by_dates,
     read_dataset,
+    stored_dates,
     write_daily_partitions,
 )
 from hirelake.sources.request_logs import arrival_date
@@ -91,19 +92,23 @@ def _root(spark: SparkSession, lake_root: str | None) -> str:
     return lake_root if lake_root is not None else new_work_folder(spark, "lake")
 
 
-def read_days(spark: SparkSession, root: str, ds: Dataset, dates: Iterable[_dt.date]) -> DataFrame:
-    """A dataset's stored rows for a date set, with the declared columns in order."""
-    rows = read_by_dates(spark, ds.path(root), dates, schema=ds.schema)
+def read_days(spark: SparkSession, root: str, ds: Dataset, dates: Iterable[_dt.date] | None) -> DataFrame:
+    """A dataset's stored rows for a date set (every stored day for None), with the
+    declared columns in order."""
+    if dates is None:
+        rows = read_dataset(spark, ds.path(root), ds.schema)
+    else:
+        rows = read_by_dates(spark, ds.path(root), dates, schema=ds.schema)
     return rows.select(*D.column_names(ds))
 
 
 def ingest(
     spark: SparkSession, t: Tables, root: str, ds: Dataset, dates: list[_dt.date] | None, overwrite: bool
-) -> list[_dt.date]:
-    """Writes the missing days of a raw dataset; returns the requested dates."""
-    dates = source_days(t, ds) if dates is None else sorted(set(dates))
+) -> list[_dt.date] | None:
+    """Writes the missing days of a raw dataset; returns the requested dates (None: every day)."""
+    dates = None if dates is None else sorted(set(dates))
     build = RAW_BUILDERS[ds.key]
-    incremental_ingest(spark, ds.path(root), lambda todo: build(t, todo), dates, overwrite)
+    incremental_ingest(spark, ds.path(root), lambda todo: build(t, todo), dates, overwrite, ds.date_col)
     return dates
 
 
@@ -135,7 +140,9 @@ def merge_layer(
     up to the last of them, building both enriched layers first.
     """
     ds = D.MERGED_CONTACTS_APPLIES
-    dates = enrich_layer(spark, t, root, D.ENRICHED_CONTACTS, dates, False)
+    enrich_layer(spark, t, root, D.ENRICHED_CONTACTS, dates, False)
+    if dates is None:
+        dates = sorted(stored_dates(spark, D.ENRICHED_CONTACTS.path(root)))
     apply_days = [d for d in source_days(t, D.RAW_APPLIES) if dates and d <= max(dates)]
     enrich_layer(spark, t, root, D.ENRICHED_APPLIES, apply_days, False)
 
@@ -145,7 +152,8 @@ def merge_layer(
         applies = applies.where(merge.application_window(todo, lookback_days))
         return merge.merge_contacts_applies(contacts, applies, lookback_days)
 
-    incremental_ingest(spark, ds.path(root), build, dates, overwrite)
+    if dates:
+        incremental_ingest(spark, ds.path(root), build, dates, overwrite)
     return dates
 
 

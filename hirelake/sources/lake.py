@@ -160,15 +160,28 @@ def read_by_dates(
 def incremental_ingest(
     spark: SparkSession,
     path: str,
-    build: Callable[[list[_dt.date]], DataFrame],
-    dates: Iterable[_dt.date],
+    build: Callable[[list[_dt.date] | None], DataFrame],
+    dates: Iterable[_dt.date] | None,
     overwrite: bool = False,
-) -> list[_dt.date]:
+    date_col: str | None = None,
+) -> list[_dt.date] | None:
     """Builds and writes the requested days missing from a dataset (every day with ``overwrite``).
 
-    A day for which ``build`` gives no rows writes nothing, so an existing partition
-    for it keeps its rows. Returns the days that were built.
+    With ``dates`` None every day the source has is requested: the source is built
+    once and days already stored are dropped by ``date_col`` (no separate pass to list
+    the source's days). A day for which ``build`` gives no rows writes nothing, so an
+    existing partition for it keeps its rows. Returns the days that were built (None
+    for every day).
     """
+    if dates is None:
+        rows = build(None)
+        stored = set() if overwrite else stored_dates(spark, path)
+        if stored:
+            from hirelake.functions.calendar import in_dates
+
+            rows = rows.where(~in_dates(date_col, stored))
+        write_daily_partitions(rows, path)
+        return None
     todo = sorted(set(dates)) if overwrite else missing_dates(spark, path, dates)
     if todo:
         write_daily_partitions(build(todo), path)
@@ -180,14 +193,16 @@ def incremental_enrich(
     source_path: str,
     target_path: str,
     transform: Callable[[DataFrame], DataFrame],
-    dates: Iterable[_dt.date],
+    dates: Iterable[_dt.date] | None,
     overwrite: bool = False,
     source_schema: str | None = None,
 ) -> list[_dt.date]:
     """Enriches the stored source days missing from the target (every requested day with
-    ``overwrite``) and writes them. Returns the days that were enriched."""
-    wanted = set(dates)
-    source_days = stored_dates(spark, source_path) & wanted
+    ``overwrite``; every stored source day when ``dates`` is None) and writes them.
+    Returns the days that were enriched."""
+    source_days = stored_dates(spark, source_path)
+    if dates is not None:
+        source_days &= set(dates)
     todo = sorted(source_days if overwrite else source_days - stored_dates(spark, target_path))
     if todo:
         rows = read_by_dates(spark, source_path, todo, schema=source_schema)
