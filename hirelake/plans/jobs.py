@@ -136,24 +136,36 @@ def merge_layer(
 ) -> list[_dt.date]:
     """Builds the merged layer for the contact days missing from it.
 
-    It reads enriched contacts of those days and enriched applications of every day
-    up to the last of them, building both enriched layers first.
+    It reads the enriched contacts of those days and the enriched applications of
+    every day up to the last of them: days stored in the enriched layer are read from
+    it, earlier days outside the lake are enriched in the same plan without being
+    written, so the lake holds only requested days.
     """
     ds = D.MERGED_CONTACTS_APPLIES
     enrich_layer(spark, t, root, D.ENRICHED_CONTACTS, dates, False)
     if dates is None:
         dates = sorted(stored_dates(spark, D.ENRICHED_CONTACTS.path(root)))
-    apply_days = [d for d in source_days(t, D.RAW_APPLIES) if dates and d <= max(dates)]
-    enrich_layer(spark, t, root, D.ENRICHED_APPLIES, apply_days, False)
+    if not dates:
+        return dates
+    enrich_layer(spark, t, root, D.ENRICHED_APPLIES, dates, False)
+    apply_columns = D.column_names(D.ENRICHED_APPLIES)
 
     def build(todo: list[_dt.date]) -> DataFrame:
         contacts = read_days(spark, root, D.ENRICHED_CONTACTS, todo)
-        applies = read_dataset(spark, D.ENRICHED_APPLIES.path(root), D.ENRICHED_APPLIES.schema)
-        applies = applies.where(merge.application_window(todo, lookback_days))
+        window = merge.application_window(todo, lookback_days)
+        stored = stored_dates(spark, D.ENRICHED_APPLIES.path(root))
+        applies = read_dataset(spark, D.ENRICHED_APPLIES.path(root), D.ENRICHED_APPLIES.schema).where(window)
+        first = None if lookback_days is None else min(todo) - _dt.timedelta(days=int(lookback_days))
+        needed = [d for d in source_days(t, D.RAW_APPLIES) if d <= max(todo) and (first is None or d >= first)]
+        unstored = sorted(set(needed) - stored)
+        if unstored:
+            earlier = enrich.enrich_applies(
+                extracts.extract_applies(t.applications, t.plans, unstored), t.origins, t.devices
+            )
+            applies = applies.select(*apply_columns).unionByName(earlier.select(*apply_columns))
         return merge.merge_contacts_applies(contacts, applies, lookback_days)
 
-    if dates:
-        incremental_ingest(spark, ds.path(root), build, dates, overwrite)
+    incremental_ingest(spark, ds.path(root), build, dates, overwrite)
     return dates
 
 

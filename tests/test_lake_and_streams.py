@@ -127,6 +127,8 @@ def test_refresh_after_a_stop_equals_one_refresh(spark, small_dir):
     resumed = _bag(jobs.daily_refresh(spark, small_dir, lake_root=stopped, dates=days))
     assert resumed == once
     assert {layer for (layer, _, _) in once} == {ds.key for ds in D.ALL_LAYERS}
+    # Earlier applications feed the merge without being stored: only requested days are in the lake.
+    assert {day for (_, day, _) in once} <= set(days)
     merged_clean = _bag(jobs.read_days(spark, clean, D.MERGED_CONTACTS_APPLIES, days))
     merged_resumed = _bag(jobs.read_days(spark, stopped, D.MERGED_CONTACTS_APPLIES, days))
     assert merged_clean == merged_resumed
