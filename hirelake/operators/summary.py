@@ -129,6 +129,9 @@ def summarise(
     (or sums ``sum_col``) and distinct ``stat_id`` values. When ``day`` is a group, days
     are filled (``fill`` is ``"whole_day"``, ``"dense"`` or ``None``), ``day`` becomes a
     two-digit string and ``day_type`` is added.
+
+    With a fill, the summary is computed and stored when this is called (the fill
+    reads it twice); the returned DataFrame reads the stored summary.
     """
     dates = None if dates is None else sorted(set(dates))
     df = rows.where(in_dates(date_col, dates))

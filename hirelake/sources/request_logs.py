@@ -33,11 +33,21 @@ def arrival_date() -> Column:
 
 
 def arrival_day_filter(dates: Iterable[_dt.date] | None) -> Column:
-    """Rows whose arrival day is one of ``dates``; ``None`` keeps all rows."""
+    """Rows whose arrival day is one of ``dates``; ``None`` keeps all rows.
+
+    Plain ``year`` and ``month`` set tests come first: they prune Hive partitions and
+    let Parquet skip row groups; the exact day test follows.
+    """
+    from hirelake.functions.calendar import in_dates
+
     if dates is None:
         return F.lit(True)
-    keys = sorted({d.isoformat() for d in dates})
-    return arrival_day().isin(keys)
+    ds = sorted(set(dates))
+    if not ds:
+        return F.lit(False)
+    years = sorted({f"{d.year:04d}" for d in ds})
+    months = sorted({f"{d.month:02d}" for d in ds})
+    return F.col("year").isin(years) & F.col("month").isin(months) & in_dates(arrival_date(), ds)
 
 
 def request_log_scan(
