@@ -5,6 +5,8 @@ A declared schema is what a reader gets for a dataset or a day without rows.
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
+
 from hirelake.sources.lake import Dataset
 
 _APPLY = (
@@ -104,6 +106,4 @@ ALL_LAYERS = [*RAW_LAYERS, *ENRICHED_LAYERS, MERGED_CONTACTS_APPLIES]
 
 def column_names(ds: Dataset) -> list[str]:
     """Column names of a dataset's declared schema, in order."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    return [f.name for f in _parse_datatype_string(ds.schema).fields]
+    return [f.name for f in StructType.fromDDL(ds.schema).fields]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hirelake import defaults
 from hirelake.functions.calendar import in_dates
 from hirelake.functions.jsonops import array_field_texts, header_flag, json_nonempty_flag, parse_json, pluck
+from hirelake.functions.jsonops import classification_tags as tags_of
 from hirelake.functions.rules import delivery_uri_origin, service_channel, status_class
 from hirelake.functions.timefn import local_event_time
 from hirelake.operators.rulecounts import rule_matches
@@ -243,9 +244,7 @@ def service_channel_and_status(logs: DataFrame) -> DataFrame:
 
 def classification_tags(logs: DataFrame) -> DataFrame:
     """Tag string of every distinct query-classification header."""
-    from hirelake.functions.jsonops import classification_tags as tags
-
     headers = logs.select(F.col("x_query_classification").alias("query_classification")).where(
         F.col("query_classification").isNotNull()
     ).distinct()
-    return headers.select("query_classification", tags("query_classification").alias("query_classification_tags"))
+    return headers.select("query_classification", tags_of("query_classification").alias("query_classification_tags"))

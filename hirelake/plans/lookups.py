@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import defaults
 from hirelake.functions.calendar import day_types as _day_types
+from hirelake.functions.labels import si_label
 from hirelake.operators.relational import canonical_type_ids
-from hirelake.plans import enrich, logs, searches
+from hirelake.plans import charts, enrich, logs, searches
 from hirelake.sources.request_logs import request_log_scan as scan_logs
 from hirelake.sources.tables import Tables
 
@@ -49,10 +50,7 @@ def day_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def si_labels(spark: SparkSession, tables_dir: str, decimals: int = 1) -> DataFrame:
     """Compact label of every distinct monthly application total."""
-    from hirelake.functions.labels import si_label
-    from hirelake.plans.charts import monthly_applies_volume
-
-    stats = monthly_applies_volume(spark, tables_dir).select("stats").distinct()
+    stats = charts.monthly_applies_volume(spark, tables_dir).select("stats").distinct()
     return stats.select("stats", si_label("stats", decimals).alias("stats_label"))
 
 

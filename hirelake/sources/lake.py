@@ -16,8 +16,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from hirelake.functions.calendar import in_dates
+
 PARTITION_COLUMNS = ["year", "month", "day"]
 
 
@@ -129,8 +132,6 @@ def read_dataset(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 def partition_filter(dates: Iterable[_dt.date]):
     """Predicate on the partition columns selecting a date set (prunes partitions)."""
-    from hirelake.functions.calendar import in_dates
-
     return in_dates(F.make_date("year", "month", "day"), dates)
 
 
@@ -151,8 +152,6 @@ def read_by_dates(
         return df.limit(0)
     df = df.where(partition_filter(ds))
     if date_col is not None:
-        from hirelake.functions.calendar import in_dates
-
         df = df.where(in_dates(date_col, ds))
     return df
 
@@ -177,8 +176,6 @@ def incremental_ingest(
         rows = build(None)
         stored = set() if overwrite else stored_dates(spark, path)
         if stored:
-            from hirelake.functions.calendar import in_dates
-
             rows = rows.where(~in_dates(date_col, stored))
         write_daily_partitions(rows, path)
         return None
@@ -212,9 +209,7 @@ def incremental_enrich(
 
 def conform_schema(df: DataFrame, schema: str) -> DataFrame:
     """Gives rows exactly the declared columns: present ones are cast, absent ones are typed NULLs."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    target = _parse_datatype_string(schema)
+    target = StructType.fromDDL(schema)
     have = set(df.columns)
     cols = [
         (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
