@@ -78,3 +78,20 @@ def test_keyword_reports_and_top_table_match_brute_force(spark, small_dir):
             key=lambda x: (-x[1], -x[2], x[0].encode()),
         )[:5]
         assert [(r.keywords_stem, r.searches, r.ids) for r in sorted(top, key=lambda r: r.rank) if r.period == period] == ranked
+
+
+def _strict(text: str, stop: set[str]) -> str:
+    from hirelake.functions.text import LATIN_EXTRA
+
+    t = "".join(LATIN_EXTRA.get(c, c) for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
+    t = t.lower()
+    t = "".join(c for c in t if unicodedata.category(c)[0] not in "PS" and unicodedata.category(c) != "Nd")
+    return " ".join(w for w in t.split() if w not in stop)
+
+
+def test_strict_keyword_norm_matches_plain_python(spark, small_dir):
+    stop = {unicodedata.normalize("NFKD", w.lower()).encode("ascii", "ignore").decode("ascii") for w in default_stopwords()}
+    rows = searches.strict_keyword_norm(logs.extract_cv_searches(Tables(spark, small_dir).request_logs)).collect()
+    assert rows
+    for r in rows:
+        assert r.norm == _strict(r.keywords, stop), r.keywords
