@@ -199,6 +199,7 @@ def _run_enriched(ds: Dataset):
         days = enrich_layer(spark, t, root, ds, None if dates is None else list(dates), overwrite)
         return read_days(spark, root, ds, days)
 
+    run.__name__ = f"run_enrich_{ds.name.replace('-', '_')}"
     run.__doc__ = f"Writes the missing days of {ds.key} (and of its raw layer) and returns its rows."
     return run
 
