@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from hirelake.plans import jobs, sql
 from tests.compare import assert_same_rows
+from tests.conftest import data_dir
+
+SCALES = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize(
@@ -17,10 +20,12 @@ from tests.compare import assert_same_rows
         (jobs.run_extract_rank_positions, "_rank_positions_without_ids", ["request_id", "aux_id"]),
     ],
 )
-def test_log_extract_matches_duckdb_apart_from_ids(spark, small_dir, run, part, ids):
-    df = run(spark, small_dir)
+@pytest.mark.parametrize("scale", SCALES)
+def test_log_extract_matches_duckdb_apart_from_ids(spark, run, part, ids, scale):
+    folder = data_dir(scale)
+    df = run(spark, folder)
     assert df.select("aux_id").distinct().count() == df.count()
-    assert_same_rows(df.drop(*ids), small_dir, sql.load(part))
+    assert_same_rows(df.drop(*ids), folder, sql.load(part))
 
 
 def test_rank_positions_share_one_request_id_per_request(spark, small_dir):
@@ -38,6 +43,8 @@ def test_rank_positions_share_one_request_id_per_request(spark, small_dir):
         (jobs.run_enrich_job_searches, "_job_searches_enriched_without_ids"),
     ],
 )
-def test_search_enrichment_matches_duckdb_apart_from_ids_and_keywords(spark, small_dir, run, part):
-    df = run(spark, small_dir).drop("aux_id", "keywords_norm", "keywords_stem")
-    assert_same_rows(df, small_dir, sql.load(part))
+@pytest.mark.parametrize("scale", SCALES)
+def test_search_enrichment_matches_duckdb_apart_from_ids_and_keywords(spark, run, part, scale):
+    folder = data_dir(scale)
+    df = run(spark, folder).drop("aux_id", "keywords_norm", "keywords_stem")
+    assert_same_rows(df, folder, sql.load(part))
