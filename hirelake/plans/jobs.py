@@ -30,7 +30,7 @@ from hirelake.sources.lake import (
     write_daily_partitions,
 )
 from hirelake.sources.request_logs import arrival_date
-from hirelake.sources.tables import Tables
+from hirelake.sources.tables import Tables, as_tables
 
 Builder = Callable[[Tables, list[_dt.date]], DataFrame]
 
@@ -178,7 +178,7 @@ def _run_raw(ds: Dataset):
         overwrite: bool = False,
     ) -> DataFrame:
         root = _root(spark, lake_root)
-        days = ingest(spark, Tables(spark, tables_dir), root, ds, None if dates is None else list(dates), overwrite)
+        days = ingest(spark, as_tables(spark, tables_dir), root, ds, None if dates is None else list(dates), overwrite)
         return read_days(spark, root, ds, days)
 
     run.__name__ = f"run_{ds.name.replace('-', '_')}"
@@ -195,7 +195,7 @@ def _run_enriched(ds: Dataset):
         overwrite: bool = False,
     ) -> DataFrame:
         root = _root(spark, lake_root)
-        t = Tables(spark, tables_dir)
+        t = as_tables(spark, tables_dir)
         days = enrich_layer(spark, t, root, ds, None if dates is None else list(dates), overwrite)
         return read_days(spark, root, ds, days)
 
@@ -228,7 +228,7 @@ def run_merge_contacts_applies(
 ) -> DataFrame:
     """Writes the missing days of the merged contacts-applies layer and returns its rows."""
     root = _root(spark, lake_root)
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     days = merge_layer(spark, t, root, None if dates is None else list(dates), overwrite, lookback_days)
     return read_days(spark, root, D.MERGED_CONTACTS_APPLIES, days)
 
@@ -267,7 +267,7 @@ def daily_refresh(
     Returns one row per (layer, stored day) with its row count.
     """
     root = _root(spark, lake_root)
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     days = backfill_calendar() if dates is None else sorted(set(dates))
     for ds in D.RAW_LAYERS:
         ingest(spark, t, root, ds, days, overwrite)
@@ -287,7 +287,7 @@ def ingest_applies(
 ) -> DataFrame:
     """Writes the requested application days missing from the lake (all with ``overwrite``)
     and returns the whole raw applications dataset afterwards."""
-    ingest(spark, Tables(spark, tables_dir), lake_root, D.RAW_APPLIES, sorted(set(dates)), overwrite)
+    ingest(spark, as_tables(spark, tables_dir), lake_root, D.RAW_APPLIES, sorted(set(dates)), overwrite)
     ds = D.RAW_APPLIES
     return read_dataset(spark, ds.path(lake_root), ds.schema).select(*D.column_names(ds))
 
@@ -298,7 +298,7 @@ def enrich_applies_incrementally(
     """Enriches the stored raw application days missing from the enriched lake (all requested
     days with ``overwrite``) and returns the whole enriched dataset afterwards."""
     source, transform = ENRICHERS[D.ENRICHED_APPLIES.key]
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     raw_columns = D.column_names(source)
     incremental_enrich(
         spark, source.path(lake_root), D.ENRICHED_APPLIES.path(lake_root),

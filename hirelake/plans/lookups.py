@@ -14,38 +14,38 @@ from hirelake.functions.labels import si_label
 from hirelake.operators.relational import canonical_type_ids
 from hirelake.plans import charts, enrich, logs, searches
 from hirelake.sources.request_logs import request_log_scan as scan_logs
-from hirelake.sources.tables import Tables
+from hirelake.sources.tables import as_tables
 
 
 def plan_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tier and paid flag of every user-plan record."""
-    return enrich.plan_tiers(Tables(spark, tables_dir).plans)
+    return enrich.plan_tiers(as_tables(spark, tables_dir).plans)
 
 
 def origin_channels(spark: SparkSession, tables_dir: str, filter_channel: str | None = None) -> DataFrame:
     """Report channel of every application origin, optionally keeping one channel."""
-    return enrich.origin_channels(Tables(spark, tables_dir).origins, filter_channel)
+    return enrich.origin_channels(as_tables(spark, tables_dir).origins, filter_channel)
 
 
 def apply_quality_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Qualification band of every distinct application."""
-    return enrich.apply_quality_bands(Tables(spark, tables_dir).applications)
+    return enrich.apply_quality_bands(as_tables(spark, tables_dir).applications)
 
 
 def canonical_contact_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical type number of every contact type."""
-    return canonical_type_ids(Tables(spark, tables_dir).contact_types)
+    return canonical_type_ids(as_tables(spark, tables_dir).contact_types)
 
 
 def contact_plan_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contact event with the subscriptions valid at its instant."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return enrich.contact_plan_at_time(t.contact_events, t.subscriptions)
 
 
 def day_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day type of every date of the date dimension."""
-    return _day_types(Tables(spark, tables_dir).date_dim, "data")
+    return _day_types(as_tables(spark, tables_dir).date_dim, "data")
 
 
 def si_labels(spark: SparkSession, tables_dir: str, decimals: int = 1) -> DataFrame:
@@ -64,30 +64,30 @@ def request_log_scan(
     status: str = "200",
 ) -> DataFrame:
     """Request-log rows of a day set for one service, URI and status, with a body."""
-    return scan_logs(Tables(spark, tables_dir).request_logs, dates, engine, uri, uri_is_pattern, status)
+    return scan_logs(as_tables(spark, tables_dir).request_logs, dates, engine, uri, uri_is_pattern, status)
 
 
 def service_channel_and_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product channel and status class of every distinct health-rule match."""
-    return logs.service_channel_and_status(Tables(spark, tables_dir).request_logs)
+    return logs.service_channel_and_status(as_tables(spark, tables_dir).request_logs)
 
 
 def end_of_day_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plans valid at the end of every (user, day) with job searches."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return searches.end_of_day_plan(logs.job_search_rows(t.request_logs), t.subscriptions, t.plan_history)
 
 
 def classification_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag string of every distinct query-classification header."""
-    return logs.classification_tags(Tables(spark, tables_dir).request_logs)
+    return logs.classification_tags(as_tables(spark, tables_dir).request_logs)
 
 
 def keyword_forms(spark: SparkSession, tables_dir: str, stopwords=None) -> DataFrame:
     """Normal and stemmed forms of every distinct job-search keyword text."""
-    return searches.keyword_forms(logs.job_search_rows(Tables(spark, tables_dir).request_logs), stopwords)
+    return searches.keyword_forms(logs.job_search_rows(as_tables(spark, tables_dir).request_logs), stopwords)
 
 
 def strict_keyword_norm(spark: SparkSession, tables_dir: str, stopwords=None, stemming: bool = False) -> DataFrame:
     """Strict normal form of every distinct CV-search keyword text."""
-    return searches.strict_keyword_norm(logs.extract_cv_searches(Tables(spark, tables_dir).request_logs), stopwords, stemming)
+    return searches.strict_keyword_norm(logs.extract_cv_searches(as_tables(spark, tables_dir).request_logs), stopwords, stemming)

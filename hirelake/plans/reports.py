@@ -19,7 +19,7 @@ from hirelake.functions.rules import score_band
 from hirelake.operators.summary import summarise
 from hirelake.plans import enrich, extracts, logs, merge
 from hirelake.session import materialize
-from hirelake.sources.tables import Tables
+from hirelake.sources.tables import Tables, as_tables
 
 
 def standard_calendar(years_back: int = defaults.REPORT_YEARS_BACK) -> list[_dt.date]:
@@ -62,7 +62,7 @@ def summarise_dataset(
 ) -> DataFrame:
     """Applications and distinct applicants per group over a calendar, with day fill."""
     dates = standard_calendar() if dates is None else dates
-    rows = enriched_applies(Tables(spark, tables_dir), dates)
+    rows = enriched_applies(as_tables(spark, tables_dir), dates)
     return summarise(
         rows, date_col="apply_date", dates=dates, groups=groups, measure="applies", stat_id=stat_id,
         filter_col=filter_col, filter_values=filter_values, join_df=join_df, join_on=join_on,
@@ -72,7 +72,7 @@ def summarise_dataset(
 def report_applies(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
     """Applications and distinct applicants by channel, device, tier, quality band and day."""
     dates = standard_calendar() if dates is None else dates
-    rows = enriched_applies(Tables(spark, tables_dir), dates)
+    rows = enriched_applies(as_tables(spark, tables_dir), dates)
     return summarise(
         rows, date_col="apply_date", dates=dates,
         groups=["report_channel", "apply_device_channel", "subscription", "apply_quali", "year", "month", "day"],
@@ -83,7 +83,7 @@ def report_applies(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.dat
 def report_apply_attempts(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
     """Application attempts and distinct users by channel, tier and day."""
     dates = standard_calendar() if dates is None else dates
-    rows = enriched_attempts(Tables(spark, tables_dir), dates)
+    rows = enriched_attempts(as_tables(spark, tables_dir), dates)
     return summarise(
         rows, date_col="apply_attempt_date", dates=dates,
         groups=["report_channel", "subscription", "year", "month", "day"], measure="apply_attempts", stat_id="usr_id",
@@ -114,7 +114,7 @@ def report_contacts(
 ) -> DataFrame:
     """Scoped recruiter contacts by contact origin, tier and day."""
     dates = standard_calendar() if dates is None else dates
-    rows = enriched_contacts(Tables(spark, tables_dir), dates)
+    rows = enriched_contacts(as_tables(spark, tables_dir), dates)
     return summarise(
         rows, date_col="contact_date", dates=dates, groups=["origem", "subscription", "year", "month", "day"],
         measure="contacts", stat_id="usr_id", scope=contacts_scope(blocked_companies, allowed_types),
@@ -139,7 +139,7 @@ def merged_contacts_applies(t: Tables, dates: Sequence[_dt.date], lookback_days:
 def report_contacts_applies(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
     """Contacts that follow an application, by application channel, tier and day."""
     dates = standard_calendar() if dates is None else dates
-    rows = merged_contacts_applies(Tables(spark, tables_dir), dates)
+    rows = merged_contacts_applies(as_tables(spark, tables_dir), dates)
     return summarise(
         rows, date_col="contact_date", dates=dates, groups=["report_channel", "subscription", "year", "month", "day"],
         measure="contacts", stat_id="usr_id",
@@ -149,7 +149,7 @@ def report_contacts_applies(spark: SparkSession, tables_dir: str, dates: Sequenc
 def report_service_health(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
     """Request hits by product channel, status class and day over the last six months."""
     dates = standard_calendar(years_back=0) if dates is None else dates
-    rows = logs.extract_service_health(Tables(spark, tables_dir).request_logs, dates)
+    rows = logs.extract_service_health(as_tables(spark, tables_dir).request_logs, dates)
     return summarise(
         rows, date_col="log_date", dates=dates, groups=["channel", "status_label", "year", "month", "day"],
         measure="status_hits", sum_col="status_hit",
@@ -159,7 +159,7 @@ def report_service_health(spark: SparkSession, tables_dir: str, dates: Sequence[
 def report_rank_positions(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
     """Ranked CV positions and distinct candidates by request origin, label and day."""
     dates = standard_calendar() if dates is None else dates
-    rows = logs.extract_rank_positions(Tables(spark, tables_dir).request_logs, dates)
+    rows = logs.extract_rank_positions(as_tables(spark, tables_dir).request_logs, dates)
     return summarise(
         rows, date_col="standout_date", dates=dates, groups=["origin", "label", "year", "month", "day"],
         measure="standouts", stat_id="user_id",
@@ -169,7 +169,7 @@ def report_rank_positions(spark: SparkSession, tables_dir: str, dates: Sequence[
 def daily_applies_dense(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
     """Daily applications and distinct applicants per channel, every requested day filled for every channel."""
     dates = standard_calendar() if dates is None else dates
-    rows = enriched_applies(Tables(spark, tables_dir), dates)
+    rows = enriched_applies(as_tables(spark, tables_dir), dates)
     return summarise(
         rows, date_col="apply_date", dates=dates, groups=["report_channel", "year", "month", "day"],
         measure="applies", stat_id="usr_id", fill="dense",
@@ -186,7 +186,7 @@ def approx_monthly_applicants(
     too large for exact distinct counts.
     """
     dates = standard_calendar() if dates is None else dates
-    rows = enriched_applies(Tables(spark, tables_dir), dates).where(in_dates("apply_date", dates))
+    rows = enriched_applies(as_tables(spark, tables_dir), dates).where(in_dates("apply_date", dates))
     out = rows.groupBy("report_channel", "year", "month").agg(
         F.count(F.lit(1)).alias("applies"), F.approx_count_distinct("usr_id", rsd).cast("bigint").alias("ids")
     )

@@ -23,7 +23,7 @@ from hirelake.operators.relational import left_join_skipping_nulls
 from hirelake.operators.summary import summarise
 from hirelake.plans import logs
 from hirelake.session import broadcast_if_small, materialize
-from hirelake.sources.tables import Tables
+from hirelake.sources.tables import as_tables
 
 
 def end_of_day_instant(date: Column | str) -> Column:
@@ -153,7 +153,7 @@ def _keyword_summary(rows: DataFrame, stat_id: str, scope: Column | None, dates,
 
 def report_top_keywords_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job searches and distinct searchers per keyword stem, last three months and a year earlier."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     dates, recent = keyword_calendars()
     # The searches feed both the rows and the (user, day) pairs of the plan join; store
     # them once so the logs are scanned and parsed once.
@@ -164,7 +164,7 @@ def report_top_keywords_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_top_keywords_cvs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CV searches and distinct searching companies per keyword stem, last three months and a year earlier."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     dates, recent = keyword_calendars()
     rows = enrich_cv_searches(logs.extract_cv_searches(t.request_logs, dates))
     return _keyword_summary(rows, "emp_id", None, dates, recent)

@@ -43,3 +43,9 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def as_tables(spark: SparkSession, source) -> "Tables":
+    """The tables of ``source``: a folder path, or an object that already serves tables by
+    attribute (such as ``hirelake.sources.jdbc.JdbcTables``)."""
+    return Tables(spark, source) if isinstance(source, str) else source
