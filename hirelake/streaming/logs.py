@@ -79,16 +79,33 @@ def start_job_search_stream(
 
 
 def start_service_health_stream(
-    stream: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
+    stream: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    state_days: int | None = None,
 ) -> StreamingQuery:
-    """Keeps per-(log_date, channel, status_label) hit counts current as log rows arrive."""
+    """Keeps per-(log_date, channel, status_label) hit counts current as log rows arrive.
+
+    By default every row counts however late it arrives, so the state keeps one row
+    per day, channel and class. With ``state_days`` the state of days older than that
+    behind the newest day seen is dropped (a watermark on the arrival day); rows
+    arriving later than that for such days are then not counted.
+    """
     matches = logs.health_rule_matches(stream)
     labelled = matches.select(
         "log_date",
         service_channel("origin", "engine").alias("channel"),
         status_class("status").alias("status_label"),
     ).where(F.col("status_label").isNotNull())
-    counts = labelled.groupBy(*HEALTH_KEYS).agg(F.count(F.lit(1)).alias("status_hit"))
+    if state_days is not None:
+        labelled = labelled.withColumn("_day_start", F.col("log_date").cast("timestamp")).withWatermark(
+            "_day_start", f"{int(state_days)} days"
+        )
+        counts = labelled.groupBy(*HEALTH_KEYS, "_day_start").agg(F.count(F.lit(1)).alias("status_hit"))
+        counts = counts.drop("_day_start")
+    else:
+        counts = labelled.groupBy(*HEALTH_KEYS).agg(F.count(F.lit(1)).alias("status_hit"))
     changes_path = f"{output_path.rstrip('/')}/changes"
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
@@ -116,14 +133,20 @@ def current_service_health(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def run_service_health_stream(
-    spark: SparkSession, logs_path: str, work_folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    logs_path: str,
+    work_folder: str,
+    max_files_per_trigger: int | None = None,
+    state_days: int | None = None,
 ) -> DataFrame:
     """Processes everything that has arrived at ``logs_path`` and returns the current health table.
 
     Rerunning with the same ``work_folder`` resumes from its checkpoint.
     """
     stream = read_log_stream(spark, logs_path, max_files_per_trigger)
-    query = start_service_health_stream(stream, f"{work_folder}/table", f"{work_folder}/checkpoint")
+    query = start_service_health_stream(
+        stream, f"{work_folder}/table", f"{work_folder}/checkpoint", state_days=state_days
+    )
     query.awaitTermination()
     return current_service_health(spark, f"{work_folder}/table")
 

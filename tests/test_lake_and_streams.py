@@ -132,3 +132,13 @@ def test_refresh_after_a_stop_equals_one_refresh(spark, small_dir):
     merged_clean = _bag(jobs.read_days(spark, clean, D.MERGED_CONTACTS_APPLIES, days))
     merged_resumed = _bag(jobs.read_days(spark, stopped, D.MERGED_CONTACTS_APPLIES, days))
     assert merged_clean == merged_resumed
+
+
+def test_health_stream_with_bounded_state_counts_in_order_rows(spark, small_dir):
+    work = new_work_folder(spark, "test-stream-bounded")
+    src = spark.read.parquet(table_path(small_dir, "request_logs"))
+    # Rows land in arrival-day order, so a generous state bound drops nothing.
+    for i, (lo, hi) in enumerate([("2022", "2023"), ("2023", "2024"), ("2024", "2025")]):
+        src.where((F.col("year") >= lo) & (F.col("year") < hi)).write.mode("append").parquet(f"{work}/landing")
+    got = streams.run_service_health_stream(spark, f"{work}/landing", f"{work}/run", max_files_per_trigger=1, state_days=30)
+    assert _bag(got) == _bag(logs.extract_service_health(src))
