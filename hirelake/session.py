@@ -4,11 +4,27 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import defaults
 
+# Unknown size: what a DataFrame reports when its plan statistics cannot be read.
+UNKNOWN_SIZE = 2**63 - 1
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's reliable checkpoint folder, or None when none is set.
+
+    Sessions without a JVM context (Spark Connect) report the configured setting.
+    """
+    try:
+        checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
+        return checkpoint.get() if checkpoint.isDefined() else None
+    except (AttributeError, PySparkException):
+        return spark.conf.get("spark.checkpoint.dir", None)
+
 
 def shared_work_root(spark: SparkSession) -> str:
     """The shared folder this session may write job output to.
@@ -16,14 +32,9 @@ def shared_work_root(spark: SparkSession) -> str:
     It is the cluster's checkpoint folder (``spark.checkpoint.dir``), else the session's
     warehouse folder; both are locations every executor can reach.
     """
-    jsc = spark.sparkContext._jsc
-    checkpoint = jsc.sc().getCheckpointDir()
-    if checkpoint.isDefined():
-        return checkpoint.get()
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir
-    return spark.conf.get("spark.sql.warehouse.dir")
+    return checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.sql.warehouse.dir"
+    )
 
 
 def new_work_folder(spark: SparkSession, prefix: str) -> str:
@@ -40,7 +51,7 @@ def materialize(df: DataFrame) -> DataFrame:
     executor does not force the upstream stages to rerun.
     """
     spark = df.sparkSession
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if checkpoint_dir(spark) is not None:
         return df.checkpoint(eager=True)
     path = new_work_folder(spark, "stage")
     df.write.parquet(path)
@@ -50,7 +61,10 @@ def materialize(df: DataFrame) -> DataFrame:
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's size estimate of a DataFrame from its plan statistics (file sizes scaled by
     the columns kept); no job runs. Sources without statistics report a huge size."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+    except (AttributeError, PySparkException):
+        return UNKNOWN_SIZE
     return int(str(stats.sizeInBytes()))
 
 
