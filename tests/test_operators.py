@@ -196,3 +196,13 @@ def test_small_relational_helpers(spark):
     assert ids.select("aux_id").distinct().count() == 6
     arr = spark.createDataFrame([(1, [1, 2]), (2, []), (3, None)], "k long, a array<long>")
     assert sorted((r.k, r.e) for r in relational.unnest(arr, "a", "e").collect()) == [(1, 1), (1, 2)]
+
+
+def test_materialize_without_a_checkpoint_folder_writes_a_table(spark, monkeypatch):
+    from hirelake import session
+
+    monkeypatch.setattr(session, "checkpoint_dir", lambda s: None)
+    df = spark.range(10).withColumn("twice", F.col("id") * 2)
+    stored = session.materialize(df)
+    assert sorted(r.twice for r in stored.collect()) == [2 * i for i in range(10)]
+    assert any("stage-" in f for f in stored.inputFiles())
