@@ -35,11 +35,12 @@ def asof_latest(
     with a NULL key or no candidate are dropped for ``how="inner"``.
     """
     keys = list(keys)
+    carried = list(payload) + ([candidate_day] if candidate_day not in payload else [])
     order_struct = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(candidate_order)])
     best = (
         candidates.where(F.col(candidate_day).isNotNull() & _not_null(keys))
         .groupBy(*keys, F.col(candidate_day).alias("_day"))
-        .agg(F.max_by(F.struct(*[F.col(p) for p in payload]), order_struct).alias("_best"))
+        .agg(F.max_by(F.struct(*[F.col(p) for p in carried]), order_struct).alias("_best"))
     )
     days = events.where(F.col(event_day).isNotNull() & _not_null(keys)).select(
         *keys, F.col(event_day).alias("_day")
@@ -52,8 +53,8 @@ def asof_latest(
         .orderBy(F.col("_day"), F.col("_kind"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = stream.withColumn("_latest", F.last("_best", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
-    answers = carried.select(*keys, F.col("_day").alias("_event_day"), "_latest").where(F.col("_latest").isNotNull())
+    latest = stream.withColumn("_latest", F.last("_best", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
+    answers = latest.select(*keys, F.col("_day").alias("_event_day"), "_latest").where(F.col("_latest").isNotNull())
     if lookback_days is not None:
         first_day = F.date_sub(F.col("_event_day"), int(lookback_days))
         answers = answers.where(F.col(f"_latest.{candidate_day}") >= first_day)
