@@ -1,9 +1,12 @@
-"""Session-level helpers: where jobs may write, and size-checked broadcasting."""
+"""Session-level helpers: where jobs may write, storing steps of a job, size-checked broadcasting."""
 
 from __future__ import annotations
 
+import atexit
+import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +24,28 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """
     try:
         checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
-        return checkpoint.get() if checkpoint.isDefined() else None
+        if checkpoint.isDefined():
+            return checkpoint.get()
     except (AttributeError, PySparkException):
-        return spark.conf.get("spark.checkpoint.dir", None)
+        pass
+    return spark.conf.get("spark.checkpoint.dir", None)
 
 
 def shared_work_root(spark: SparkSession) -> str:
-    """The shared folder this session may write job output to.
+    """The folder that the driver and every executor share, for job output and stored steps.
 
-    It is the cluster's checkpoint folder (``spark.checkpoint.dir``), else the session's
-    warehouse folder; both are locations every executor can reach.
+    It is the one in ``spark.checkpoint.dir``. A session that runs in one process on one machine
+    gets a scratch folder when that is unset; on a cluster a missing folder is an error, because
+    executors would each write to a disk of their own.
     """
-    return checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir"
-    )
+    root = checkpoint_dir(spark)
+    if root is None:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="hirelake-")
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def new_work_folder(spark: SparkSession, prefix: str) -> str:
@@ -42,20 +53,42 @@ def new_work_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_work_root(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once and returns a DataFrame reading the stored result.
+class Steps:
+    """Steps of one job, stored as Parquet in a shared folder of their own.
 
-    Uses the session's reliable checkpoint when a checkpoint folder is set, else a
-    Parquet table written under the shared work root. Either way the lineage is cut,
-    so several consumers of an aggregate do not recompute its input, and a lost
-    executor does not force the upstream stages to rerun.
+    A stored step cuts the lineage: several consumers do not recompute it, and a lost executor
+    does not force the stages before it to rerun. ``drop`` removes steps that later ones have
+    replaced; the rest go when the Python process ends, since lazy results may still read them.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark) is not None:
-        return df.checkpoint(eager=True)
-    path = new_work_folder(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = new_work_folder(spark, name)
+        atexit.register(self._remove, self.folder)
+
+    def path(self, step: str) -> str:
+        return f"{self.folder}/{step}"
+
+    def store(self, step: str, df: DataFrame) -> DataFrame:
+        """Writes a step once and returns a DataFrame that reads it."""
+        df.write.parquet(self.path(step))
+        return self.spark.read.schema(df.schema).parquet(self.path(step))
+
+    def drop(self, *steps: str) -> None:
+        for step in steps:
+            self._remove(self.path(step))
+
+    def _remove(self, path: str) -> None:
+        try:
+            target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        except (AttributeError, OSError, Py4JError, PySparkException):
+            pass  # the session has ended; its folder goes with the cluster's scratch space
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and returns a DataFrame that reads the stored result."""
+    return Steps(df.sparkSession, "stage").store("rows", df)
 
 
 def estimated_bytes(df: DataFrame) -> int:
