@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Unicode white space; Python's own class also holds four control characters.
-SPACES = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-#: Segments and words whose ids a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 400_000
+SPACES = "\t\n\v\f\r \x85\xa0" + "".join(
+    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
+#: Segments whose ids a Python worker remembers; beyond it, it starts afresh.
+REMEMBERED = 600_000
 
 _segments = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
+#: A space, letters and closing marks: a cut between the last two never splits a token.
+_plain = re.compile(r"( [^\W\d_]+)([.,;:!?]*)").fullmatch
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,32 +46,48 @@ class Encoder:
         self.segments: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
-    def _new_segment(self, segment: str) -> bytes:
+    def _model_ids(self, piece: str) -> bytes:
+        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(piece)])
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer = self.tokenizer.normalizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _segment_ids(self, segment: str) -> bytes:
         if any(s in segment for s in self.special):
             return np.array(self.tokenizer.encode(segment, add_special_tokens=False).ids, "<u4").tobytes()
-        normalizer, words, found = self.tokenizer.normalizer, self.words, []
-        for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(
-            normalizer.normalize_str(segment) if normalizer else segment
-        ):
-            if (ids := words.get(word)) is None:
-                tokens = self.tokenizer.model.tokenize(word)
-                ids = words[word] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
-            found.append(ids)
-        return b"".join(found)
+        return b"".join(map(self._model_ids, self._pieces(segment)))
+
+    def _learn(self, segments: set[str]) -> None:
+        """Finds the ids of new segments; their words are handed to the tokenizer together."""
+        words, split = self.words, {}
+        for segment in segments:
+            if (m := _plain(segment)) and m[1][1:].isalpha():
+                split[segment] = m.groups()
+            else:
+                self.segments[segment] = self._segment_ids(segment)
+        new = [w for w in {w for w, _ in split.values()} if w not in words]
+        pieces = self._pieces("".join(new))
+        if len(pieces) == len(new):
+            words.update(zip(new, map(self._model_ids, pieces)))
+        else:
+            words.update(zip(new, map(self._segment_ids, new)))
+        for segment, (word, marks) in split.items():
+            if marks and marks not in words:
+                words[marks] = self._segment_ids(marks)
+            self.segments[segment] = words[word] + words[marks] if marks else words[word]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; null is empty."""
         known = self.segments
-        if len(known) > self.remembered or len(self.words) > self.remembered:
+        if len(known) > self.remembered:
             known.clear()
             self.words.clear()
-        found = []
-        for segment in _segments(text or ""):
-            ids = known.get(segment)
-            if ids is None:
-                ids = known[segment] = self._new_segment(segment)
-            found.append(ids)
-        return b"".join(found)
+        segments = _segments(text or "")
+        if new := {s for s in segments if s not in known}:
+            self._learn(new)
+        return b"".join(map(known.__getitem__, segments))
 
 
 @lru_cache(maxsize=2)
