@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from string import ascii_letters
+from unicodedata import normalize
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,12 +22,12 @@ from tokenizers import Tokenizer
 SPACES = "\t\n\v\f\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
-#: Segments whose ids a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 600_000
+#: So many new segments a Python worker remembers; then the older half makes room.
+REMEMBERED = 400_000
 
 _segments = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
-#: A space, letters and closing marks: a cut between the last two never splits a token.
-_plain = re.compile(r"( [^\W\d_]+)([.,;:!?]*)").fullmatch
+#: A line break, a word and ASCII marks (no apostrophe): cuts between the three never split a token.
+_plain = re.compile(r"(\n?)( ?[^\W\d_]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,47 +45,65 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
         self.segments: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
-
-    def _model_ids(self, piece: str) -> bytes:
-        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(piece)])
+        self.model = self.tokenizer.model
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        # What the tokenizer makes of a space and each ASCII letter, which it looks at one by one.
+        piece = "".join(self._pieces(f" {ascii_letters}"))
+        space, letters = piece[: -len(ascii_letters)], piece[-len(ascii_letters) :]
+        self.piece_of = str.maketrans({" ": space, **dict(zip(ascii_letters, letters))})
+        self.lower_case = letters == ascii_letters.lower()
 
     def _pieces(self, text: str) -> list[str]:
         normalizer = self.tokenizer.normalizer
         normal = normalizer.normalize_str(text) if normalizer else text
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    def _segment_ids(self, segment: str) -> bytes:
-        if any(s in segment for s in self.special):
-            return np.array(self.tokenizer.encode(segment, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self._model_ids, self._pieces(segment)))
+    def _model_ids(self, piece: str) -> bytes:
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(piece)])
+
+    def _any_ids(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+        return b"".join(map(self._model_ids, self._pieces(text)))
 
     def _learn(self, segments: set[str]) -> None:
-        """Finds the ids of new segments; their words are handed to the tokenizer together."""
-        words, split = self.words, {}
+        """Finds the ids of new segments from those of their words."""
+        known, words, split, spaced = self.segments, self.words, [], {}
         for segment in segments:
-            if (m := _plain(segment)) and m[1][1:].isalpha():
-                split[segment] = m.groups()
+            if segment in self.older:
+                known[segment] = self.older[segment]
+            elif (m := _plain(segment)) and (segment.isascii() or normalize("NFC", m[2].strip().lower()).isalpha()):
+                split.append((segment, *m.groups()))
+                word = m[2]
+                if word in words:
+                    pass
+                elif word.isascii():
+                    words[word] = self._model_ids(word.translate(self.piece_of))
+                elif word[0] == " ":
+                    spaced[word] = None  # handed over together below, as a call costs more than a word
+                else:
+                    words[word] = self._any_ids(word)
             else:
-                self.segments[segment] = self._segment_ids(segment)
-        new = [w for w in {w for w, _ in split.values()} if w not in words]
-        pieces = self._pieces("".join(new))
-        if len(pieces) == len(new):
-            words.update(zip(new, map(self._model_ids, pieces)))
-        else:
-            words.update(zip(new, map(self._segment_ids, new)))
-        for segment, (word, marks) in split.items():
-            if marks and marks not in words:
-                words[marks] = self._segment_ids(marks)
-            self.segments[segment] = words[word] + words[marks] if marks else words[word]
+                known[segment] = self._any_ids(segment)
+        pieces = self._pieces("".join(spaced)) if spaced else []
+        find = self._model_ids if len(pieces) == len(spaced) else self._any_ids
+        words.update(zip(spaced, map(find, pieces if find == self._model_ids else spaced)))
+        for segment, line, word, marks in split:
+            for part in (line, marks):
+                if part not in words:
+                    words[part] = self._any_ids(part)
+            known[segment] = words[line] + words[word] + words[marks]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; null is empty."""
-        known = self.segments
-        if len(known) > self.remembered:
-            known.clear()
-            self.words.clear()
-        segments = _segments(text or "")
+        if len(self.segments) > self.remembered:
+            self.older, self.segments, self.words = self.segments, {}, {}
+        text = text or ""
+        if self.lower_case and text.isascii() and not any(x in (low := text.lower()) for x in self.special):
+            text = low  # fewer segments to know
+        segments, known = _segments(text), self.segments
         if new := {s for s in segments if s not in known}:
             self._learn(new)
         return b"".join(map(known.__getitem__, segments))
