@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,8 +99,8 @@ class Trees:
     right: np.ndarray
     value: np.ndarray
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        """Probability of good quality for a matrix of features, a row for each document."""
+    def log_odds(self, rows: np.ndarray) -> np.ndarray:
+        """Summed leaf values for a matrix of features, a row for each document."""
         total = np.full(len(rows), self.base)
         every = np.arange(len(rows))
         for feature, threshold, left, right, value in zip(
@@ -110,7 +111,11 @@ class Trees:
                 below = rows[every, np.maximum(feature[node], 0)] <= threshold[node]
                 node = np.where(inner, np.where(below, left[node], right[node]), node)
             total += value[node]
-        return 1 / (1 + np.exp(-total))
+        return total
+
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        """Probability of good quality."""
+        return 1 / (1 + np.exp(-self.log_odds(rows)))
 
 
 def fit_trees(
@@ -192,8 +197,6 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Trees:
 
 def quality_score(values: str | Column, trees: Trees) -> Column:
     """Score between 0 and 1 of a column of FEATURES, whole Arrow batches at a time."""
-    import pandas as pd
-
     shared = SparkSession.active().sparkContext.broadcast(trees)
 
     @F.pandas_udf("double")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import bpe, packing, token_files
+from hirelake.llm import bpe, language, packing, quality, secret_scan, token_files
+from hirelake.llm.near_duplicates import near_duplicates
 from hirelake.llm.tokens import token_ids, tokenizer_file
 from hirelake.session import Steps
 from hirelake.sources.tables import read_table
@@ -14,6 +15,45 @@ from hirelake.sources.tables import read_table
 END_ID = 2
 
 
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document; a third of the documents is held out from learning."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.learn(documents.where(~held_out))
+    mixed = documents.select("doc_id", held_out.alias("held_out"), language.languages("text", model).alias("mixture"))
+    main = language.main_language("mixture")
+    return mixed.select(
+        "doc_id", "held_out", main["lang"].alias("lang_pred"), main["share"].alias("score"), "mixture"
+    )
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics, base rules and the trees' verdict for every document."""
+    documents = read_table(spark, folder, "documents")
+    return quality.with_quality(documents, quality.learn(documents, read_table(spark, folder, "labels")))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by pattern and where they are."""
+    scanned = read_table(spark, folder, "documents").select("doc_id", secret_scan.secret_spans("text").alias("found"))
+    base = F.filter("found", lambda s: s["kind"] != "novel")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return scanned.select(
+        "doc_id",
+        *map(count, ["assign", "access", "hex"]),
+        F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
+        secret_scan.listed(F.col("found")).alias("spans"),
+    )
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"), words=4, percent=80)
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-pair encodes and decodes every document; digests of the ids and of the decoded text."""
     path = tokenizer_file("word_bpe_49k.json")
