@@ -6,9 +6,9 @@ yields a signature. Signatures are cut into bands; documents that agree on a ban
 candidates, and a link counts only once the full sets confirm it.
 
 Groups of copies can be large, so no group is paired up. Documents with equal sets are one class.
-Within a band, every class is compared with a few chosen members (hubs), joined up with those it
-is linked to, and the hubs leave. A band whose members are all connected is done; the others go
-on with four times as many hubs, until each pair that is not connected has been compared.
+Within a band, every class is first compared with one member, the hub, and joined up with it if
+they are linked; that connects nearly all copies. Where a band still falls into parts, the members
+outside its largest part are compared with all others, in blocks of a bounded size.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -24,6 +25,8 @@ from hirelake.session import Steps
 
 #: Values of a band, and bands. Two sets that share 80 % of their shingles agree on no band once in 200,000.
 ROWS, BANDS = 6, 40
+#: Members of a band that are compared with as many others in one go.
+BLOCK = 256
 #: Shingles hashed under all permutations at once.
 CHUNK = 4096
 
@@ -74,15 +77,61 @@ def _signature(text: str | Column, words: int) -> Column:
     return F.udf(sign, "n long, set binary, bands array<long>")(text)
 
 
-def _similar(a: str | Column, b: str | Column, words: int, percent: int) -> Column:
-    def similar(x: str, y: str) -> bool:
-        one, two = shingles(x, words), shingles(y, words)
-        common = len(np.intersect1d(one, two, assume_unique=True))
-        return 100 * common >= percent * (len(one) + len(two) - common)
+def _linked(percent: int, common: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    return 100 * common >= percent * (one + two - common)
+
+
+def _similar(a: str | Column, b: str | Column, percent: int) -> Column:
+    def similar(x: bytes, y: bytes) -> bool:
+        one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        return bool(_linked(percent, len(np.intersect1d(one, two, assume_unique=True)), len(one), len(two)))
 
     return F.udf(similar, "boolean")(a, b)
 
 
+def _links_between_parts(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) between the parts into which the members of a band still fall."""
+    parts = rows.groupBy("band", "part").agg(F.count("*").alias("size")).groupBy("band")
+    loose = parts.agg(
+        F.max_by("part", F.struct("size", "part")).alias("largest"),
+        F.sum("size").alias("members"),
+        (F.sum("size") - F.max("size")).alias("others"),
+    ).where("others > 0")
+    placed = rows.join(loose, "band").join(sets, "set")
+
+    def blocks(size: str) -> Column:
+        return F.ceil(F.col(size) / BLOCK).cast("int")
+
+    def own(size: str) -> Column:
+        return F.pmod(F.xxhash64("set"), blocks(size)).cast("int")
+
+    columns = ["band", "part", "shingles"]
+    left = placed.where("part != largest").select(
+        *columns, own("others").alias("i"), F.explode(F.sequence(F.lit(0), blocks("members") - 1)).alias("j")
+    ).toDF(*columns, "i", "j")
+    right = placed.select(
+        *columns, own("members").alias("j"), F.explode(F.sequence(F.lit(0), blocks("others") - 1)).alias("i")
+    ).toDF(*columns, "j", "i")  # both come from the same rows, so their columns need names of their own
+
+    def compare(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(some) and len(others):
+            sizes = np.array([len(x) // 8 for x in others["shingles"]])
+            known, at = np.unique(np.frombuffer(b"".join(others["shingles"]), np.uint64), return_inverse=True)
+            starts, their_parts = np.cumsum(sizes) - sizes, others["part"].to_numpy()
+            for part, packed in zip(some["part"], some["shingles"]):
+                own_set = np.frombuffer(packed, np.uint64)
+                places = np.minimum(np.searchsorted(known, own_set), len(known) - 1)
+                shared = np.zeros(len(known), np.int64)
+                shared[places[known[places] == own_set]] = 1
+                linked = _linked(percent, np.add.reduceat(shared[at], starts), len(own_set), sizes)
+                found += [(part, other) for other in set(their_parts[linked]) if other != part]
+        return pd.DataFrame(found, columns=["u", "v"])
+
+    key = ["band", "i", "j"]
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(compare, "u binary, v binary")
+
+
 def components(edges: DataFrame, steps: Steps, name: str) -> DataFrame:
     """Connected components of the links (u, v): ``u`` and the smallest node it reaches, ``v``.
 
@@ -137,57 +186,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     banded = classes.select(F.posexplode("bands").alias("k", "hash"), "set", "n")
     banded = banded.select(F.xxhash64("k", "hash").alias("band"), "set", "n")
-    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
-    rows = steps.store("open-0", banded.join(shared, "band").withColumn("part", F.col("set")))
+    hubs = banded.groupBy("band").agg(F.count("*").alias("size"), F.min(F.struct("set", "n")).alias("hub"))
+    rows = steps.store("rows", banded.join(hubs.where("size > 1").select("band", "hub"), "band"))
+
+    # The full sets of all candidates, from the text of one member of each class.
     wanted = classes.join(rows.select("set").distinct(), "set", "left_semi").select("at.*", "set")
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
     same = [F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")), F.col("d.text_hash") == F.col("w.text_hash")]
     texts = hashed.alias("d").join(wanted.alias("w"), same).select("w.set", "d.text").dropDuplicates(["set"])
-    texts = steps.store("texts", texts)
-
-    labels, turn = None, 0
-    while True:
-        # Hubs: the first member of each of 4^turn slots of a band that is not connected yet.
-        slot = F.pmod(F.xxhash64("set", F.lit(turn)), F.lit(4**turn))
-        loose = rows.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b")
-        hubs = rows.join(loose.select("band"), "band", "left_semi").groupBy("band", slot.alias("slot"))
-        hubs = hubs.agg(F.min(F.struct("set", "n", "part")).alias("hub")).select("band", "hub")
-        hubs = steps.store(f"hubs-{turn}", hubs)
-        if hubs.isEmpty():
-            break
-        near = (F.col("part") != F.col("hub.part")) & (
-            100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")
-        )
-        pairs = rows.join(hubs, "band").where(near)
-        pairs = pairs.select(
-            F.least("set", "hub.set").alias("x"),
-            F.greatest("set", "hub.set").alias("y"),
-            F.col("part").alias("u"),
-            F.col("hub.part").alias("v"),
-        ).dropDuplicates(["x", "y"])
-        one, two = texts.toDF("x", "one"), texts.toDF("y", "two")
-        linked = pairs.join(one, "x").join(two, "y").where(_similar("one", "two", words, percent))
-        found = components(steps.store(f"links-{turn}", linked.select("u", "v")), steps, f"found-{turn}")
-
-        moved = found.toDF("part", "to")
-        if labels is None:
-            labels = steps.store("labels-0", moved.toDF("set", "part"))
-        else:
-            kept = labels.join(moved, "part", "left").select("set", F.coalesce("to", "part").alias("part"))
-            fresh = moved.join(labels.select(F.col("set").alias("part")), "part", "left_anti").toDF("set", "part")
-            labels = steps.store(f"labels-{turn}", kept.union(fresh))
-        gone = hubs.select("band", F.col("hub.set").alias("set"))
-        rest = rows.join(loose.select("band"), "band", "left_semi").join(gone, ["band", "set"], "left_anti")
-        rest = rest.join(moved, "part", "left").select("band", "set", "n", F.coalesce("to", "part").alias("part"))
-        rows = steps.store(f"open-{turn + 1}", rest)
-        steps.drop(f"open-{turn}")
-        turn += 1
-
-    placed = classes.select("set", "doc_id")
-    if labels is not None:
-        placed = placed.join(labels, "set", "left").withColumn("part", F.coalesce("part", "set"))
-    else:
-        placed = placed.withColumn("part", F.col("set"))
+    packed = F.udf(lambda t: shingles(t, words).tobytes(), "binary")("text")
+    sets = steps.store("sets", texts.select("set", packed.alias("shingles")))
+
+    near = (F.col("set") != F.col("hub.set")) & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
+    pairs = rows.where(near).select(F.col("set").alias("u"), F.col("hub.set").alias("v")).distinct()
+    one, two = sets.toDF("u", "one"), sets.toDF("v", "two")
+    linked = pairs.join(one, "u").join(two, "v").where(_similar("one", "two", percent)).select("u", "v")
+    found = components(steps.store("links", linked), steps, "found")
+
+    labels = found.toDF("set", "part")
+    labelled = rows.select("band", "set").join(labels, "set", "left").withColumn("part", F.coalesce("part", "set"))
+    more = steps.store("more-links", _links_between_parts(labelled, sets, percent))
+    if not more.isEmpty():
+        labels = components(found.union(more), steps, "joined").toDF("set", "part")
+    steps.drop("rows", "sets")
+
+    placed = classes.select("set", "doc_id").join(labels, "set", "left").withColumn("part", F.coalesce("part", "set"))
     smallest = placed.groupBy("part").agg(F.min("doc_id").alias("component_id"))
     placed = placed.join(smallest, "part").select("set", "component_id")
     joined = members.select("doc_id", F.col("n").alias("n_shingles"), "set").join(placed, "set", "left")
