@@ -133,15 +133,11 @@ def date_array(dates: Iterable[_dt.date]) -> Column:
     return F.expr(f"CAST(array({items}) AS array<date>)")
 
 
-# Above this many runs a date set is tested by array lookup instead of ranges.
-MAX_RANGE_TESTS = 16
-
-
 def in_dates(date: Column | str, dates: Iterable[_dt.date] | None) -> Column:
     """Predicate keeping rows dated in a calendar; ``None`` keeps every row.
 
-    A calendar is usually a few runs of consecutive days, tested as ranges (which
-    Parquet and partition pruning can use); scattered days use an array lookup.
+    The days are tested as runs of consecutive ones, within the range from the first to the last;
+    Parquet and partition pruning can use both.
     """
     d = F.col(date) if isinstance(date, str) else date
     if dates is None:
@@ -149,10 +145,7 @@ def in_dates(date: Column | str, dates: Iterable[_dt.date] | None) -> Column:
     runs = date_ranges(dates)
     if not runs:
         return F.lit(False)
-    if len(runs) > MAX_RANGE_TESTS:
-        return F.array_contains(date_array(dates), d)
-    cond = None
-    for start, end in runs:
-        c = d.between(F.lit(start), F.lit(end))
-        cond = c if cond is None else (cond | c)
-    return cond
+    tests = [d.between(F.lit(start), F.lit(end)) for start, end in runs]
+    while len(tests) > 1:  # pairwise, so that many runs stay a shallow expression
+        tests = [a | b for a, b in zip(tests[::2], tests[1::2])] + tests[len(tests) & ~1 :]
+    return tests[0] if len(runs) == 1 else d.between(F.lit(runs[0][0]), F.lit(runs[-1][1])) & tests[0]

@@ -28,11 +28,11 @@ def si_label(value: Column | str, decimals: int = 1) -> Column:
     divided by the largest of 1e3, 1e6, 1e9, 1e12 not above it, rounded again and
     printed with K, M, G or T. No thousands separators, no blanks.
     """
-    v = _col(value).cast("decimal(38,6)")
+    v = _col(value).cast("decimal(26,6)")
     expr = None
     for div, suffix in SI_STEPS:
-        scaled = F.concat(F.bround(v / F.lit(div).cast("decimal(38,0)"), decimals).cast("string"), F.lit(suffix))
-        cond = v >= F.lit(div).cast("decimal(38,0)")
+        scaled = F.concat(F.bround(v / F.lit(div).cast("decimal(13,0)"), decimals).cast("string"), F.lit(suffix))
+        cond = v >= F.lit(div).cast("decimal(13,0)")
         expr = F.when(cond, scaled) if expr is None else expr.when(cond, scaled)
     plain = F.bround(v, decimals).cast(f"decimal(38,{decimals})").cast("string")
     return expr.otherwise(plain)
@@ -40,9 +40,17 @@ def si_label(value: Column | str, decimals: int = 1) -> Column:
 
 @reusable
 def percent_label(share: Column | str, decimals: int = 1) -> Column:
-    """``share`` x 100 rounded half-to-even, trailing ``.0`` dropped, plus ``%``."""
+    """``share`` x 100 rounded half-to-even, trailing ``.0`` dropped, plus ``%``.
+
+    Ties are exact for decimal shares; see ``exact_share``.
+    """
     pct = F.bround(_col(share) * 100, decimals)
-    text = F.format_string(f"%.{decimals}f", pct)
+    text = F.format_string(f"%.{decimals}f", pct.cast("double"))
     if decimals > 0:
         text = F.regexp_replace(text, r"\.0+$", "")
     return F.concat(text, F.lit("%"))
+
+
+def exact_share(part: Column | str, total: Column | str) -> Column:
+    """``part`` of ``total``, both whole numbers, as a decimal that keeps ties exact; NULL when the total is 0."""
+    return F.try_divide(_col(part).cast("decimal(18,0)"), _col(total).cast("decimal(18,0)"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake import defaults
-from hirelake.functions.labels import percent_label, si_label
+from hirelake.functions.labels import exact_share, percent_label, si_label
 
 
 def category_share(
@@ -48,7 +48,7 @@ def category_share(
         "category",
         "stats",
         "share",
-        F.when(shown, percent_label("share", decimals)).alias("share_label"),
+        F.when(shown, percent_label(exact_share("stats", "total"), decimals)).alias("share_label"),
         F.when(shown, si_label("stats", decimals)).alias("stats_label"),
         total.cast("bigint").alias("total"),
         si_label("total", decimals).alias("total_label"),

@@ -35,6 +35,11 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return cond
 
 
+def count_rows(df: DataFrame, groups: Sequence[str], measure: str) -> DataFrame:
+    """Per group, ``<measure>`` rows."""
+    return df.groupBy(*groups).agg(F.count(F.lit(1)).alias(measure))
+
+
 def count_distinct_ratio(df: DataFrame, groups: Sequence[str], stat_id: str, measure: str) -> DataFrame:
     """Per group: ``<measure>`` rows, ``ids`` distinct ids (NULL counted as one value) and
     ``<measure>_per_ids``."""
@@ -126,7 +131,7 @@ def summarise(
 
     Keeps ``rows`` dated in ``dates`` that pass the dataset's ``scope`` rule and the
     optional value filter, left-joins an optional table, then per group counts rows
-    (or sums ``sum_col``) and distinct ``stat_id`` values. When ``day`` is a group, days
+    (or sums ``sum_col``) and, with a ``stat_id``, its distinct values. When ``day`` is a group, days
     are filled (``fill`` is ``"whole_day"``, ``"dense"`` or ``None``), ``day`` becomes a
     two-digit string and ``day_type`` is added.
 
@@ -145,6 +150,9 @@ def summarise(
     if sum_col is not None:
         summary = sum_rollup(df, groups, sum_col, measure)
         measures = [measure]
+    elif stat_id is None:
+        summary = count_rows(df, groups, measure)
+        measures = [measure]
     else:
         summary = count_distinct_ratio(df, groups, stat_id, measure)
         measures = [measure, "ids", f"{measure}_per_ids"]

@@ -40,14 +40,14 @@ def monthly_share(
 
 def monthly_channel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each month's applications by report channel, six months and a year earlier."""
-    return monthly_share(reports.report_applies(spark, tables_dir), "applies", "report_channel")
+    return monthly_share(reports.report_applies(spark, tables_dir, stat_id=None), "applies", "report_channel")
 
 
 def monthly_quality_share(
     spark: SparkSession, tables_dir: str, channels: Sequence[str] = tuple(defaults.CANDIDATE_CHANNELS)
 ) -> DataFrame:
     """Per candidate channel, the monthly share of applications in each qualification band."""
-    summary = reports.report_applies(spark, tables_dir).where(F.col("report_channel").isin(list(channels)))
+    summary = reports.report_applies(spark, tables_dir, stat_id=None).where(F.col("report_channel").isin(list(channels)))
     return monthly_share(summary, "applies", "apply_quali", ["report_channel"])
 
 
@@ -55,7 +55,7 @@ def monthly_contacts_tier_share(
     spark: SparkSession, tables_dir: str, products: Sequence[str] = tuple(defaults.RECRUITER_CHANNELS)
 ) -> DataFrame:
     """Per recruiter product, the monthly share of contacts by candidate tier."""
-    summary = reports.report_contacts(spark, tables_dir).where(F.col("origem").isin(list(products)))
+    summary = reports.report_contacts(spark, tables_dir, stat_id=None).where(F.col("origem").isin(list(products)))
     return monthly_share(summary, "contacts", "subscription", ["origem"])
 
 
@@ -70,7 +70,7 @@ def monthly_volume(summary: DataFrame, measure: str, groups: Sequence[str], with
 
 def monthly_applies_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly application totals per report channel with labels and the YoY split."""
-    return monthly_volume(reports.report_applies(spark, tables_dir), "applies", ["report_channel"])
+    return monthly_volume(reports.report_applies(spark, tables_dir, stat_id=None), "applies", ["report_channel"])
 
 
 def daily_share(
@@ -82,18 +82,18 @@ def daily_share(
 
 def daily_applies_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily application volume per channel stacked by tier; small segments lose labels and total."""
-    return daily_share(reports.report_applies(spark, tables_dir), "applies", "subscription", ["report_channel"], True)
+    return daily_share(reports.report_applies(spark, tables_dir, stat_id=None), "applies", "subscription", ["report_channel"], True)
 
 
 def daily_channel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily share of applications by report channel."""
-    return daily_share(reports.report_applies(spark, tables_dir), "applies", "report_channel")
+    return daily_share(reports.report_applies(spark, tables_dir, stat_id=None), "applies", "report_channel")
 
 
 def channel_share_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of all applications in the report window by report channel; labels not masked."""
     return category_share(
-        reports.report_applies(spark, tables_dir), "applies", "report_channel", [], min_share_label=None
+        reports.report_applies(spark, tables_dir, stat_id=None), "applies", "report_channel", [], min_share_label=None
     )
 
 

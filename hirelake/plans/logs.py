@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import defaults
@@ -108,9 +108,23 @@ def job_search_rows(
     return out.withColumns(_date_parts("search_date"))
 
 
+def logged_near(dates: Iterable[_dt.date] | None) -> Column:
+    """Rows logged within a day of a date set, by the text of their time, so that Parquet can skip old data.
+
+    It only narrows the scan: texts that do not start with a digit pass, and the exact test of the
+    local day follows.
+    """
+    days = None if dates is None else sorted(set(dates))
+    if not days:
+        return F.lit(dates is None)
+    first, last = days[0] - _dt.timedelta(days=1), days[-1] + _dt.timedelta(days=2)
+    text = F.col("logged_at")
+    return (text < "0") | (text >= ":") | ((text >= first.isoformat()) & (text < last.isoformat()))
+
+
 def extract_job_searches(logs: DataFrame, dates: Iterable[_dt.date] | None = None) -> DataFrame:
     """Successful organic job searches of the requested local days with typed fields and a row id."""
-    rows = job_search_rows(logs).where(in_dates("search_date", dates))
+    rows = job_search_rows(logs.where(logged_near(dates))).where(in_dates("search_date", dates))
     return rows.withColumn("aux_id", F.monotonically_increasing_id()).select(*JOB_SEARCH_COLUMNS)
 
 
@@ -121,7 +135,7 @@ def extract_cv_searches(
     zone: str = defaults.LOCAL_TIME_ZONE,
 ) -> DataFrame:
     """Recruiter CV searches of the requested local days with company plans, returned CVs and a filter flag."""
-    base = logs.where(
+    base = logs.where(logged_near(dates)).where(
         (F.col("appname") == defaults.CV_SEARCH_APP)
         & F.col("request_body").isNotNull()
         & F.col("uri").endswith(defaults.CV_SEARCH_URI_SUFFIX)
@@ -157,7 +171,7 @@ def extract_rank_positions(
     logs: DataFrame, dates: Iterable[_dt.date] | None = None, zone: str = defaults.LOCAL_TIME_ZONE
 ) -> DataFrame:
     """One row per ranked CV position of each rank-position response, with the request's error lists."""
-    base = logs.where(
+    base = logs.where(logged_near(dates)).where(
         (F.col("engine") == defaults.RANK_POSITION_ENGINE)
         & (F.col("uri") == defaults.RANK_POSITION_URI)
         & (F.col("status") == "200")

@@ -69,14 +69,19 @@ def summarise_dataset(
     )
 
 
-def report_applies(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
-    """Applications and distinct applicants by channel, device, tier, quality band and day."""
+def report_applies(
+    spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None, stat_id: str | None = "usr_id"
+) -> DataFrame:
+    """Applications and distinct applicants by channel, device, tier, quality band and day.
+
+    Without a ``stat_id`` only applications are counted, which spares a shuffle by user.
+    """
     dates = standard_calendar() if dates is None else dates
     rows = enriched_applies(as_tables(spark, tables_dir), dates)
     return summarise(
         rows, date_col="apply_date", dates=dates,
         groups=["report_channel", "apply_device_channel", "subscription", "apply_quali", "year", "month", "day"],
-        measure="applies", stat_id="usr_id",
+        measure="applies", stat_id=stat_id,
     )
 
 
@@ -111,13 +116,14 @@ def report_contacts(
     dates: Sequence[_dt.date] | None = None,
     blocked_companies: Sequence[int] = tuple(defaults.BLOCKED_COMPANY_IDS),
     allowed_types: Sequence[str] = tuple(defaults.ALLOWED_CONTACT_TYPES),
+    stat_id: str | None = "usr_id",
 ) -> DataFrame:
     """Scoped recruiter contacts by contact origin, tier and day."""
     dates = standard_calendar() if dates is None else dates
     rows = enriched_contacts(as_tables(spark, tables_dir), dates)
     return summarise(
         rows, date_col="contact_date", dates=dates, groups=["origem", "subscription", "year", "month", "day"],
-        measure="contacts", stat_id="usr_id", scope=contacts_scope(blocked_companies, allowed_types),
+        measure="contacts", stat_id=stat_id, scope=contacts_scope(blocked_companies, allowed_types),
     )
 
 

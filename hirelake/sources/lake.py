@@ -10,6 +10,7 @@ from the days still missing.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -86,25 +87,19 @@ def write_daily_partitions(df: DataFrame, path: str) -> None:
         )
 
 
-def stored_days(spark: SparkSession, path: str) -> DataFrame:
-    """One row per stored day of a dataset (``date``); empty when the dataset does not exist."""
-    if not _path_exists(spark, path):
-        return spark.createDataFrame([], "date date")
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "false")
-        .load(path)
-    )
-    cols = set(files.columns)
-    if not set(PARTITION_COLUMNS) <= cols:
-        return spark.createDataFrame([], "date date")
-    return files.select(F.make_date("year", "month", "day").alias("date")).distinct()
+def _stored_partitions(spark: SparkSession, path: str) -> tuple[set[_dt.date], bool]:
+    """The stored days of a dataset, from its folder names, and whether it holds undated rows."""
+    jvm = spark.sparkContext._jvm
+    days = jvm.org.apache.hadoop.fs.Path("/".join([path, *(f"{c}=*" for c in PARTITION_COLUMNS)]))
+    found = days.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(days)
+    names = "\n".join(str(f.getPath()) for f in found or [])
+    dated = {_dt.date(*map(int, d)) for d in re.findall(r"year=(\d+)/month=(\d+)/day=(\d+)\b", names)}
+    return dated, "year=__HIVE_DEFAULT_PARTITION__" in names
 
 
 def stored_dates(spark: SparkSession, path: str) -> set[_dt.date]:
-    """The stored days of a dataset as a set (one entry per day; bounded by the calendar)."""
-    return {r["date"] for r in stored_days(spark, path).collect()}
+    """The stored days of a dataset (bounded by the calendar); rows without a date have none."""
+    return _stored_partitions(spark, path)[0]
 
 
 def missing_dates(spark: SparkSession, path: str, dates: Iterable[_dt.date]) -> list[_dt.date]:
@@ -168,15 +163,15 @@ def incremental_ingest(
 
     With ``dates`` None every day the source has is requested: the source is built
     once and days already stored are dropped by ``date_col`` (no separate pass to list
-    the source's days). A day for which ``build`` gives no rows writes nothing, so an
+    the source's days); rows without a date are kept too, in a partition of their own. A day for which ``build`` gives no rows writes nothing, so an
     existing partition for it keeps its rows. Returns the days that were built (None
     for every day).
     """
     if dates is None:
         rows = build(None)
-        stored = set() if overwrite else stored_dates(spark, path)
-        if stored:
-            rows = rows.where(~in_dates(date_col, stored))
+        stored, undated = (set(), False) if overwrite else _stored_partitions(spark, path)
+        if stored or undated:
+            rows = rows.where(F.when(F.col(date_col).isNull(), not undated).otherwise(~in_dates(date_col, stored)))
         write_daily_partitions(rows, path)
         return None
     todo = sorted(set(dates)) if overwrite else missing_dates(spark, path, dates)
@@ -195,15 +190,21 @@ def incremental_enrich(
     source_schema: str | None = None,
 ) -> list[_dt.date]:
     """Enriches the stored source days missing from the target (every requested day with
-    ``overwrite``; every stored source day when ``dates`` is None) and writes them.
+    ``overwrite``; every stored source day, and rows without a date, when ``dates`` is None)
+    and writes them.
     Returns the days that were enriched."""
-    source_days = stored_dates(spark, source_path)
+    source_days, undated = _stored_partitions(spark, source_path)
+    target_days, target_undated = (set(), False) if overwrite else _stored_partitions(spark, target_path)
     if dates is not None:
         source_days &= set(dates)
-    todo = sorted(source_days if overwrite else source_days - stored_dates(spark, target_path))
-    if todo:
-        rows = read_by_dates(spark, source_path, todo, schema=source_schema)
-        write_daily_partitions(transform(rows), target_path)
+    todo = sorted(source_days - target_days)
+    wanted = partition_filter(todo)
+    if dates is None and undated and not target_undated:
+        wanted = F.col("year").isNull() | wanted
+    elif not todo:
+        return todo
+    rows = read_dataset(spark, source_path, source_schema).where(wanted)
+    write_daily_partitions(transform(rows), target_path)
     return todo
 
 

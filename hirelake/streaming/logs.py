@@ -60,10 +60,9 @@ def start_job_search_stream(
     """Appends parsed, filtered job searches to a day-partitioned table.
 
     ``aux_id`` is a content hash of the log row here (a stream has no row positions),
-    so repeated log rows share it.
+    so repeated log rows share it. Searches whose time cannot be read go to a partition without a day.
     """
-    rows = logs.job_search_rows(stream).where(F.col("search_date").isNotNull())
-    rows = rows.withColumn(
+    rows = logs.job_search_rows(stream).withColumn(
         "aux_id",
         F.xxhash64("usr_id", "search_datetime", "keywords", "filters", "jobids", "query_classification", "origin"),
     ).select(*logs.JOB_SEARCH_COLUMNS)
@@ -83,14 +82,10 @@ def start_service_health_stream(
     output_path: str,
     checkpoint_path: str,
     available_now: bool = True,
-    state_days: int | None = None,
 ) -> StreamingQuery:
     """Keeps per-(log_date, channel, status_label) hit counts current as log rows arrive.
 
-    By default every row counts however late it arrives, so the state keeps one row
-    per day, channel and class. With ``state_days`` the state of days older than that
-    behind the newest day seen is dropped (a watermark on the arrival day); rows
-    arriving later than that for such days are then not counted.
+    Every row counts however late it arrives; the state keeps one row per day, channel and class.
     """
     matches = logs.health_rule_matches(stream)
     labelled = matches.select(
@@ -98,14 +93,7 @@ def start_service_health_stream(
         service_channel("origin", "engine").alias("channel"),
         status_class("status").alias("status_label"),
     ).where(F.col("status_label").isNotNull())
-    if state_days is not None:
-        labelled = labelled.withColumn("_day_start", F.col("log_date").cast("timestamp")).withWatermark(
-            "_day_start", f"{int(state_days)} days"
-        )
-        counts = labelled.groupBy(*HEALTH_KEYS, "_day_start").agg(F.count(F.lit(1)).alias("status_hit"))
-        counts = counts.drop("_day_start")
-    else:
-        counts = labelled.groupBy(*HEALTH_KEYS).agg(F.count(F.lit(1)).alias("status_hit"))
+    counts = labelled.groupBy(*HEALTH_KEYS).agg(F.count(F.lit(1)).alias("status_hit"))
     changes_path = f"{output_path.rstrip('/')}/changes"
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
@@ -137,16 +125,13 @@ def run_service_health_stream(
     logs_path: str,
     work_folder: str,
     max_files_per_trigger: int | None = None,
-    state_days: int | None = None,
 ) -> DataFrame:
     """Processes everything that has arrived at ``logs_path`` and returns the current health table.
 
     Rerunning with the same ``work_folder`` resumes from its checkpoint.
     """
     stream = read_log_stream(spark, logs_path, max_files_per_trigger)
-    query = start_service_health_stream(
-        stream, f"{work_folder}/table", f"{work_folder}/checkpoint", state_days=state_days
-    )
+    query = start_service_health_stream(stream, f"{work_folder}/table", f"{work_folder}/checkpoint")
     query.awaitTermination()
     return current_service_health(spark, f"{work_folder}/table")
 

@@ -134,11 +134,25 @@ def test_refresh_after_a_stop_equals_one_refresh(spark, small_dir):
     assert merged_clean == merged_resumed
 
 
-def test_health_stream_with_bounded_state_counts_in_order_rows(spark, small_dir):
-    work = new_work_folder(spark, "test-stream-bounded")
-    src = spark.read.parquet(table_path(small_dir, "request_logs"))
-    # Rows land in arrival-day order, so a generous state bound drops nothing.
-    for i, (lo, hi) in enumerate([("2022", "2023"), ("2023", "2024"), ("2024", "2025")]):
-        src.where((F.col("year") >= lo) & (F.col("year") < hi)).write.mode("append").parquet(f"{work}/landing")
-    got = streams.run_service_health_stream(spark, f"{work}/landing", f"{work}/run", max_files_per_trigger=1, state_days=30)
-    assert _bag(got) == _bag(logs.extract_service_health(src))
+def test_a_search_with_an_unreadable_time_is_kept_once(spark, small_dir):
+    source = Tables(spark, small_dir)
+    found = source.request_logs
+    searches = logs.extract_job_searches(found).count()
+    one = found.where("uri = '/1.0/search/jobs' and status = '200'").join(
+        logs.extract_job_searches(found).select(F.col("jobids").alias("x_solr_jobids")).limit(1), "x_solr_jobids", "left_semi"
+    )
+    # A made-up fault: the time of one logged search is damaged.
+    broken = one.limit(1).withColumn("logged_at", F.lit("no time")).select(found.columns)
+    source.request_logs = found.unionByName(broken)
+    root = new_work_folder(spark, "test-undated")
+    enriched = set()
+    for _ in range(2):
+        jobs.enrich_layer(spark, source, root, D.ENRICHED_JOB_SEARCHES, None, False)
+        raw, rich = (jobs.read_days(spark, root, x, None) for x in (D.RAW_JOB_SEARCHES, D.ENRICHED_JOB_SEARCHES))
+        assert raw.where("search_date is null").count() == 1 and raw.count() == searches + 1
+        assert rich.where("search_date is null").count() == 1
+        enriched.add(rich.count())  # a search counts once for each plan of its user
+    assert len(enriched) == 1
+    source.request_logs.write.parquet(f"{root}/landing")
+    streamed = streams.run_job_search_stream(spark, f"{root}/landing", f"{root}/stream")
+    assert streamed.where("search_date is null").count() == 1 and streamed.count() == searches + 1

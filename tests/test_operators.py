@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators import chartdata, relational, summary
@@ -198,11 +199,16 @@ def test_small_relational_helpers(spark):
     assert sorted((r.k, r.e) for r in relational.unnest(arr, "a", "e").collect()) == [(1, 1), (1, 2)]
 
 
-def test_materialize_without_a_checkpoint_folder_writes_a_table(spark, monkeypatch):
+def test_stored_steps_are_read_back_and_need_a_shared_folder(spark, monkeypatch):
+    from types import SimpleNamespace
+
     from hirelake import session
 
-    monkeypatch.setattr(session, "checkpoint_dir", lambda s: None)
     df = spark.range(10).withColumn("twice", F.col("id") * 2)
     stored = session.materialize(df)
     assert sorted(r.twice for r in stored.collect()) == [2 * i for i in range(10)]
     assert any("stage-" in f for f in stored.inputFiles())
+    monkeypatch.setattr(session, "checkpoint_dir", lambda s: None)
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="spark://host:7077"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.shared_work_root(cluster)

@@ -163,3 +163,9 @@ def test_tokenize_matches_python_pattern(spark):
     df = spark.createDataFrame([(s,) for s in samples], "t string")
     got = [r.k for r in df.select(text.tokenize("t").alias("k")).collect()]
     assert got == [text.TOKEN_PATTERN.findall(s) for s in samples]
+
+
+def test_labels_are_exact_at_ties(spark):
+    rows = spark.createDataFrame([(1_050_000_001, 11, 2000)], "n long, part long, total long")
+    got = rows.select(labels.si_label("n").alias("n"), labels.percent_label(labels.exact_share("part", "total")).alias("p"))
+    assert tuple(got.first()) == ("1.1G", "0.6%")
