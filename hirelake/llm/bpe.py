@@ -18,7 +18,10 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.llm.tokens import REMEMBERED, SPACES
+from hirelake.llm.tokens import SPACES
+
+#: Segments and words whose ids a Python worker remembers; beyond it, it starts afresh.
+REMEMBERED = 300_000
 
 _segments = re.compile(f"[^{SPACES}]+").findall
 

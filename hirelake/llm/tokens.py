@@ -23,7 +23,7 @@ SPACES = "\t\n\v\f\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 #: So many new segments a Python worker remembers; then the older half makes room.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 _segments = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
 #: A line break, a word and ASCII marks (no apostrophe): cuts between the three never split a token.
