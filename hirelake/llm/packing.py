@@ -86,7 +86,7 @@ def pack(
     id_col: str = "doc_id",
     ids_col: str = "ids",
     loss_from_col: str | None = None,
-    pool_tokens: int = 4_000_000,
+    pool_tokens: int = 1_000_000,
 ) -> DataFrame:
     """Packs examples into sequences; one row for each piece, and every token in exactly one.
 

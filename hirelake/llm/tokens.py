@@ -104,7 +104,7 @@ class Encoder:
         if self.lower_case and text.isascii() and not any(x in (low := text.lower()) for x in self.special):
             text = low  # fewer segments to know
         segments, known = _segments(text), self.segments
-        if new := {s for s in segments if s not in known}:
+        if new := set(segments).difference(known):
             self._learn(new)
         return b"".join(map(known.__getitem__, segments))
 
