@@ -13,7 +13,7 @@ SELECT year, month,
     (['Jan', 'Fev', 'Mar', 'Abr', 'Mai', 'Jun', 'Jul', 'Ago', 'Set', 'Out', 'Nov', 'Dez'])[month] || '/' || lpad(CAST(year % 100 AS VARCHAR), 2, '0') AS month_year,
     CASE WHEN year * 12 + month BETWEEN 2023 * 12 + 10 AND 2024 * 12 + 3 THEN 'Atual' ELSE 'YoY' END AS period,
     category, stats, share,
-    CASE WHEN share >= 0.03 THEN regexp_replace(printf('%.1f', round_even(share * 100, 1)), '\.0$', '') || '%' END AS share_label,
+    CASE WHEN share >= 0.03 THEN regexp_replace(printf('%.1f', round_even(100.0 * stats / total, 1)), '\.0$', '') || '%' END AS share_label,
     CASE WHEN share >= 0.03 THEN
         CASE WHEN stats >= 1e12 THEN printf('%.1f', round_even(stats / 1e12, 1)) || 'T'
              WHEN stats >= 1e9 THEN printf('%.1f', round_even(stats / 1e9, 1)) || 'G'
