@@ -22,6 +22,11 @@ _CONTACT = (
     "f_contatos_id bigint, usr_id bigint, vag_id bigint, emp_id bigint, recrutador_id bigint, "
     "dim_tipo_contato_id bigint, cur_id bigint, contact_date date"
 )
+_POSTING = "vag_id bigint, emp_id bigint, job_posting_date date, organizacao_inclusao string"
+_ACTIVE_JOB = (
+    "vag_id bigint, organizacao_inclusao string, dim_data_id_entrada bigint, dim_data_id_ativacao bigint, "
+    "job_active_date date, data_entrada date, data_ativacao date"
+)
 _JOB_SEARCH = (
     "usr_id bigint, is_subscriber boolean, jobids string, is_pja int, search_datetime timestamp_ntz, "
     "query_classification string, keywords string, filters string, origin string, browser_device string, "
@@ -54,6 +59,8 @@ _CV_FILTERS = (
 RAW_APPLIES = Dataset("raw", "applies", "apply_date", f"{_APPLY}, {_PARTS}")
 RAW_APPLY_ATTEMPTS = Dataset("raw", "apply-attempts", "apply_attempt_date", f"{_ATTEMPT}, {_PARTS}")
 RAW_CONTACTS = Dataset("raw", "contacts", "contact_date", f"{_CONTACT}, {_PARTS}")
+RAW_JOB_POSTINGS = Dataset("raw", "job-postings", "job_posting_date", f"{_POSTING}, {_PARTS}")
+RAW_ACTIVE_JOBS = Dataset("raw", "active-jobs", "job_active_date", f"{_ACTIVE_JOB}, {_PARTS}")
 RAW_JOB_SEARCHES = Dataset(
     "raw", "job-organic-logged-searches", "search_date", f"{_JOB_SEARCH}, {_PARTS}, aux_id bigint"
 )

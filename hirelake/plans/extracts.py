@@ -114,7 +114,7 @@ def extract_contacts(
 
 
 # Inclusion sources of the job postings counted by the postings extract.
-POSTING_SOURCES = ["site", "app", "crm", "integration", "import"]
+POSTING_SOURCES = ["Espontânea", "Interna", "API", "Agregador", "Convertida"]
 
 
 def extract_job_postings(
@@ -150,9 +150,10 @@ def extract_active_jobs(
 ) -> DataFrame:
     """Daily snapshot of live jobs with their entry and activation dates.
 
-    One date dimension plays three roles: snapshot, entry and activation day.
+    One date dimension plays three roles: snapshot, entry and activation day. Rows without a
+    snapshot date are dropped; a missing entry or activation date is NULL.
     """
-    dims = broadcast_if_small(date_dim.select("dim_data_id", "data"))
+    dims = broadcast_if_small(date_dim.select("dim_data_id", "data").where("data is not null"))
     snap = dims.select(F.col("dim_data_id").alias("_snap_id"), F.col("data").alias("job_active_date"))
     if dates is not None:
         snap = snap.where(in_dates("job_active_date", dates))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import defaults
-from hirelake.functions.calendar import report_calendar
+from hirelake.functions.calendar import in_dates, report_calendar
 from hirelake.plans import datasets as D
 from hirelake.plans import enrich, extracts, logs, merge, searches
 from hirelake.session import new_work_folder
@@ -35,36 +35,12 @@ from hirelake.sources.tables import Tables, as_tables
 Builder = Callable[[Tables, list[_dt.date]], DataFrame]
 
 
-def _days(df: DataFrame) -> list[_dt.date]:
-    """Distinct non-NULL days of a one-column DataFrame (bounded by the calendar span)."""
-    return sorted(r[0] for r in df.where(F.col(df.columns[0]).isNotNull()).distinct().collect())
-
-
-def source_days(t: Tables, ds: Dataset) -> list[_dt.date]:
-    """Every day that occurs in a dataset's source, for the default date set."""
-    if ds is D.RAW_APPLIES:
-        return _days(t.applications.select(F.to_date("DT_ENVO_CRRO")))
-    if ds is D.RAW_APPLY_ATTEMPTS:
-        return _days(t.application_attempts.select(F.to_date("DT_ENVO_CRRO")))
-    if ds is D.RAW_CONTACTS:
-        dims = t.date_dim.select("dim_data_id", "data")
-        used = t.contact_facts.select(F.col("dim_data_contato_id").alias("dim_data_id")).distinct()
-        return _days(used.join(dims, "dim_data_id").select("data"))
-    if ds is D.RAW_JOB_SEARCHES:
-        return _days(logs.job_search_rows(t.request_logs).select("search_date"))
-    if ds is D.RAW_CV_SEARCHES:
-        return _days(logs.extract_cv_searches(t.request_logs).select("search_date"))
-    if ds is D.RAW_RANK_POSITIONS:
-        return _days(logs.extract_rank_positions(t.request_logs).select("standout_date"))
-    if ds is D.RAW_SERVICE_HEALTH:
-        return _days(t.request_logs.select(arrival_date()))
-    raise ValueError(f"no source for {ds.key}")
-
-
 RAW_BUILDERS: dict[str, Builder] = {
     D.RAW_APPLIES.key: lambda t, ds: extracts.extract_applies(t.applications, t.plans, ds),
     D.RAW_APPLY_ATTEMPTS.key: lambda t, ds: extracts.extract_apply_attempts(t.application_attempts, t.plans, ds),
     D.RAW_CONTACTS.key: lambda t, ds: extracts.extract_contacts(t.contact_facts, t.date_dim, ds),
+    D.RAW_JOB_POSTINGS.key: lambda t, ds: extracts.extract_job_postings(t.posting_facts, t.attendants, ds),
+    D.RAW_ACTIVE_JOBS.key: lambda t, ds: extracts.extract_active_jobs(t.active_job_facts, t.date_dim, t.attendants, ds),
     D.RAW_JOB_SEARCHES.key: lambda t, ds: logs.extract_job_searches(t.request_logs, ds),
     D.RAW_CV_SEARCHES.key: lambda t, ds: logs.extract_cv_searches(t.request_logs, ds),
     D.RAW_RANK_POSITIONS.key: lambda t, ds: logs.extract_rank_positions(t.request_logs, ds),
@@ -137,9 +113,9 @@ def merge_layer(
     """Builds the merged layer for the contact days missing from it.
 
     It reads the enriched contacts of those days and the enriched applications of
-    every day up to the last of them: days stored in the enriched layer are read from
-    it, earlier days outside the lake are enriched in the same plan without being
-    written, so the lake holds only requested days.
+    every day up to the last of them, as far as they are by the same candidates to the
+    same jobs: days stored in the enriched layer are read from it, days outside the lake
+    are enriched in the same plan without being written, so the lake holds only requested days.
     """
     ds = D.MERGED_CONTACTS_APPLIES
     enrich_layer(spark, t, root, D.ENRICHED_CONTACTS, dates, False)
@@ -155,14 +131,12 @@ def merge_layer(
         window = merge.application_window(todo, lookback_days)
         stored = stored_dates(spark, D.ENRICHED_APPLIES.path(root))
         applies = read_dataset(spark, D.ENRICHED_APPLIES.path(root), D.ENRICHED_APPLIES.schema).where(window)
-        first = None if lookback_days is None else min(todo) - _dt.timedelta(days=int(lookback_days))
-        needed = [d for d in source_days(t, D.RAW_APPLIES) if d <= max(todo) and (first is None or d >= first)]
-        unstored = sorted(set(needed) - stored)
-        if unstored:
-            earlier = enrich.enrich_applies(
-                extracts.extract_applies(t.applications, t.plans, unstored), t.origins, t.devices
-            )
-            applies = applies.select(*apply_columns).unionByName(earlier.select(*apply_columns))
+        outside = t.applications.where(merge.application_window(todo, lookback_days, "DT_ENVO_CRRO"))
+        outside = outside.where(~in_dates(F.to_date("DT_ENVO_CRRO"), stored))
+        outside = merge.of_contacts(outside, contacts, "ID_USRO", "ID_VAGA")
+        earlier = enrich.enrich_applies(extracts.extract_applies(outside, t.plans), t.origins, t.devices)
+        applies = merge.of_contacts(applies, contacts).select(*apply_columns)
+        applies = applies.unionByName(earlier.select(*apply_columns))
         return merge.merge_contacts_applies(contacts, applies, lookback_days)
 
     incremental_ingest(spark, ds.path(root), build, dates, overwrite)
@@ -207,6 +181,8 @@ def _run_enriched(ds: Dataset):
 run_extract_applies = _run_raw(D.RAW_APPLIES)
 run_extract_apply_attempts = _run_raw(D.RAW_APPLY_ATTEMPTS)
 run_extract_contacts = _run_raw(D.RAW_CONTACTS)
+run_extract_job_postings = _run_raw(D.RAW_JOB_POSTINGS)
+run_extract_active_jobs = _run_raw(D.RAW_ACTIVE_JOBS)
 run_extract_job_searches = _run_raw(D.RAW_JOB_SEARCHES)
 run_extract_cv_searches = _run_raw(D.RAW_CV_SEARCHES)
 run_extract_rank_positions = _run_raw(D.RAW_RANK_POSITIONS)

@@ -6,13 +6,16 @@ as jobs of their own so they can be inspected and reused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hirelake import defaults
 from hirelake.functions.calendar import day_types as _day_types
+from hirelake.functions.calendar import in_dates, month_label, month_year_label
 from hirelake.functions.labels import si_label
 from hirelake.operators.relational import canonical_type_ids
 from hirelake.plans import charts, enrich, logs, searches
+from hirelake.plans.reports import standard_calendar
 from hirelake.sources.request_logs import request_log_scan as scan_logs
 from hirelake.sources.tables import as_tables
 
@@ -91,3 +94,25 @@ def keyword_forms(spark: SparkSession, tables_dir: str, stopwords=None) -> DataF
 def strict_keyword_norm(spark: SparkSession, tables_dir: str, stopwords=None, stemming: bool = False) -> DataFrame:
     """Strict normal form of every distinct CV-search keyword text."""
     return searches.strict_keyword_norm(logs.extract_cv_searches(as_tables(spark, tables_dir).request_logs), stopwords, stemming)
+
+
+def month_labels(spark: SparkSession, tables_dir: str, dates=None) -> DataFrame:
+    """Names, chart labels and sort orders of the months of a calendar, by default the report window.
+
+    ``month_order`` sorts the calendar months as they first appear, the same in every year, so that
+    the two halves of a year-over-year chart line up; ``month_year_order`` sorts the rows in time.
+    """
+    dates = standard_calendar() if dates is None else dates
+    days = as_tables(spark, tables_dir).date_dim.where(in_dates("data", dates))
+    months = days.select(F.year("data").alias("year"), F.month("data").alias("month")).distinct()
+    # A calendar has few months, so windows over all of them are small.
+    first = F.min("year").over(Window.partitionBy("month")) * 12 + F.col("month")
+    return months.withColumn("_first", first).select(
+        "year",
+        "month",
+        month_label("month").alias("month_label"),
+        month_label("month", tuple(defaults.MONTH_NAMES)).alias("month_name"),
+        month_year_label("year", "month").alias("month_year"),
+        F.dense_rank().over(Window.orderBy("_first")).alias("month_order"),
+        F.row_number().over(Window.orderBy("year", "month")).alias("month_year_order"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.asof import asof_latest
@@ -39,10 +39,19 @@ def merge_contacts_applies(contacts: DataFrame, applies: DataFrame, lookback_day
     return matched.select(*MERGED_COLUMNS)
 
 
-def application_window(contact_dates, lookback_days: int | None):
-    """Predicate on ``apply_date`` selecting the applications a merge of ``contact_dates`` can use."""
-    last = max(contact_dates)
-    cond = F.col("apply_date") <= F.lit(last)
+def of_contacts(applies: DataFrame, contacts: DataFrame, user: str = "usr_id", job: str = "vag_id") -> DataFrame:
+    """Applications whose candidate and job occur together in the contacts.
+
+    There are far fewer contacts than applications, so this comes before all other work on
+    applications; copies of an application may still be among them.
+    """
+    pairs = contacts.select(F.col("usr_id").alias("_user"), F.col("vag_id").alias("_job")).distinct()
+    return applies.join(pairs, (F.col(user) == F.col("_user")) & (F.col(job) == F.col("_job")), "left_semi")
+
+
+def application_window(contact_dates, lookback_days: int | None, made: str = "apply_date") -> Column:
+    """Predicate on an application's day or time selecting those that a merge of ``contact_dates`` can use."""
+    cond = F.col(made) < F.lit(max(contact_dates) + _dt.timedelta(days=1))
     if lookback_days is not None:
-        cond = cond & (F.col("apply_date") >= F.lit(min(contact_dates) - _dt.timedelta(days=int(lookback_days))))
+        cond = cond & (F.col(made) >= F.lit(min(contact_dates) - _dt.timedelta(days=int(lookback_days))))
     return cond

@@ -17,7 +17,7 @@ from hirelake import defaults
 from hirelake.functions.calendar import in_dates, report_calendar
 from hirelake.functions.rules import score_band
 from hirelake.operators.summary import summarise
-from hirelake.plans import enrich, extracts, logs, merge
+from hirelake.plans import enrich, extracts, logs, merge, searches
 from hirelake.session import materialize
 from hirelake.sources.tables import Tables, as_tables
 
@@ -130,15 +130,13 @@ def report_contacts(
 def merged_contacts_applies(t: Tables, dates: Sequence[_dt.date], lookback_days: int | None = None) -> DataFrame:
     """Merged contacts of ``dates`` with the latest earlier application to the same job.
 
-    The enriched contacts are read twice by the as-of join (their key-days and the
-    final join), so they are stored once.
+    The enriched contacts are read several times (to pick the applications, and by the
+    as-of join), so they are stored once.
     """
     contacts = materialize(enriched_contacts(t, dates))
-    last = max(dates)
-    first = None if lookback_days is None else min(dates) - _dt.timedelta(days=int(lookback_days))
-    apply_days = None if first is None else [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    applies = enrich.enrich_applies(extracts.extract_applies(t.applications, t.plans, apply_days), t.origins, t.devices)
-    applies = applies.where(merge.application_window(dates, lookback_days))
+    window = merge.application_window(dates, lookback_days, "DT_ENVO_CRRO")
+    wanted = merge.of_contacts(t.applications.where(window), contacts, "ID_USRO", "ID_VAGA")
+    applies = enrich.enrich_applies(extracts.extract_applies(wanted, t.plans), t.origins, t.devices)
     return merge.merge_contacts_applies(contacts, applies, lookback_days)
 
 
@@ -162,6 +160,46 @@ def report_service_health(spark: SparkSession, tables_dir: str, dates: Sequence[
     )
 
 
+def holidays_in(t: Tables, dates: Sequence[_dt.date]) -> list[_dt.date]:
+    """Days of a calendar that the holidays table lists."""
+    return [r[0] for r in t.holidays.select("date").where(in_dates("date", dates)).distinct().collect()]
+
+
+def report_job_postings(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
+    """Job postings and distinct posting companies by inclusion source and day."""
+    dates = standard_calendar() if dates is None else dates
+    t = as_tables(spark, tables_dir)
+    return summarise(
+        extracts.extract_job_postings(t.posting_facts, t.attendants, dates), date_col="job_posting_date", dates=dates,
+        groups=["organizacao_inclusao", "year", "month", "day"], measure="job_postings", stat_id="emp_id",
+        holidays=holidays_in(t, dates),
+    )
+
+
+def report_active_jobs(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
+    """Stock of live jobs by inclusion source and day."""
+    dates = standard_calendar() if dates is None else dates
+    t = as_tables(spark, tables_dir)
+    return summarise(
+        extracts.extract_active_jobs(t.active_job_facts, t.date_dim, t.attendants, dates),
+        date_col="job_active_date", dates=dates, groups=["organizacao_inclusao", "year", "month", "day"],
+        measure="active_jobs", stat_id="vag_id", holidays=holidays_in(t, dates),
+    )
+
+
+def report_job_searches(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
+    """Job searches and distinct searchers by plan tier, paid flag, query tags and day."""
+    dates = standard_calendar() if dates is None else dates
+    t = as_tables(spark, tables_dir)
+    found = logs.extract_job_searches(t.request_logs, dates).where("is_pja = 0")
+    found = materialize(found.select("usr_id", "search_date", "query_classification", "year", "month", "day"))
+    return summarise(
+        searches.with_plans_and_tags(found, t.subscriptions, t.plan_history), date_col="search_date", dates=dates,
+        groups=["subscription", "fl_paid_user", "query_classification_tags", "year", "month", "day"],
+        measure="searches", stat_id="usr_id", holidays=holidays_in(t, dates),
+    )
+
+
 def report_rank_positions(spark: SparkSession, tables_dir: str, dates: Sequence[_dt.date] | None = None) -> DataFrame:
     """Ranked CV positions and distinct candidates by request origin, label and day."""
     dates = standard_calendar() if dates is None else dates

@@ -76,6 +76,17 @@ def with_keyword_forms(df: DataFrame, keywords: str, stopwords: Sequence[str] |
     return df.withColumn(f"{keywords}_stem", stem_text(f"{keywords}_norm"))
 
 
+def with_plans_and_tags(rows: DataFrame, subscriptions: DataFrame, plan_history: DataFrame) -> DataFrame:
+    """Adds the searcher's end-of-day plans (a row for each valid one), the paid flag and the query's tags.
+
+    ``rows`` are read twice: for themselves, and for the (user, day) pairs whose plans are looked up.
+    """
+    plans = end_of_day_plan(rows, subscriptions, plan_history)
+    out = left_join_skipping_nulls(rows, plans, ["usr_id", "search_date"])
+    tags = classification_tags("query_classification")
+    return out.withColumns({"fl_paid_user": paid_user_flag("subscription"), "query_classification_tags": tags})
+
+
 def enrich_job_searches(
     searches: DataFrame,
     subscriptions: DataFrame,
@@ -88,10 +99,7 @@ def enrich_job_searches(
     out = base.withColumns(widen_keys("filters", filter_keys))
     out = with_keyword_forms(out, "keywords", stopwords)
     out = out.withColumn("join_date", F.to_timestamp_ntz(F.concat(F.col("search_date").cast("string"), F.lit(" 23:59:59.999"))))
-    plans = end_of_day_plan(base, subscriptions, plan_history)
-    out = left_join_skipping_nulls(out, plans, ["usr_id", "search_date"])
-    out = out.withColumn("fl_paid_user", paid_user_flag("subscription"))
-    out = out.withColumn("query_classification_tags", classification_tags("query_classification"))
+    out = with_plans_and_tags(out, subscriptions, plan_history)
     return out.select(
         *logs.JOB_SEARCH_COLUMNS, *filter_keys, "keywords_norm", "keywords_stem", "join_date", "plano_id",
         "user_plan", "user_plan_price", "subscription", "fl_paid_user", "query_classification_tags",
@@ -157,9 +165,11 @@ def report_top_keywords_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates, recent = keyword_calendars()
     # The searches feed both the rows and the (user, day) pairs of the plan join; store
     # them once so the logs are scanned and parsed once.
-    found = materialize(logs.extract_job_searches(t.request_logs, dates))
-    rows = enrich_job_searches(found, t.subscriptions, t.plan_history)
-    return _keyword_summary(rows, "usr_id", F.col("is_pja") == 0, dates, recent)
+    found = logs.extract_job_searches(t.request_logs, dates).where("is_pja = 0")
+    found = materialize(found.select("usr_id", "search_date", "keywords"))
+    plans = end_of_day_plan(found, t.subscriptions, t.plan_history)  # a search counts once for each valid plan
+    rows = left_join_skipping_nulls(found, plans, ["usr_id", "search_date"])
+    return _keyword_summary(with_keyword_forms(rows, "keywords"), "usr_id", None, dates, recent)
 
 
 def report_top_keywords_cvs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ CONTACT_FACTS = "contact_facts"
 CONTACT_EVENTS = "contact_events"
 CONTACT_TYPES = "contact_types"
 DATE_DIM = "date_dim"
+ATTENDANTS = "attendants"
+POSTING_FACTS = "posting_facts"
+ACTIVE_JOB_FACTS = "active_job_facts"
+HOLIDAYS = "holidays"
 REQUEST_LOGS = "request_logs"
 
 

@@ -13,6 +13,7 @@ from hirelake.sources.tables import table_path
 TABLES = [
     "applications", "application_attempts", "plans", "plan_history", "subscriptions", "origins", "devices",
     "contact_facts", "contact_events", "contact_types", "date_dim", "request_logs",
+    "attendants", "posting_facts", "active_job_facts", "holidays",
 ]
 
 

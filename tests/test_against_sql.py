@@ -50,6 +50,12 @@ QUERIES = {
     "report_rank_positions": reports.report_rank_positions,
     "service_health_stream": streams.service_health_stream,
     "service_channel_and_status": lookups.service_channel_and_status,
+    "extract_job_postings": jobs.run_extract_job_postings,
+    "extract_active_jobs": jobs.run_extract_active_jobs,
+    "report_job_postings": reports.report_job_postings,
+    "report_active_jobs": reports.report_active_jobs,
+    "report_job_searches": reports.report_job_searches,
+    "month_labels": lookups.month_labels,
 }
 
 
