@@ -29,7 +29,7 @@ _context = re.compile(
     r"(?ai)passphrase|password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|authorization"
 ).finditer
 #: Strings that could be a key.
-_candidate = re.compile(r"[A-Za-z0-9+/_=-]{16,}").finditer
+_candidate = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
 #: Characters after a sensitive word in which a string counts as its value.
 REACH = 64
@@ -78,9 +78,8 @@ def scan(text: str | None) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in _hex(text)]
     known, seen = sorted(x[1:] for x in spans), -1
     for word in _context(text):
-        for m in _candidate(text, max(word.end(), seen), word.end() + REACH + 4096):
-            if m.start() > word.end() + REACH:
-                break
+        for near in _candidate.finditer(text, max(word.end(), seen), word.end() + REACH + 16):
+            m = _candidate.match(text, near.start())  # to its own end, however far
             start, end = m.span()
             seen = end
             if any(a < end and start < b for a, b in known):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -76,3 +77,12 @@ def test_secret_spans():
     assert secret_scan.scan("the bearer of AuthorizationHeaderProvider and client_credentials") == []
     assert secret_scan.scan(None) == [] and secret_scan.redact(None) is None and secret_scan.redact("") == ""
     assert secret_scan.redact(f"token={key}.") == "<assign secret>"
+
+
+def made_up(n: int, letters: str = string.ascii_letters + string.digits, seed: int = 1) -> str:
+    """Random letters that stand for a key; made up for the test."""
+    return "".join(random.Random(seed).choices(letters, k=n))
+
+
+def test_long_secret_is_found_to_its_end():
+    assert secret_scan.redact(f"credential {made_up(9000)}.") == "credential <novel secret>."
