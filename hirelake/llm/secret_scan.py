@@ -1,7 +1,7 @@
 """Secrets in texts and code: known patterns, and strings that surprise a primed compressor.
 
 Identifiers, words and text that occurs nearby compress well once zstandard has seen them in its
-dictionary; a random key does not. So a string in a sensitive context (next to a word like
+dictionary; a random key does not. So a string in a sensitive context (near a word like
 "secret" or "bearer") is reported if it adds nearly as many compressed bytes as random letters
 would, with the surrounding text and common identifiers as the dictionary.
 """
@@ -9,6 +9,8 @@ would, with the surrounding text and common identifiers as the dictionary.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 
 import zstandard
@@ -26,12 +28,19 @@ _hex = re.compile(r"[0-9a-f]{24,}").finditer
 
 #: Words that make a string near them sensitive.
 _context = re.compile(
-    r"(?ai)passphrase|password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|authorization"
+    r"(?ai)passphrase|password|passwd|pwd|secret|token|api[\s_-]?key|access[\s_-]?key|private[\s_-]?key|credential|bearer|authorization"
 ).finditer
 #: Strings that could be a key.
-_candidate = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-
-#: Characters after a sensitive word in which a string counts as its value.
+_candidate = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}").finditer
+#: What stands between the parts of a dotted or wrapped key, also one quoted in code.
+_between = re.compile(r"""(?:\\[nrt]|[\s.+>"'\\]|(?<=\.)[\w-]{1,15}(?=\.))*+""").fullmatch
+#: The short last line of a wrapped key: padded, or followed by the line that ends the key.
+_last_line = re.compile(
+    r"""(?:\\[nrt]|[\s+>"'\\])++((?:[A-Za-z0-9+/]{4}){0,3}(?:[A-Za-z0-9+/]{3}=|[A-Za-z0-9+/]{2}==)(?![\w=])"""
+    r"""|(?:[A-Za-z0-9+/]{4}){1,3}(?=(?:\\[nrt]|[\s+>"'\\])+-----END))"""
+).match
+
+#: Characters before and after a sensitive word in which a string counts as its value.
 REACH = 64
 #: Characters on each side of a candidate that prime the compressor.
 AROUND = 2000
@@ -66,6 +75,38 @@ def novelty(candidate: str, surroundings: str) -> float:
     return (len(packer.compress(own)) - len(packer.compress(b""))) / len(own)
 
 
+def _sensitive_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Strings that could be keys, in runs that follow each other; one near a sensitive word brings its whole run."""
+    words = [w.span() for w in _context(text)]
+    if not words:
+        return
+    ends, run, near = [end for _, end in words], [], False
+    for m in _candidate(text):
+        start, end = m.span()
+        if run and not _between(text, run[-1][1], start):
+            if near:
+                yield run
+            run, near = [], False
+        run.append((start, end))
+        k = bisect_left(ends, start - REACH)
+        near = near or (k < len(words) and words[k][0] <= end + REACH)
+    if near:
+        yield run
+
+
+def _novel(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The string if it is novel, or else what is novel of it beside the sensitive words that it contains."""
+
+    def novel(a: int, b: int) -> bool:
+        varied = len({c.isdigit() + 2 * c.isupper() for c in text[a:b]}) > 1
+        return varied and novelty(text[a:b], text[max(0, a - AROUND) : a] + " " + text[b : b + AROUND]) >= NOVEL
+
+    if novel(start, end):
+        return [(start, end)]
+    cuts = [start, *(x for w in _context(text, start, end) for x in w.span()), end]
+    return [(a, b) for a, b in zip(cuts[::2], cuts[1::2]) if 16 <= b - a < end - start and novel(a, b)]
+
+
 def scan(text: str | None) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) of a whole text in code points, by start, then kind as in KINDS.
 
@@ -76,18 +117,16 @@ def scan(text: str | None) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in _assign(text) if len(m[1]) >= 6]
     spans += [("access", *m.span()) for m in _access(text) if m.end() - m.start() >= 20]
     spans += [("hex", *m.span()) for m in _hex(text)]
-    known, seen = sorted(x[1:] for x in spans), -1
-    for word in _context(text):
-        for near in _candidate.finditer(text, max(word.end(), seen), word.end() + REACH + 16):
-            m = _candidate.match(text, near.start())  # to its own end, however far
-            start, end = m.span()
-            seen = end
-            if any(a < end and start < b for a, b in known):
-                continue
-            varied = len({c.isdigit() + 2 * c.isupper() for c in m[0]}) > 1
-            around = text[max(0, start - AROUND) : start] + " " + text[end : end + AROUND]
-            if varied and novelty(m[0], around) >= NOVEL:
-                spans.append(("novel", start, end))
+    known = sorted(x[1:] for x in spans)
+    for run in _sensitive_runs(text):
+        secret = False
+        for start, end in run:
+            listed = any(a < end and start < b for a, b in known)
+            found = [] if listed else _novel(text, start, end)
+            spans += [("novel", *x) for x in found]
+            secret = listed or bool(found)
+        if secret and (last := _last_line(text, run[-1][1])):
+            spans.append(("novel", *last.span(1)))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

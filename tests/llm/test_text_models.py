@@ -86,3 +86,16 @@ def made_up(n: int, letters: str = string.ascii_letters + string.digits, seed: i
 
 def test_long_secret_is_found_to_its_end():
     assert secret_scan.redact(f"credential {made_up(9000)}.") == "credential <novel secret>."
+
+
+def test_secrets_around_sensitive_words():
+    key, letters = made_up(24), string.ascii_letters + string.digits + "+/"
+    assert secret_scan.redact(f"our API key is {key}, keep it") == "our API key is <novel secret>, keep it"
+    assert secret_scan.redact(f"{key} is the access key") == "<novel secret> is the access key"
+    lines = [*(made_up(64, letters, i) for i in range(25)), "mZ4="]
+    for end in ("\n", "\\n", "\r\n"):
+        block = end.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+        left = secret_scan.redact(block)
+        assert not any(x[1:] in left for x in lines) and left.endswith("-----END PRIVATE KEY-----")
+    signed = [made_up(n, seed=n) for n in (36, 200, 43)]
+    assert secret_scan.redact("Bearer " + ".".join(signed)) == "Bearer " + ".".join(["<novel secret>"] * 3)
