@@ -46,6 +46,8 @@ REACH = 64
 AROUND = 2000
 #: Compressed bytes for each character from which a string is novel; random base64 needs 0.75, hex 0.5.
 NOVEL = 0.45
+#: Further bytes that a string of only small letters, capitals or digits needs: what one match with a known word costs.
+MATCH = 6
 
 #: Identifiers that are common in code and configuration and so never novel.
 IDENTIFIERS = """
@@ -58,6 +60,23 @@ SecretKeySpec TokenRequestValidator BearerTokenAuthentication example placeholde
 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ xxxxxxxxxxxxxxxx ****************
 """
 
+#: Parts of long words in several languages, so that plain words near a sensitive one are not novel.
+WORDS = """
+internationalization communication administration authentication authorization configuration implementation organization
+documentation responsibilities characteristics understanding misunderstandings representative recommendation
+environmental infrastructure professional development requirements management opportunities approximately
+straightforward notwithstanding disproportionate counterproductive transformation interoperability accountability
+circumstances acknowledgement extraordinary unconstitutional telecommunications experimental application
+interdisciplinary counterrevolutionary uncharacteristically electromagnetic instructions getting-started state-of-the-art
+ization izations ational ability abilities fulness lessness iveness ously ically ment ments tion tions
+informationen verantwortung geschwindigkeit wissenschaft gesellschaft entwicklung einstellungen benutzer
+datenschutz bundesregierung sicherheit versicherung begrenzung verwaltung schaften ungen lichkeit igkeit keiten
+responsabilidad administracion desarrollo comunicaciones establecimiento caracteristicas internacional aciones mente
+developpement gouvernement etablissement fonctionnement caracteristiques responsabilite informations issement
+src/main/java/com/ src/test/resources/ usr/local/share/ node_modules/ docs/reference/ www/ index/html
+"""
+_KNOWN = IDENTIFIERS + IDENTIFIERS.upper() + WORDS
+
 
 @lru_cache(maxsize=1)
 def _plain_size() -> zstandard.ZstdCompressor:
@@ -66,7 +85,7 @@ def _plain_size() -> zstandard.ZstdCompressor:
 
 def novelty(candidate: str, surroundings: str) -> float:
     """Compressed bytes that a string adds for each of its characters, given what surrounds it."""
-    known = (IDENTIFIERS + surroundings).encode("utf-8", "replace")
+    known = (_KNOWN + surroundings).encode("utf-8", "replace")
     primer = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(
         level=19, dict_data=primer, write_checksum=False, write_content_size=False, write_dict_id=False
@@ -75,6 +94,17 @@ def novelty(candidate: str, surroundings: str) -> float:
     return (len(packer.compress(own)) - len(packer.compress(b""))) / len(own)
 
 
+def _joined(spans: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """What the spans cover, without overlaps and in order."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(x[1:] for x in spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def _sensitive_runs(text: str) -> Iterator[list[tuple[int, int]]]:
     """Strings that could be keys, in runs that follow each other; one near a sensitive word brings its whole run."""
     words = [w.span() for w in _context(text)]
@@ -98,8 +128,9 @@ def _novel(text: str, start: int, end: int) -> list[tuple[int, int]]:
     """The string if it is novel, or else what is novel of it beside the sensitive words that it contains."""
 
     def novel(a: int, b: int) -> bool:
-        varied = len({c.isdigit() + 2 * c.isupper() for c in text[a:b]}) > 1
-        return varied and novelty(text[a:b], text[max(0, a - AROUND) : a] + " " + text[b : b + AROUND]) >= NOVEL
+        plain = len({c.isdigit() + 2 * c.isupper() for c in text[a:b] if c.isalnum()}) < 2
+        added = novelty(text[a:b], text[max(0, a - AROUND) : a] + " " + text[b : b + AROUND])
+        return added >= NOVEL + plain * MATCH / (b - a)
 
     if novel(start, end):
         return [(start, end)]
@@ -111,17 +142,18 @@ def scan(text: str | None) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) of a whole text in code points, by start, then kind as in KINDS.
 
     The patterns are matched leftmost and without overlaps, each kind for itself; a null text has
-    no spans. A novel string that a pattern has already found is not listed again.
+    no spans. A novel string that the patterns have already found as a whole is not listed again.
     """
     text = text or ""
     spans = [("assign", *m.span()) for m in _assign(text) if len(m[1]) >= 6]
     spans += [("access", *m.span()) for m in _access(text) if m.end() - m.start() >= 20]
     spans += [("hex", *m.span()) for m in _hex(text)]
-    known = sorted(x[1:] for x in spans)
+    known = _joined(spans)
     for run in _sensitive_runs(text):
         secret = False
         for start, end in run:
-            listed = any(a < end and start < b for a, b in known)
+            k = bisect_left(known, end, key=lambda x: x[1])
+            listed = k < len(known) and known[k][0] <= start
             found = [] if listed else _novel(text, start, end)
             spans += [("novel", *x) for x in found]
             secret = listed or bool(found)

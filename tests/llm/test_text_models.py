@@ -99,3 +99,12 @@ def test_secrets_around_sensitive_words():
         assert not any(x[1:] in left for x in lines) and left.endswith("-----END PRIVATE KEY-----")
     signed = [made_up(n, seed=n) for n in (36, 200, 43)]
     assert secret_scan.redact("Bearer " + ".".join(signed)) == "Bearer " + ".".join(["<novel secret>"] * 3)
+
+
+def test_secrets_of_few_kinds_of_letters_or_partly_matched():
+    joined = "-".join(made_up(n, "0123456789abcdef", n) for n in (32, 8, 8))
+    assert secret_scan.redact(f"Bearer {joined}.") == "Bearer <hex secret>."
+    for letters in (string.ascii_lowercase, string.ascii_uppercase):
+        assert secret_scan.redact(f"secret {made_up(32, letters)}") == "secret <novel secret>"
+    for word in ("internationalization", "responsibilities", "misunderstandings", "AUTHORIZATION_CODE"):
+        assert secret_scan.scan(f"the token of {word}") == []
