@@ -22,8 +22,14 @@ CLEAR_LANGUAGE = 0.4
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters and those without a main language; fills in a missing ``lang``."""
-    mixed = docs.withColumn("_mixture", language.languages("text", language.learn(docs)))
+    """Drops texts without letters and those without a main language; fills in a missing ``lang``.
+
+    If no document tells its language, none can be learned, and every text with a letter stays.
+    """
+    model = language.learn(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    mixed = docs.withColumn("_mixture", language.languages("text", model))
     main = language.main_language("_mixture")
     clear = mixed.where((main["lang"] != language.UNDETERMINED) & (main["share"] >= CLEAR_LANGUAGE))
     return clear.withColumn("lang", F.coalesce("lang", main["lang"])).select(docs.columns)
