@@ -42,9 +42,17 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares 80 % of its five-word shingles."""
-    kept = near_duplicates(docs, words=5, percent=80).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keeps one document of each group that shares 80 % of its five-word shingles.
+
+    Rows that repeat both doc_id and text are one document; those without a doc_id come last in
+    their group.
+    """
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.unhex(F.sha2("text", 256)).alias("text"))
+    keyed = docs.withColumn("_row", row)
+    found = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    kept = found.where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    # Repeats are merged before the join, so that not all of them meet in one task.
+    return keyed.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def take_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
