@@ -2,7 +2,8 @@
 
 A Merkle tree stands over each archive file: records are hashed, and so are the hashes of all
 records in a range of offsets, range by range up to the whole file. Replicas are compared from the
-roots down; only ranges that differ are opened, so sound files cost one comparison.
+roots down; only ranges that differ are opened, so sound files cost one comparison. Records that
+have merely moved, as all do behind one that was lost, are found again by their hash.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     head = whole.find(b"\r\n\r\n", at)
                     length = _length.search(whole, at, head) if head >= 0 else None
                     end = head + 8 + int(length[1]) if length else -1
-                    if end < 0 or (end < len(whole) and not whole.startswith(b"WARC/", end)):
+                    if end < 0 or (end != len(whole) and not whole.startswith(b"WARC/", end)):
                         end = whole.find(b"\r\n\r\nWARC/", at + 1) + 4
                         end = end if end > 4 else len(whole)
                     found.append((file, at, whole[at:end]))
@@ -93,16 +94,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def tree(records: DataFrame) -> DataFrame:
-    """Hashes of records (level 0) and of ranges of offsets: ``level``, ``file``, ``place`` and ``hash``."""
+    """Hashes of records (level 0) and of ranges of offsets: ``level``, ``file``, ``place``, ``hash`` and ``id``.
+
+    ``id`` is a record's WARC-Record-ID, null for ranges and for records whose header has none.
+    """
     digest = F.sha2(F.col("record").cast("binary"), 256)
-    nodes = records.select(F.lit(0).alias("level"), "file", F.col("offset").alias("place"), digest.alias("hash"))
+    head = F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1)
+    own_id = F.nullif(F.regexp_extract(head, r"(?i)\r\nWARC-Record-ID: *([^\r\n]+)", 1), F.lit(""))
+    nodes = records.select(
+        F.lit(0).alias("level"), "file", F.col("offset").alias("place"), digest.alias("hash"), own_id.alias("id")
+    )
     every, below = nodes, 0
     for level, bits in enumerate(LEVELS, 1):
         inner = F.sort_array(F.collect_list(F.struct("place", "hash")))
         place = F.shiftright("place", bits - below).alias("range")
         nodes = nodes.groupBy("file", place).agg(inner.alias("inner"))
         joined = F.array_join(F.transform("inner", lambda n: F.concat_ws(":", n["place"].cast("string"), n["hash"])), ",")
-        nodes = nodes.select(F.lit(level).alias("level"), "file", F.col("range").alias("place"), F.sha2(joined, 256).alias("hash"))
+        nodes = nodes.select(
+            F.lit(level).alias("level"), "file", F.col("range").alias("place"), F.sha2(joined, 256).alias("hash"),
+            F.lit(None).cast("string").alias("id"),
+        )
         every, below = every.union(nodes), bits
     return every
 
@@ -110,15 +121,18 @@ def tree(records: DataFrame) -> DataFrame:
 def damaged(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records on which two trees differ: ``file``, ``offset`` and ``damage``.
 
-    ``damage`` is changed, missing (from the replica) or extra. Trees should be stored tables, as
-    each level is read by itself; below the roots, only children of differing nodes are compared.
+    ``damage`` is changed, missing (from the replica) or extra; ``offset`` is the original's, for
+    extra records the replica's. Trees should be stored tables, as each level is read by itself;
+    below the roots, only children of differing nodes are compared. Records in them are matched by
+    hash, wherever they stand in the file, then by id, and those without an id by offset.
     """
     steps, open_nodes, parent_bits = Steps(original.sparkSession, "audit"), None, LEVELS[-1]
     for level in range(len(LEVELS), -1, -1):
         bits = LEVELS[level - 1] if level else 0
         sides = []
         for nodes, name in ((original, "ours"), (replica, "theirs")):
-            own = nodes.where(F.col("level") == level).select("file", "place", F.col("hash").alias(name))
+            own = nodes.where(F.col("level") == level)
+            own = own.select("file", "place", F.col("hash").alias(name), F.col("id").alias(f"{name}_id"))
             if open_nodes is not None:
                 own = own.withColumn("parent", F.shiftright("place", parent_bits - bits))
                 own = own.join(open_nodes, ["file", "parent"], "left_semi").drop("parent")
@@ -126,5 +140,23 @@ def damaged(original: DataFrame, replica: DataFrame) -> DataFrame:
         differing = sides[0].join(sides[1], ["file", "place"], "full").where(~F.col("ours").eqNullSafe(F.col("theirs")))
         differing = steps.store(f"level-{level}", differing)
         open_nodes, parent_bits = differing.select("file", F.col("place").alias("parent")), bits
-    damage = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("changed")
-    return differing.select("file", F.col("place").alias("offset"), damage.alias("damage"))
+    sides = F.array(*[
+        F.struct(F.lit(name == "ours").alias("ours"), F.col(name).alias("hash"), F.col(f"{name}_id").alias("id"))
+        for name in ("ours", "theirs")
+    ])
+    rest = differing.select("file", "place", F.explode(sides).alias("r")).select("file", "place", "r.*")
+    rest = _paired(rest.where("hash is not null"), "hash").where("not paired")
+    rest = _paired(rest, "id").withColumn("changed", F.col("paired") & F.col("id").isNotNull())
+    # A record whose header is damaged has no id; it is the one that stood in its place.
+    here = Window.partitionBy("file", "place")
+    replaced = (F.count("*").over(here) == 2) & (F.count("id").over(here) < 2) & ~F.bool_or("changed").over(here)
+    rest = rest.withColumn("changed", F.col("changed") | replaced).where("ours or not changed")
+    damage = F.when(F.col("changed"), "changed").when(F.col("ours"), "missing").otherwise("extra")
+    return rest.select("file", F.col("place").alias("offset"), damage.alias("damage"))
+
+
+def _paired(records: DataFrame, key: str) -> DataFrame:
+    """Adds ``paired``: whether the other side of the file has a record of equal ``key``; repeats pair up in order."""
+    nth = F.row_number().over(Window.partitionBy("file", key, "ours").orderBy("place"))
+    both = F.count("*").over(Window.partitionBy("file", key, "nth")) == 2
+    return records.withColumn("nth", nth).withColumn("paired", both).drop("nth")

@@ -33,6 +33,22 @@ def test_round_trip_and_damage(spark):
     assert found == {(*changed, "changed"), (*missing, "missing"), (*extra, "extra")}
 
 
+def test_damage_that_moves_later_records(spark):
+    pages = spark.createDataFrame([(i, f"http://site/{i}", f"<p>page {i}</p>" * (i + 1)) for i in range(60)], "page_id long, url string, html string")
+    records = materialize(warc.archived(pages, 1, "2024-01-01T00:00:00Z"))
+    # Made-up damage in the written file: page 3 is lost, 20 and 58 are cut short, and a record is added after 40.
+    page, text = F.col("page_id"), F.col("record")
+    short = F.concat(F.expr("left(record, char_length(record) - 30)"), F.lit(warc.RECORD_END))
+    bad = records.where(page != 3).withColumn("record", F.when(page.isin(20, 58), short).otherwise(text))
+    added = records.where(page == 40).select("file", (F.col("offset") + 1).alias("offset"), "page_id", F.regexp_replace(text, "page:40", "page:new").alias("record"))
+    path = new_work_folder(spark, "test-warc")
+    warc.write_archives(bad.union(added), path)
+    found = warc.damaged(materialize(warc.tree(records)), materialize(warc.tree(warc.read_archives(spark, path)))).collect()
+    at = {r.offset: r.page_id for r in records.collect()}
+    assert sorted((r.damage, at[r.offset]) for r in found if r.damage != "extra") == [("changed", 20), ("changed", 58), ("missing", 3)]
+    assert len(found) == 4
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     nothing = materialize(warc.tree(warc.archived(pages, 1, "2024-01-01T00:00:00Z")))
