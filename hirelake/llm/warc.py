@@ -44,10 +44,17 @@ def archived(pages: DataFrame, files: int, date: str) -> DataFrame:
     """Places pages in archive files: ``file``, ``offset``, ``page_id`` and ``record``.
 
     Pages are dealt to files by a hash of their id and content, and stand in order of id. Rows that
-    repeat are records of their own.
+    repeat are records of their own, dealt evenly to all files. They travel as one row for each file
+    with the number of its copies.
     """
     rows = pages.select("page_id", record("url", "page_id", "html", date).alias("record"))
-    rows = rows.withColumn("file", F.pmod(F.xxhash64("page_id", "record"), F.lit(files)).cast("int"))
+    rows = rows.groupBy("page_id", "record").agg(F.count("*").alias("copies"))
+    turns = F.sequence(F.lit(0).cast("long"), F.least("copies", F.lit(files)) - 1)
+    rows = rows.select("*", F.explode(turns).alias("turn"))
+    file = F.pmod(F.pmod(F.xxhash64("page_id", "record"), F.lit(files)) + F.col("turn"), F.lit(files)).cast("int")
+    here = F.floor((F.col("copies") - F.col("turn") - 1) / files) + 1
+    rows = rows.select(file.alias("file"), "page_id", "record", here.alias("here")).repartition("file")
+    rows = rows.select("file", "page_id", "record", F.explode(F.sequence(F.lit(1).cast("long"), "here")).alias("copy"))
     before = Window.partitionBy("file").orderBy("page_id", "record").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before), F.lit(0))
     return rows.select("file", offset.alias("offset"), "page_id", "record")

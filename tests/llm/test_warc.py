@@ -49,6 +49,12 @@ def test_damage_that_moves_later_records(spark):
     assert len(found) == 4
 
 
+def test_repeats_are_dealt_to_all_files(spark):
+    pages = spark.createDataFrame([(1, "http://site/1", "again")] * 103 + [(2, None, None)], "page_id long, url string, html string")
+    found = warc.archived(pages, 10, "2024-01-01T00:00:00Z").where("page_id = 1").groupBy("file").count().collect()
+    assert sorted(r["count"] for r in found) == [10] * 7 + [11] * 3
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     nothing = materialize(warc.tree(warc.archived(pages, 1, "2024-01-01T00:00:00Z")))
