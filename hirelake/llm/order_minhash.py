@@ -1,10 +1,10 @@
 """Fingerprints of whole documents whose likeness follows edit distance (order MinHash).
 
 A document is its sequence of word k-mers, each numbered by how often it has occurred before, so
-that repeats count. A hash puts the numbered k-mers in a random order and deals them into slots of
-two halves; the smallest of each half are selected. Each slot's pair is then hashed in the order in
-which the two stand in the text. Texts agree on a slot if they share its k-mers and keep them in
-order, so moved passages tell as well as changed ones.
+that repeats count. Each slot has a random order of its own, under which the two smallest numbered
+k-mers are selected and then hashed in the order in which they stand in the text. Texts agree on a
+slot if they share its k-mers and keep them in order, so moved passages tell as well as changed
+ones, in short texts too.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 #: Words of a k-mer, and slots: a fingerprint has eight hex digits for each slot.
 WORDS, SLOTS = 3, 32
-#: Digits of a slot that no k-mer fell into, as in short texts.
-EMPTY = "0" * 8
 #: Low bits of a hash that give way to the k-mer's position; no text that Spark can hold has more words.
 POSITION_BITS = 30
 
@@ -50,31 +48,37 @@ def fingerprints(
     each = rows.select(*key, F.posexplode(kmers("own_text")).alias("at", "kmer"))
     nth = F.row_number().over(Window.partitionBy(*key, "kmer").orderBy("at"))
     numbered = each.select(*key, "at", F.xxhash64("kmer", nth).alias("hash"))
-    # The high bits give the random order; the position takes the place of the low ones.
-    placed = F.shiftleft(F.shiftright("hash", POSITION_BITS), POSITION_BITS).bitwiseOR(F.col("at").cast("long"))
-    half = F.pmod("hash", F.lit(2 * SLOTS))
-    dealt = numbered.select(*key, F.floor(half / 2).cast("int").alias("slot"), (half % 2 == 0).alias("left"), placed.alias("placed"))
-    picked = dealt.groupBy(*key, "slot").agg(
-        F.min(F.when(F.col("left"), F.col("placed"))).alias("a"), F.min(F.when(~F.col("left"), F.col("placed"))).alias("b")
+    slots, position = range(SLOTS), F.lit(2**POSITION_BITS - 1)
+
+    def placed(slot: int) -> Column:
+        # The high bits give the random order; the position takes the place of the low ones.
+        order = F.xxhash64(F.lit(slot), "hash")
+        return F.shiftleft(F.shiftright(order, POSITION_BITS), POSITION_BITS).bitwiseOR(F.col("at").cast("long"))
+
+    # The rows of a text stand together for the numbering, so its smallest k-mers need no further sort.
+    whole = Window.partitionBy(*key)
+    first = numbered.select(*key, "at", "hash", *[F.min(placed(i)).over(whole).alias(f"a{i}") for i in slots])
+    picked = first.groupBy(*key).agg(
+        *[F.min(f"a{i}").alias(f"a{i}") for i in slots],
+        *[F.min(F.when(placed(i) > F.col(f"a{i}"), placed(i))).alias(f"b{i}") for i in slots],
     )
-    position = F.lit(2**POSITION_BITS - 1)
-    a, b = F.shiftright("a", POSITION_BITS), F.shiftright("b", POSITION_BITS)
-    turned = F.col("a").bitwiseAND(position) > F.col("b").bitwiseAND(position)
-    digits = F.lower(F.substr(F.lpad(F.hex(F.when(turned, F.xxhash64(b, a)).otherwise(F.xxhash64(a, b))), 16, "0"), F.lit(9)))
-    slots = picked.select(*key, "slot", digits.alias("digits")).groupBy(*key).agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "digits"))).alias("slots")
-    )
-    every = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.coalesce(F.col("slots")[i], F.lit(EMPTY)))
-    return slots.select(*key, F.array_join(every, "").alias("fingerprint"))
+    pairs = F.array(*[F.struct(F.col(f"a{i}").alias("a"), F.col(f"b{i}").alias("b")) for i in slots])
+
+    def digits(pair: Column) -> Column:
+        a, b = F.shiftright(pair["a"], POSITION_BITS), F.shiftright(pair["b"], POSITION_BITS)
+        turned = pair["a"].bitwiseAND(position) > pair["b"].bitwiseAND(position)
+        both = F.when(turned, F.xxhash64(b, a)).otherwise(F.xxhash64(a, b))
+        return F.lower(F.substr(F.lpad(F.hex(both), 16, "0"), F.lit(9)))
+
+    return picked.select(*key, F.array_join(F.transform(pairs, digits), "").alias("fingerprint"))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
-    """Share of the slots on which two fingerprints agree, from 0 to 1; slots that both lack don't count."""
+    """Share of the slots on which two fingerprints agree, from 0 to 1."""
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
 
     def slot(fingerprint: Column, i: Column) -> Column:
         return F.substr(fingerprint, 8 * i + 1, F.lit(8))
 
     slots = F.sequence(F.lit(0), F.lit(SLOTS - 1))
-    used = F.filter(slots, lambda i: (slot(a, i) != EMPTY) | (slot(b, i) != EMPTY))
-    return F.size(F.filter(used, lambda i: slot(a, i) == slot(b, i))) / F.size(used)
+    return F.size(F.filter(slots, lambda i: slot(a, i) == slot(b, i))) / SLOTS
