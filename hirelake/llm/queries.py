@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm import bpe, language, packing, quality, secret_scan, token_files
 from hirelake.llm.near_duplicates import near_duplicates
+from hirelake.llm.simhash import near_texts
 from hirelake.llm.tokens import token_ids, tokenizer_file
 from hirelake.session import Steps
 from hirelake.sources.tables import read_table
@@ -54,6 +55,13 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), words=4, percent=80)
 
 
+def find_near_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of four-word shingles differ in four bits or less."""
+    return near_texts(read_table(spark, folder, "documents"), words=4, distance=4).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-pair encodes and decodes every document; digests of the ids and of the decoded text."""
     path = tokenizer_file("word_bpe_49k.json")
