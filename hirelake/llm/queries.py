@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import bpe, language, packing, quality, secret_scan, token_files
+from hirelake.llm.divergence import source_divergence
 from hirelake.llm.near_duplicates import near_duplicates
 from hirelake.llm.simhash import near_texts
 from hirelake.llm.tokens import token_ids, tokenizer_file
@@ -55,6 +56,11 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), words=4, percent=80)
 
 
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that each source favours."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
 def find_near_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints of four-word shingles differ in four bits or less."""
     return near_texts(read_table(spark, folder, "documents"), words=4, distance=4).select(
