@@ -22,12 +22,10 @@ from xxhash import xxh64_intdigest
 
 from hirelake.session import Steps
 
-#: Distinct terms that a task counts before it hands them on.
-COUNTED = 200_000
+#: Terms that a task counts before it hands them on, once for each source that has them.
+COUNTED = 1_000_000
 #: Shares that are compared at once.
 SHARES = 1_000_000
-#: Shares are in billionths.
-WHOLE = 1_000_000_000
 
 #: Everything in ASCII but letters parts two terms.
 _LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
@@ -39,63 +37,84 @@ def terms(text: str | None) -> list[bytes]:
 
 
 def count_terms(docs: DataFrame, digest_bits: int) -> DataFrame:
-    """Counts of terms by ``lang`` and ``source``: occurrences ``n`` and documents ``docs``.
+    """Counts of the terms of each ``lang``: ``docs`` that have it, and ``uses`` at each source (``at``, ``n``).
 
     Each task adds up what it has seen, so a term has a few rows for each of them, however
     often it occurs.
     """
-    names = ["lang", "source", "digest", "term", "n", "docs"]
-    kinds = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+    names = ["lang", "digest", "term", "docs", "at", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses: dict[tuple[str, str], Counter] = {}
-        texts: dict[tuple[str, str], Counter] = {}
+        uses: dict[str, dict[int, Counter]] = {}
+        texts: dict[str, Counter] = {}
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for group, own in uses.items():
+            for lang, own in texts.items():
                 digests = np.array([xxh64_intdigest(t) for t in own], np.uint64) >> np.uint64(64 - digest_bits)
+                number = dict(zip(own, range(len(own)))).__getitem__
+                sources = uses[lang]
+                term = np.concatenate([np.fromiter(map(number, c), np.int64, len(c)) for c in sources.values()])
+                order, starts = np.argsort(term, kind="stable"), np.append(0, np.cumsum(np.bincount(term, minlength=len(own))))
+                at = np.repeat(np.array(list(sources), np.int32), [len(c) for c in sources.values()])[order]
+                n = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in sources.values()])[order]
+                starts = pa.array(starts.astype(np.int32))
                 found = [t.decode("utf-8", "surrogatepass") for t in own]
-                values = [[group[0]] * len(own), [group[1]] * len(own), digests.view(np.int64), found, own.values()]
-                values.append(map(texts[group].__getitem__, own))
-                yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names=names)
+                columns = [pa.array([lang] * len(own), pa.string()), pa.array(digests.view(np.int64)), pa.array(found, pa.string())]
+                columns += [pa.array(own.values(), pa.int64())]
+                columns += [pa.ListArray.from_arrays(starts, pa.array(x)) for x in (at, n)]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
             uses.clear()
             texts.clear()
 
         for batch in batches:
             for lang, source, text in zip(*(x.to_pylist() for x in batch.columns)):
                 own = terms(text)
-                uses.setdefault((lang, source), Counter()).update(own)
-                texts.setdefault((lang, source), Counter()).update(set(own))
-            if sum(map(len, uses.values())) > COUNTED:
+                uses.setdefault(lang, {}).setdefault(source, Counter()).update(own)
+                texts.setdefault(lang, Counter()).update(set(own))
+            if sum(len(c) for own in uses.values() for c in own.values()) > COUNTED:
                 yield from counted()
         yield from counted()
 
-    return docs.select("lang", "source", "text").mapInArrow(
-        run, "lang string, source string, digest long, term string, n long, docs long"
+    return docs.select("lang", "at", "text").mapInArrow(
+        run, "lang string, digest long, term string, docs long, at array<int>, n array<long>"
     )
 
 
 def _by_term(counts: DataFrame, *names: str) -> DataFrame:
-    """One row for each term of a language, with its count in each source; one shuffle for both steps."""
+    """One row for each term of a language, with its count at each source; one shuffle for all steps."""
     term = ["lang", "digest", *names]
-    by_source = counts.repartition("lang", "digest").groupBy(*term, "source")
-    by_source = by_source.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    dealt = counts.select(*term, "docs", "at", "n").repartition("lang", "digest")
+    each = dealt.select(*term, "docs", F.posexplode(F.arrays_zip("at", "n")).alias("k", "use"))
+    docs = F.sum(F.when(F.col("k") == 0, F.col("docs")).otherwise(0))
+    by_source = each.groupBy(*term, "use.at").agg(F.sum("use.n").alias("n"), docs.alias("docs"))
+    use = F.struct("at", "n")
     return by_source.groupBy(*term).agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("sources")
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(use).alias("uses")
     )
 
 
 def _share(count: str, total: str) -> Column:
-    """Share of a term in billionths; decimals hold any count."""
-    return F.expr(f"1 + (cast({WHOLE} as decimal(10, 0)) * ({count} + 1)) div ({total} + v)")
+    """1 + floor(10^9 * (count + 1) / total) by long division, which no count overflows."""
+    found, rest = "0", f"({count} + 1)"
+    for _ in range(3):
+        found, rest = f"({found} * 1000 + {rest} * 1000 div {total})", f"({rest} * 1000 % {total})"
+    return F.expr(f"1 + {found}")
 
 
-def _apart(shares: DataFrame) -> DataFrame:
+def _shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The same for arrays."""
+    found, rest = np.zeros_like(counts), counts + 1
+    for _ in range(3):
+        more, rest = np.divmod(rest * 1000, totals)
+        found = found * 1000 + more
+    return 1 + found
+
+
+def _apart(kept: DataFrame) -> DataFrame:
     """Sums over all terms of a language of how far each two sources are apart.
 
-    Takes ``lang``, ``nothing`` (each source's share for a term that it lacks), ``at`` and
-    ``p`` (places and shares of the sources that have the term). Returns ``lang``, ``other`` (a place) and
-    ``apart``, an array with one number for each source.
+    Takes ``lang``, ``totals`` (one for each source) and ``uses``. Returns ``lang``, ``other`` (a
+    source's place) and ``apart``, an array with one number for each source.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,18 +122,20 @@ def _apart(shares: DataFrame) -> DataFrame:
             langs = batch.column(0).to_numpy(zero_copy_only=False)
             for lang in set(langs):
                 own = batch.filter(pa.array(langs == lang))
-                width = len(own.column(1)[0])
-                step = max(1, SHARES // width)
+                totals = np.array(own.column(1)[0].as_py(), np.int64)
+                step = max(1, SHARES // len(totals))
                 for k in range(0, own.num_rows, step):
-                    some = own.slice(k, step)
-                    p = some.column(1).flatten().to_numpy().reshape(-1, width).copy()
-                    rows = np.repeat(np.arange(len(p)), some.column(2).value_lengths().to_numpy())
-                    p[rows, some.column(2).flatten().to_numpy()] = some.column(3).flatten().to_numpy()
+                    at, n = own.column(2).slice(k, step), own.column(3).slice(k, step)
+                    counts = np.zeros((len(at), len(totals)), np.int64)
+                    rows = np.repeat(np.arange(len(at)), at.value_lengths().to_numpy())
+                    counts[rows, at.flatten().to_numpy()] = n.flatten().to_numpy()
+                    p = _shares(counts, totals)
                     sums = [((p - q) ** 2 // q).sum(axis=0) for q in p.T[:, :, None]]
-                    columns = [pa.array([lang] * width), pa.array(range(width), pa.int32()), pa.array(list(sums))]
+                    places = pa.array(range(len(totals)), pa.int32())
+                    columns = [pa.array([lang] * len(totals), pa.string()), places, pa.array(sums)]
                     yield pa.RecordBatch.from_arrays(columns, names=["lang", "other", "apart"])
 
-    rows = shares.select("lang", "nothing", "at", "p")
+    rows = kept.select("lang", "totals", "uses.at", "uses.n")
     return rows.mapInArrow(run, "lang string, other int, apart array<long>")
 
 
@@ -133,47 +154,44 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, dige
     """
     steps = Steps(docs.sparkSession, "divergence")
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = steps.store("counts", count_terms(docs, digest_bits))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    sources = steps.store("sources", docs.select("lang", "source").distinct().withColumn("at", place))
+    counts = steps.store("counts", count_terms(docs.join(sources, ["lang", "source"]), digest_bits))
     common = F.col("docs") >= least_docs
-    found = steps.store("found", _by_term(counts.drop("term")).where(common))
+    kept = steps.store("kept", _by_term(counts).where(common).withColumn("term", F.lit(None).cast("string")))
 
     # Only for terms that may be kept: the words behind each digest.
     term = ["lang", "digest"]
-    words = counts.join(found.select(term), term, "left_semi").groupBy(term)
+    words = counts.select(*term, "term").join(kept.select(term), term, "left_semi").groupBy(term)
     words = steps.store("words", words.agg(F.min("term").alias("first"), F.max("term").alias("last")))
     shared = words.where("first != last").select(term)
-    split = _by_term(counts.join(shared, term, "left_semi"), "term").where(common)
-    columns = ["lang", "digest", "term", "n", "sources"]
-    single = found.join(shared, term, "left_anti").withColumn("term", F.lit(None).cast("string"))
-    kept = steps.store("kept", single.select(columns).union(split.select(columns)))
-
-    # One row for each source, and one for each language.
-    in_sources = kept.select("lang", F.explode("sources").alias("s")).groupBy("lang", "s.source")
-    in_sources = in_sources.agg(F.sum("s.n").alias("total"))
-    groups = docs.select("lang", "source").distinct().join(in_sources, ["lang", "source"], "left")
+    if not shared.isEmpty():
+        split = _by_term(counts.join(shared, term, "left_semi"), "term").where(common)
+        kept = steps.store("split", kept.join(shared, term, "left_anti").unionByName(split))
+        steps.drop("kept")
+    steps.drop("counts")
+
+    # One row for each source, with its language's figures.
+    totals = kept.select("lang", F.explode("uses").alias("use")).groupBy("lang", "use.at").agg(F.sum("use.n").alias("total"))
     langs = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("n").alias("lang_total"))
-    groups = groups.join(langs, "lang", "left").na.fill(0)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
-    groups = steps.store("groups", groups.withColumn("at", place))
-
-    uses = kept.select("lang", "digest", "term", "n", F.explode("sources").alias("s"))
-    uses = uses.select("lang", "digest", "term", F.col("n").alias("lang_n"), "s.*").join(groups, ["lang", "source"])
-    uses = uses.select("*", _share("n", "total").alias("p"), _share("lang_n", "lang_total").alias("q"))
+    groups = sources.join(totals, ["lang", "at"], "left").join(langs, "lang", "left").na.fill(0)
+    groups = groups.select("lang", "source", "at", "v", *((F.col(c) + F.col("v")).alias(c) for c in ("total", "lang_total")))
+    groups = steps.store("groups", groups)
 
     # Ties at the last rank are settled by text, so all of them get theirs.
-    value = F.expr("(p - q) * (p - q) div q").alias("value")
-    ahead = uses.where("p > q").select("lang", "source", "digest", "term", value)
+    uses = kept.select("lang", "digest", "term", F.col("n").alias("lang_n"), F.explode("uses").alias("use"))
+    uses = uses.select("lang", "digest", "term", "lang_n", "use.*").join(groups, ["lang", "at"])
+    ahead = uses.select("*", _share("n", "total").alias("p"), _share("lang_n", "lang_total").alias("q")).where("p > q")
+    ahead = ahead.select("lang", "source", "digest", "term", F.expr("(p - q) * (p - q) div q").alias("value"))
     group = Window.partitionBy("lang", "source")
     best = ahead.withColumn("rank", F.rank().over(group.orderBy(F.desc("value")))).where(F.col("rank") <= top)
     named = best.join(words, term).withColumn("item", F.coalesce("term", "first"))
     order = group.orderBy(F.desc("value"), "item")
     ranked = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
-    nothing = groups.where("v > 0").groupBy("lang").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("at", _share("0", "total").alias("p")))), lambda s: s["p"]).alias("nothing")
-    )
-    shares = uses.groupBy("lang", "digest", "term").agg(F.collect_list("at").alias("at"), F.collect_list("p").alias("p"))
-    sums = _apart(shares.join(nothing, "lang")).select("lang", "other", F.posexplode("apart").alias("at", "value"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "total")))["total"]
+    sums = _apart(kept.join(groups.groupBy("lang").agg(in_order.alias("totals")), "lang"))
+    sums = sums.select("lang", "other", F.posexplode("apart").alias("at", "value"))
     sums = sums.groupBy("lang", "at", "other").agg(F.sum("value").alias("value"))
     others = groups.select("lang", F.col("source").alias("item"), F.col("at").alias("other"))
     pairs = groups.select("lang", "source", "at").join(others, "lang").where("at != other")
