@@ -100,6 +100,11 @@ MERGED_CONTACTS_APPLIES = Dataset(
     "subscription string, ID_ENVO_CRRO bigint, apply_date date, report_channel string, "
     f"{_PARTS}",
 )
+MERGED_APPLIES_SEARCHES = Dataset(
+    "merged", "applies-searches", "apply_date",
+    "ID_ENVO_CRRO bigint, apply_datetime timestamp_ntz, usr_id bigint, vag_id bigint, search_datetime timestamp_ntz, "
+    f"job_position int, keywords string, search_origin string, searches bigint, apply_date date, {_PARTS}",
+)
 
 RAW_LAYERS = [
     RAW_APPLIES, RAW_APPLY_ATTEMPTS, RAW_CONTACTS, RAW_JOB_SEARCHES, RAW_CV_SEARCHES, RAW_RANK_POSITIONS,

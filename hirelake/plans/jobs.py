@@ -143,6 +143,44 @@ def merge_layer(
     return dates
 
 
+def merge_searches_layer(
+    spark: SparkSession,
+    t: Tables,
+    root: str,
+    dates: list[_dt.date] | None,
+    overwrite: bool,
+    lookback_days: int | None = None,
+) -> list[_dt.date]:
+    """Builds the merged applications and searches for the application days missing from the layer.
+
+    Searches of any earlier day count: days stored in the raw layer are read from it, all others
+    from the request log, without being written.
+    """
+    ds = D.MERGED_APPLIES_SEARCHES
+    ingest(spark, t, root, D.RAW_APPLIES, dates, False)
+    if dates is None:
+        dates = sorted(stored_dates(spark, D.RAW_APPLIES.path(root)))
+
+    def build(todo: list[_dt.date]) -> DataFrame:
+        applies = read_days(spark, root, D.RAW_APPLIES, todo)
+        last, first = max(todo), None
+        stored = {d for d in stored_dates(spark, D.RAW_JOB_SEARCHES.path(root)) if d <= last}
+        if lookback_days is not None:
+            first = min(todo) - _dt.timedelta(days=lookback_days)
+            stored = {d for d in stored if d >= first}
+        columns = ["usr_id", "search_datetime", "jobids", "keywords", "origin"]
+        found = logs.job_search_rows(t.request_logs.where(logs.logged_between(first, last)))
+        asked = F.lit(True) if first is None else F.col("search_date") >= F.lit(first)
+        found = found.where(asked & (F.col("search_date") <= F.lit(last)) & ~in_dates("search_date", stored)).select(*columns)
+        if stored:
+            found = found.unionByName(read_days(spark, root, D.RAW_JOB_SEARCHES, stored).select(*columns))
+        return merge.merge_applies_searches(applies, found, lookback_days).select(*D.column_names(ds))
+
+    if dates:
+        incremental_ingest(spark, ds.path(root), build, dates, overwrite)
+    return dates
+
+
 def _run_raw(ds: Dataset):
     def run(
         spark: SparkSession,
@@ -209,6 +247,21 @@ def run_merge_contacts_applies(
     return read_days(spark, root, D.MERGED_CONTACTS_APPLIES, days)
 
 
+def run_merge_applies_searches(
+    spark: SparkSession,
+    tables_dir: str,
+    lake_root: str | None = None,
+    dates: Iterable[_dt.date] | None = None,
+    overwrite: bool = False,
+    lookback_days: int | None = None,
+) -> DataFrame:
+    """Writes the missing days of the merged applies-searches layer and returns its rows."""
+    root = _root(spark, lake_root)
+    t = as_tables(spark, tables_dir)
+    days = merge_searches_layer(spark, t, root, None if dates is None else list(dates), overwrite, lookback_days)
+    return read_days(spark, root, D.MERGED_APPLIES_SEARCHES, days)
+
+
 def backfill_calendar() -> list[_dt.date]:
     """The refresh window: the report month, the eleven before it, and two years earlier."""
     return report_calendar(

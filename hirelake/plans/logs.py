@@ -2,8 +2,8 @@
 
 Each extract filters on plain columns first (pushed into the Parquet scan), parses a
 request body once against the fields it reads, and dates rows by their local event
-time. Row ids come from ``monotonically_increasing_id``: distinct per row, no
-shuffle, and stable when a task is retried over the same input split.
+time. A row id holds the row's day and a number within the run, so ids stay distinct
+in a lake that many runs fill: a day is always written by one run as a whole.
 """
 
 from __future__ import annotations
@@ -71,6 +71,21 @@ def _date_parts(date_col: str) -> dict:
     return {"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)}
 
 
+def with_row_id(rows: DataFrame, name: str, date_col: str) -> DataFrame:
+    """Adds a bigint that no other row of any run has, if a run writes whole days; nothing is shuffled.
+
+    From the highest bit: 15 bits for the day (rows without a date: 0), 20 for the task and 28 for the row in it.
+    A task with more rows than that is an error.
+    """
+    number = F.col("_number")
+    day = F.coalesce(F.date_diff(date_col, F.lit(_dt.date(1970, 1, 1))), F.lit(0)).cast("bigint")
+    place = F.shiftleft(F.shiftright(number, 33), 28) + number.bitwiseAND(F.lit(2**28 - 1))
+    fits = (F.shiftright(number, 53) == 0) & (number.bitwiseAND(F.lit(2**33 - 1)) < 2**28)
+    place = F.when(fits, place).otherwise(F.raise_error(F.lit("too many rows in a task to number them")).cast("bigint"))
+    numbered = rows.withColumn("_number", F.monotonically_increasing_id())
+    return numbered.withColumn(name, F.shiftleft(day, 48) + place).drop("_number")
+
+
 def job_search_rows(
     logs: DataFrame, origins: Sequence[str] = tuple(defaults.JOB_SEARCH_ORIGINS), zone: str = defaults.LOCAL_TIME_ZONE
 ) -> DataFrame:
@@ -117,15 +132,22 @@ def logged_near(dates: Iterable[_dt.date] | None) -> Column:
     days = None if dates is None else sorted(set(dates))
     if not days:
         return F.lit(dates is None)
-    first, last = days[0] - _dt.timedelta(days=1), days[-1] + _dt.timedelta(days=2)
+    return logged_between(days[0], days[-1])
+
+
+def logged_between(first: _dt.date | None, last: _dt.date) -> Column:
+    """The same for a first local day, if there is one, and a last."""
     text = F.col("logged_at")
-    return (text < "0") | (text >= ":") | ((text >= first.isoformat()) & (text < last.isoformat()))
+    near = text < (last + _dt.timedelta(days=2)).isoformat()
+    if first is not None:
+        near &= text >= (first - _dt.timedelta(days=1)).isoformat()
+    return (text < "0") | (text >= ":") | near
 
 
 def extract_job_searches(logs: DataFrame, dates: Iterable[_dt.date] | None = None) -> DataFrame:
     """Successful organic job searches of the requested local days with typed fields and a row id."""
     rows = job_search_rows(logs.where(logged_near(dates))).where(in_dates("search_date", dates))
-    return rows.withColumn("aux_id", F.monotonically_increasing_id()).select(*JOB_SEARCH_COLUMNS)
+    return with_row_id(rows, "aux_id", "search_date").select(*JOB_SEARCH_COLUMNS)
 
 
 def extract_cv_searches(
@@ -164,7 +186,7 @@ def extract_cv_searches(
     )
     out = out.withColumn("search_date", F.to_date("search_datetime")).where(in_dates("search_date", dates))
     out = out.withColumns(_date_parts("search_date"))
-    return out.withColumn("aux_id", F.monotonically_increasing_id()).select(*CV_SEARCH_COLUMNS)
+    return with_row_id(out, "aux_id", "search_date").select(*CV_SEARCH_COLUMNS)
 
 
 def extract_rank_positions(
@@ -178,7 +200,6 @@ def extract_rank_positions(
         & F.col("request_body").isNotNull()
     )
     requests = base.select(
-        F.monotonically_increasing_id().alias("request_id"),
         local_event_time("logged_at", zone).alias("standout_datetime"),
         arrival_day().alias("daystamp"),
         F.get_json_object("request_body", "$.origin").alias("origin"),
@@ -188,7 +209,7 @@ def extract_rank_positions(
     requests = requests.withColumn("standout_date", F.to_date("standout_datetime")).where(
         in_dates("standout_date", dates)
     )
-    exploded = requests.select(
+    exploded = with_row_id(requests, "request_id", "standout_date").select(
         "request_id", "standout_datetime", "daystamp", "origin", "standout_date",
         pluck("_r.errors", "job_id").alias("job_ids_error"),
         pluck("_r.errors", "error_id").alias("erro_ids"),
@@ -200,7 +221,7 @@ def extract_rank_positions(
         "job_ids_error", "erro_ids", "standout_date",
     )
     out = out.withColumns(_date_parts("standout_date"))
-    return out.withColumn("aux_id", F.monotonically_increasing_id()).select(*RANK_POSITION_COLUMNS)
+    return with_row_id(out, "aux_id", "standout_date").select(*RANK_POSITION_COLUMNS)
 
 
 def health_rules() -> list[tuple]:

@@ -1,4 +1,5 @@
-"""The merged layer: contacts that follow an application by the same candidate to the same job."""
+"""The merged layers: contacts that follow an application by the same candidate to the same job, and
+applications that follow a search whose results listed the job."""
 
 from __future__ import annotations
 
@@ -7,13 +8,54 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.asof import asof_latest
+from hirelake.operators.asof import asof_latest, latest_until
+from hirelake.session import materialize
 
 MERGED_COLUMNS = [
     "f_contatos_id", "usr_id", "vag_id", "emp_id", "contact_date", "origem", "subscription", "ID_ENVO_CRRO",
     "apply_date", "report_channel", "year", "month", "day",
 ]
 
+SEARCH_COLUMNS = ["search_datetime", "job_position", "keywords", "search_origin", "searches"]
+
+
+def listed_jobs(searches: DataFrame) -> DataFrame:
+    """One row for each search and job that its results listed, with the job's first place in the list (from 1)."""
+    pieces = F.transform(F.split("jobids", ","), lambda p: F.btrim(p, F.lit(" \t\r\n")))
+    split = searches.where("usr_id is not null and search_datetime is not null").withColumn("_pieces", pieces)
+    each = split.select(
+        "usr_id", "search_datetime", "keywords", F.col("origin").alias("search_origin"), "_pieces",
+        F.explode(F.array_distinct("_pieces")).alias("_piece"),
+    )
+    job = F.col("_piece").try_cast("bigint")
+    position = F.array_position("_pieces", F.col("_piece")).cast("int")
+    return each.where(job.cast("string") == F.col("_piece")).select(
+        "usr_id", job.alias("vag_id"), "search_datetime", position.alias("job_position"), "keywords", "search_origin"
+    )
+
+
+def merge_applies_searches(applies: DataFrame, searches: DataFrame, lookback_days: int | None = None) -> DataFrame:
+    """Each application with the latest search by the same candidate, not after it, that listed the job.
+
+    ``searches`` counts all such searches (within ``lookback_days`` times 24 hours when given),
+    repeated log rows included. Of several searches at the same time, the one that lists the job
+    first counts as the latest, then the one with the smallest keywords and origin. Applications
+    without such a search are dropped.
+    """
+    pairs = applies.select("usr_id", "vag_id").distinct()
+    # Stored, since it is read twice; few listed jobs are ever applied to.
+    listed = materialize(listed_jobs(searches).join(pairs, ["usr_id", "vag_id"], "left_semi"))
+    return latest_until(
+        applies,
+        listed,
+        keys=["usr_id", "vag_id"],
+        event_time="apply_datetime",
+        candidate_time="search_datetime",
+        payload=["job_position", "keywords", "search_origin"],
+        count="searches",
+        lookback_days=lookback_days,
+    )
+
 
 def merge_contacts_applies(contacts: DataFrame, applies: DataFrame, lookback_days: int | None = None) -> DataFrame:
     """Each contact with the latest application by the same candidate to the same job made on

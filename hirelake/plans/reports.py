@@ -22,9 +22,13 @@ from hirelake.session import materialize
 from hirelake.sources.tables import Tables, as_tables
 
 
-def standard_calendar(years_back: int = defaults.REPORT_YEARS_BACK) -> list[_dt.date]:
-    """The main report window: the report month and the five before it, and a year earlier."""
-    return report_calendar(defaults.REPORT_YEAR, defaults.REPORT_MONTH, defaults.REPORT_MONTHS_BACK, years_back)
+def standard_calendar(
+    years_back: int = defaults.REPORT_YEARS_BACK,
+    year: int = defaults.REPORT_YEAR,
+    month: int = defaults.REPORT_MONTH,
+) -> list[_dt.date]:
+    """The main report window: a month and the five before it, and the same a year earlier."""
+    return report_calendar(year, month, defaults.REPORT_MONTHS_BACK, years_back)
 
 
 def enriched_applies(t: Tables, dates: Iterable[_dt.date] | None) -> DataFrame:

@@ -143,10 +143,12 @@ def period_tagging(date: Column | str, periods: dict[str, Sequence[_dt.date]], o
     return expr.otherwise(F.lit(otherwise)) if expr is not None else F.lit(otherwise)
 
 
-def keyword_calendars() -> tuple[list[_dt.date], list[_dt.date]]:
+def keyword_calendars(
+    year: int = defaults.REPORT_YEAR, month: int = defaults.REPORT_MONTH
+) -> tuple[list[_dt.date], list[_dt.date]]:
     """The keyword report window (three months and a year earlier) and its recent part."""
-    y, m, back = defaults.REPORT_YEAR, defaults.REPORT_MONTH, defaults.KEYWORD_MONTHS_BACK
-    return report_calendar(y, m, back, defaults.REPORT_YEARS_BACK), report_calendar(y, m, back, 0)
+    back = defaults.KEYWORD_MONTHS_BACK
+    return report_calendar(year, month, back, defaults.REPORT_YEARS_BACK), report_calendar(year, month, back, 0)
 
 
 def _keyword_summary(rows: DataFrame, stat_id: str, scope: Column | None, dates, recent) -> DataFrame:
@@ -159,10 +161,12 @@ def _keyword_summary(rows: DataFrame, stat_id: str, scope: Column | None, dates,
     )
 
 
-def report_top_keywords_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_top_keywords_jobs(
+    spark: SparkSession, tables_dir: str, year: int = defaults.REPORT_YEAR, month: int = defaults.REPORT_MONTH
+) -> DataFrame:
     """Job searches and distinct searchers per keyword stem, last three months and a year earlier."""
     t = as_tables(spark, tables_dir)
-    dates, recent = keyword_calendars()
+    dates, recent = keyword_calendars(year, month)
     # The searches feed both the rows and the (user, day) pairs of the plan join; store
     # them once so the logs are scanned and parsed once.
     found = logs.extract_job_searches(t.request_logs, dates).where("is_pja = 0")
@@ -172,10 +176,12 @@ def report_top_keywords_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _keyword_summary(with_keyword_forms(rows, "keywords"), "usr_id", None, dates, recent)
 
 
-def report_top_keywords_cvs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_top_keywords_cvs(
+    spark: SparkSession, tables_dir: str, year: int = defaults.REPORT_YEAR, month: int = defaults.REPORT_MONTH
+) -> DataFrame:
     """CV searches and distinct searching companies per keyword stem, last three months and a year earlier."""
     t = as_tables(spark, tables_dir)
-    dates, recent = keyword_calendars()
+    dates, recent = keyword_calendars(year, month)
     rows = enrich_cv_searches(logs.extract_cv_searches(t.request_logs, dates))
     return _keyword_summary(rows, "emp_id", None, dates, recent)
 
@@ -189,12 +195,19 @@ def top_keywords(summary: DataFrame, k: int = defaults.TOP_KEYWORDS) -> DataFram
     return ranked.select("period", "rank", "keywords_stem", "searches", "ids")
 
 
-def top_keywords_table(spark: SparkSession, tables_dir: str, side: str = "jobs", k: int = defaults.TOP_KEYWORDS) -> DataFrame:
+def top_keywords_table(
+    spark: SparkSession,
+    tables_dir: str,
+    side: str = "jobs",
+    k: int = defaults.TOP_KEYWORDS,
+    year: int = defaults.REPORT_YEAR,
+    month: int = defaults.REPORT_MONTH,
+) -> DataFrame:
     """Most searched keyword stems per period for the job side or the CV side."""
     if side == "jobs":
-        summary = report_top_keywords_jobs(spark, tables_dir)
+        summary = report_top_keywords_jobs(spark, tables_dir, year, month)
     elif side == "cvs":
-        summary = report_top_keywords_cvs(spark, tables_dir)
+        summary = report_top_keywords_cvs(spark, tables_dir, year, month)
     else:
         raise ValueError(f"side must be 'jobs' or 'cvs', not {side!r}")
     return top_keywords(summary, k)

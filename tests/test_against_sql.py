@@ -30,6 +30,7 @@ QUERIES = {
     "end_of_day_plan": lookups.end_of_day_plan,
     "enrich_contacts": jobs.run_enrich_contacts,
     "merge_contacts_applies": jobs.run_merge_contacts_applies,
+    "merge_applies_searches": jobs.run_merge_applies_searches,
     "report_contacts": reports.report_contacts,
     "report_contacts_applies": reports.report_contacts_applies,
     "summarise_dataset": reports.summarise_dataset,
