@@ -48,6 +48,12 @@ def widen_keys(text: Column | str, keys: Sequence[str]) -> dict[str, Column]:
     return {k: m.getItem(k) for k in keys}
 
 
+def keys_in_use(text: Column | str) -> Column:
+    """Top-level keys of a JSON object whose value is not null, each once; NULL for anything else."""
+    members = F.map_filter(F.from_json(_col(text), "map<string,string>"), lambda _, value: value.isNotNull())
+    return F.array_distinct(F.map_keys(members))
+
+
 def header_flag(text: Column | str) -> Column:
     """``true``/``false`` header text as a boolean; anything else NULL."""
     t = _col(text)

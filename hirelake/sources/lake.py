@@ -2,9 +2,12 @@
 
 A dataset lives at ``<root>/<layer>/<name>/year=YYYY/month=M/day=D/``. Writes use
 dynamic partition overwrite, so a run replaces exactly the days present in its
-output and leaves every other day untouched; files become visible only when the
-job commits, so a stopped run leaves no partial day behind and a rerun resumes
-from the days still missing.
+output and leaves every other day untouched.
+
+Files appear when the job commits, but days are moved into place one by one. So each write
+first records which days it may touch, under ``_writes`` in the dataset's folder, and at the
+end that it is through. Days of a write that never got there don't count as stored, and the next run
+builds them again.
 """
 
 from __future__ import annotations
@@ -15,12 +18,15 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from hirelake.functions.calendar import in_dates
+from hirelake.functions.calendar import date_ranges, in_dates
+from hirelake.sources import files
 
 PARTITION_COLUMNS = ["year", "month", "day"]
 
@@ -42,13 +48,6 @@ class Dataset:
         return f"{self.layer}/{self.name}"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 # Floor on the size of a coalesced write partition while writing days (see below).
 WRITE_MIN_PARTITION_BYTES = "1"
 
@@ -67,6 +66,59 @@ def _session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None
             spark.conf.set(key, previous)
 
 
+#: Stands for rows without a date in the record of writes.
+UNDATED = _dt.date.min
+_WRITE = re.compile(r"(\d+)-(?:(\d{4}-\d\d-\d\d)_(\d{4}-\d\d-\d\d)|(done))").fullmatch
+
+
+def _writes(spark: SparkSession, path: str) -> tuple[dict[int, list[tuple[_dt.date, _dt.date]]], set[int]]:
+    """The recorded writes of a dataset: the ranges of days that each may touch, and which are through."""
+    ranges: dict[int, list[tuple[_dt.date, _dt.date]]] = {}
+    done = set()
+    for found in filter(None, map(_WRITE, files.names(spark, f"{path}/_writes"))):
+        if found[4]:
+            done.add(int(found[1]))
+        else:
+            days = _dt.date.fromisoformat(found[2]), _dt.date.fromisoformat(found[3])
+            ranges.setdefault(int(found[1]), []).append(days)
+    return ranges, done
+
+
+def _unfinished(spark: SparkSession, path: str) -> Callable[[_dt.date], bool]:
+    """Whether the last write that could touch a day was stopped."""
+    ranges, done = _writes(spark, path)
+    if set(ranges) <= done:
+        return lambda day: False
+
+    def stopped(day: _dt.date) -> bool:
+        last = max((n for n, days in ranges.items() if any(a <= day <= b for a, b in days)), default=None)
+        return last is not None and last not in done
+
+    return stopped
+
+
+@contextmanager
+def recorded_write(spark: SparkSession, path: str, days: Iterable[_dt.date] | None, kept: Iterable[_dt.date] = ()) -> Iterator[None]:
+    """Records a write that may touch ``days`` (None: all but ``kept``), and its end if it gets there.
+
+    The record is in the names of empty files, one for each range of days, so one listing reads it.
+    """
+    ranges, done = _writes(spark, path)
+    number = max([0, *ranges, *done]) + 1
+    if days is not None:
+        spans = date_ranges(days)
+    else:
+        day, spans, first = _dt.timedelta(days=1), [], UNDATED
+        for start, end in date_ranges(kept):
+            spans += [(first, start - day)] if start > first else []
+            first = end + day
+        spans.append((first, _dt.date.max))
+    for start, end in spans:
+        files.touch(spark, f"{path}/_writes/{number}-{start.isoformat()}_{end.isoformat()}")
+    yield
+    files.touch(spark, f"{path}/_writes/{number}-done")
+
+
 def write_daily_partitions(df: DataFrame, path: str) -> None:
     """Writes rows as Parquet partitioned by year, month and day, replacing only the days present.
 
@@ -88,13 +140,15 @@ def write_daily_partitions(df: DataFrame, path: str) -> None:
 
 
 def _stored_partitions(spark: SparkSession, path: str) -> tuple[set[_dt.date], bool]:
-    """The stored days of a dataset, from its folder names, and whether it holds undated rows."""
-    jvm = spark.sparkContext._jvm
-    days = jvm.org.apache.hadoop.fs.Path("/".join([path, *(f"{c}=*" for c in PARTITION_COLUMNS)]))
-    found = days.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(days)
-    names = "\n".join(str(f.getPath()) for f in found or [])
+    """The stored days of a dataset, from its folder names, and whether it holds undated rows.
+
+    Days that a stopped write may have left half done are not among them.
+    """
+    names = "\n".join(files.matching(spark, "/".join([path, *(f"{c}=*" for c in PARTITION_COLUMNS)])))
+    unfinished = _unfinished(spark, path)
     dated = {_dt.date(*map(int, d)) for d in re.findall(r"year=(\d+)/month=(\d+)/day=(\d+)\b", names)}
-    return dated, "year=__HIVE_DEFAULT_PARTITION__" in names
+    undated = "year=__HIVE_DEFAULT_PARTITION__" in names and not unfinished(UNDATED)
+    return {d for d in dated if not unfinished(d)}, undated
 
 
 def stored_dates(spark: SparkSession, path: str) -> set[_dt.date]:
@@ -110,7 +164,7 @@ def missing_dates(spark: SparkSession, path: str, dates: Iterable[_dt.date]) ->
 
 def read_dataset(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Reads a whole dataset; a dataset that does not exist yet reads as empty with ``schema``."""
-    if not _path_exists(spark, path):
+    if not files.exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
@@ -136,13 +190,15 @@ def read_by_dates(
     dates: Iterable[_dt.date],
     date_col: str | None = None,
     schema: str | None = None,
+    mixed_types: bool = False,
 ) -> DataFrame:
     """Rows stored under the requested days; with ``date_col`` also only rows dated in them.
 
-    Dates with no partition contribute nothing.
+    Dates with no partition contribute nothing. ``mixed_types`` reads days whose writers gave
+    columns other types than ``schema`` has (see ``read_mixed``).
     """
     ds = sorted(set(dates))
-    df = read_dataset(spark, path, schema)
+    df = read_mixed(spark, path, schema, ds) if mixed_types else read_dataset(spark, path, schema)
     if not ds:
         return df.limit(0)
     df = df.where(partition_filter(ds))
@@ -172,11 +228,14 @@ def incremental_ingest(
         stored, undated = (set(), False) if overwrite else _stored_partitions(spark, path)
         if stored or undated:
             rows = rows.where(F.when(F.col(date_col).isNull(), not undated).otherwise(~in_dates(date_col, stored)))
-        write_daily_partitions(rows, path)
+        with recorded_write(spark, path, None, stored | ({UNDATED} if undated else set())):
+            write_daily_partitions(rows, path)
         return None
     todo = sorted(set(dates)) if overwrite else missing_dates(spark, path, dates)
     if todo:
-        write_daily_partitions(build(todo), path)
+        rows = build(todo)
+        with recorded_write(spark, path, todo):
+            write_daily_partitions(rows, path)
     return todo
 
 
@@ -203,17 +262,72 @@ def incremental_enrich(
         wanted = F.col("year").isNull() | wanted
     elif not todo:
         return todo
-    rows = read_dataset(spark, source_path, source_schema).where(wanted)
-    write_daily_partitions(transform(rows), target_path)
+    rows = transform(read_dataset(spark, source_path, source_schema).where(wanted))
+    with recorded_write(spark, target_path, [*todo, *([UNDATED] if dates is None else [])]):
+        write_daily_partitions(rows, target_path)
     return todo
 
 
 def conform_schema(df: DataFrame, schema: str) -> DataFrame:
-    """Gives rows exactly the declared columns: present ones are cast, absent ones are typed NULLs."""
+    """Gives rows exactly the declared columns: present ones are cast, absent ones are typed NULLs.
+
+    A text that is not a value of the declared type becomes NULL.
+    """
     target = StructType.fromDDL(schema)
     have = set(df.columns)
     cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+        (F.col(f.name).try_cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in target.fields
     ]
     return df.select(*cols)
+
+
+def _by_types(spark: SparkSession, path: str, places: list[str]) -> list[tuple[StructType, list[str]]]:
+    """Deals folders or files into groups whose Parquet footers agree on the type of every column.
+
+    Spark merges the footers of a group in one job. If they disagree, each half is looked at by
+    itself, down to the files of a day, so a change of types costs a few jobs and not one for each day.
+    """
+    reader = spark.read.option("mergeSchema", "true").option("basePath", path)
+    try:
+        return [(reader.parquet(*places).schema, places)]
+    except (PySparkException, Py4JJavaError) as e:
+        if "CANNOT_MERGE" not in str(e):
+            raise
+    if len(places) == 1:
+        inside = [f for f in files.matching(spark, f"{places[0]}/*") if not f.rsplit("/", 1)[1].startswith(("_", "."))]
+        if inside in ([], places):
+            raise FileNotFoundError(f"no readable files in {places[0]}")
+        return _by_types(spark, path, inside)
+    half = len(places) // 2
+    return _by_types(spark, path, places[:half]) + _by_types(spark, path, places[half:])
+
+
+def read_mixed(spark: SparkSession, path: str, schema: str, dates: Iterable[_dt.date] | None = None) -> DataFrame:
+    """Reads days that were written with differing columns as one table with the declared ones.
+
+    Columns may be missing, in another order, of another type or undeclared. Files are grouped by
+    the types in their footers, each group is read with its own types and cast, and all groups
+    are put together. Without stored days there are no rows, but the same columns.
+    """
+    places = files.matching(spark, "/".join([path, *(f"{c}=*" for c in PARTITION_COLUMNS)]))
+    if dates is not None:
+        wanted = {f"year={d.year}/month={d.month}/day={d.day}" for d in dates}
+        places = [p for p in places if "/".join(p.split("/")[-3:]) in wanted]
+    groups: dict[str, tuple[dict, list[str]]] = {}
+    for found, some in _by_types(spark, path, sorted(places)) if places else []:
+        fields = {f.name: f for f in found.fields}
+        known, same = groups.setdefault(_signature(fields, schema), ({}, []))
+        known.update(fields)
+        same += some
+    rows = spark.createDataFrame([], schema)
+    for fields, some in groups.values():
+        reader = spark.read.schema(StructType(list(fields.values()))).option("basePath", path)
+        rows = rows.union(conform_schema(reader.parquet(*some), schema))
+    return rows
+
+
+def _signature(fields: dict, schema: str) -> str:
+    """Types of the declared columns; groups that lack some can join one that has them as declared."""
+    declared = StructType.fromDDL(schema).fields
+    return str([fields[f.name].dataType if f.name in fields else f.dataType for f in declared])

@@ -9,10 +9,10 @@ last committed batch without losing or repeating rows.
   Rows are partitioned by their own local search day, so late rows land in the
   right day.
 * Service health is a stateful count per (log_date, channel, status_label). Each
-  micro-batch emits the new totals of the keys it changed; they are written to a
-  change table under the batch id (overwritten if the batch is replayed), and the
-  current table keeps the latest total per key. No watermark is used because rows
-  may arrive in any order; the state holds one row per day, channel and class.
+  micro-batch emits the new totals of the keys it changed; they are merged into the
+  result table, which holds one row per key however many batches there were. No
+  watermark is used because rows may arrive in any order; the state holds one row
+  per day, channel and class.
 """
 
 from __future__ import annotations
@@ -25,19 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.rules import service_channel, status_class
 from hirelake.plans import logs
+from hirelake.plans.datasets import RAW_JOB_SEARCHES
 from hirelake.session import new_work_folder
-from hirelake.sources import tables
+from hirelake.sources import files, tables
+from hirelake.sources.lake import read_dataset
 
 HEALTH_KEYS = ["log_date", "channel", "status_label"]
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
-
-
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The request-log lake as a stream of arriving rows.
 
@@ -48,7 +43,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if files.is_folder(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).parquet(folder)
@@ -77,6 +72,36 @@ def start_job_search_stream(
     return writer.start()
 
 
+def _complete_tables(spark: SparkSession, output_path: str) -> dict[int, str]:
+    """The complete copies of the health table: the batch after which each was written, and its folder."""
+    done = files.matching(spark, f"{output_path.rstrip('/')}/copy-*/_SUCCESS")
+    found = {}
+    for copy in (path.rsplit("/", 1)[0] for path in done):
+        after = [name for name in files.names(spark, copy) if name.startswith("batch_id=")]
+        found.update({int(name.split("=")[1]): f"{copy}/{name}" for name in after})
+    return found
+
+
+def merge_totals(changed: DataFrame, batch_id: int, output_path: str) -> None:
+    """Writes the health table as it is after a batch: the table before it, with the changed totals.
+
+    Two copies take turns, so the one before stays whole while the new one is written, and a batch
+    that is run again after a stop starts from the same table.
+    """
+    spark = changed.sparkSession
+    before = {n: path for n, path in _complete_tables(spark, output_path).items() if n < batch_id}
+    changed = changed.select(*HEALTH_KEYS, "status_hit")
+    if before:
+        last = spark.read.schema(changed.schema).parquet(before[max(before)])
+        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in HEALTH_KEYS]
+        changed = changed.unionByName(last.alias("old").join(changed.alias("new"), same, "left_anti"))
+    # The merged table has one row for each day, channel and class, so one file is enough.
+    rows = changed.coalesce(1).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    other = "b" if before and "/copy-a/" in before[max(before)] else "a"
+    copy = f"{output_path.rstrip('/')}/copy-{other}"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(copy)
+
+
 def start_service_health_stream(
     stream: DataFrame,
     output_path: str,
@@ -94,16 +119,13 @@ def start_service_health_stream(
         status_class("status").alias("status_label"),
     ).where(F.col("status_label").isNotNull())
     counts = labelled.groupBy(*HEALTH_KEYS).agg(F.count(F.lit(1)).alias("status_hit"))
-    changes_path = f"{output_path.rstrip('/')}/changes"
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{changes_path}/batch_id={batch_id}"
-        )
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_totals(batch, batch_id, output_path)
 
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(write_changes)
+        .foreachBatch(merge)
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -111,11 +133,11 @@ def start_service_health_stream(
 
 
 def current_service_health(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current health table: the latest total of every key in the change table."""
-    changes = spark.read.parquet(f"{output_path.rstrip('/')}/changes")
-    latest = changes.groupBy(*HEALTH_KEYS).agg(F.max_by("status_hit", "batch_id").alias("status_hit"))
+    """The current health table: the total of every key after the last batch."""
+    found, schema = _complete_tables(spark, output_path), "log_date date, channel string, status_label string, status_hit bigint"
+    rows = spark.read.schema(schema).parquet(found[max(found)]) if found else spark.createDataFrame([], schema)
     d = F.col("log_date")
-    return latest.select(
+    return rows.select(
         *HEALTH_KEYS, "status_hit", F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")
     )
 
@@ -146,7 +168,8 @@ def run_job_search_stream(
     stream = read_log_stream(spark, logs_path, max_files_per_trigger)
     query = start_job_search_stream(stream, f"{work_folder}/table", f"{work_folder}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{work_folder}/table").select(*logs.JOB_SEARCH_COLUMNS)
+    rows = read_dataset(spark, f"{work_folder}/table", RAW_JOB_SEARCHES.schema)
+    return rows.select(*logs.JOB_SEARCH_COLUMNS)
 
 
 def service_health_stream(spark: SparkSession, tables_dir: str, work_folder: str | None = None) -> DataFrame:

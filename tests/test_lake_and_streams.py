@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelake.functions.calendar import date_spine
 from hirelake.plans import datasets as D
 from hirelake.plans import extracts, jobs, logs
 from hirelake.session import new_work_folder
-from hirelake.sources import lake
+from hirelake.sources import files, lake
 from hirelake.sources.tables import Tables, table_path
 from hirelake.streaming import logs as streams
 from tests.compare import as_bag
@@ -156,3 +157,43 @@ def test_a_search_with_an_unreadable_time_is_kept_once(spark, small_dir):
     source.request_logs.write.parquet(f"{root}/landing")
     streamed = streams.run_job_search_stream(spark, f"{root}/landing", f"{root}/stream")
     assert streamed.where("search_date is null").count() == 1 and streamed.count() == searches + 1
+
+
+def test_a_write_stopped_while_days_are_moved_is_done_again(spark, small_dir, monkeypatch):
+    path = D.RAW_APPLIES.path(one := new_work_folder(spark, "test-stopped"))
+    jobs.ingest_applies(spark, small_dir, one, OCTOBER[:5])
+    write = lake.write_daily_partitions
+
+    def stopped(df, to):  # a made-up stop: days are in place, but some of their rows are not
+        write(df.where("ID_ENVO_CRRO % 2 = 0"), to)
+        raise KeyboardInterrupt
+
+    for todo in (OCTOBER, None):
+        monkeypatch.setattr(lake, "write_daily_partitions", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.ingest(spark, Tables(spark, small_dir), one, D.RAW_APPLIES, todo, False)
+        assert lake.stored_dates(spark, path) == set(OCTOBER[:5] if todo else OCTOBER)
+        monkeypatch.setattr(lake, "write_daily_partitions", write)
+        jobs.ingest(spark, Tables(spark, small_dir), one, D.RAW_APPLIES, todo, False)
+        whole = jobs.run_extract_applies(spark, small_dir, new_work_folder(spark, "test-whole"), todo)
+        assert _bag(jobs.read_days(spark, one, D.RAW_APPLIES, todo)) == _bag(whole)
+
+
+def test_health_table_does_not_grow_with_batches(spark, small_dir):
+    path = new_work_folder(spark, "test-health")
+    schema = "log_date date, channel string, status_label string, status_hit bigint"
+    day = dt.date(2024, 3, 1)
+    for batch, (channel, hits) in enumerate([("a", 1), ("b", 5), ("a", 3), (None, 2), ("b", 6), (None, 4)]):
+        changed = spark.createDataFrame([(day, channel, "ok", hits)], schema)
+        streams.merge_totals(changed, batch, path)
+        streams.merge_totals(changed, batch, path)  # run again after a stop
+    now = {r.channel: r.status_hit for r in streams.current_service_health(spark, path).collect()}
+    assert now == {"a": 3, "b": 6, None: 4}
+    assert len(files.matching(spark, f"{path}/copy-*/batch_id=*/part-*")) == 2
+
+
+def test_streams_without_a_fitting_row(spark, small_dir):
+    work = new_work_folder(spark, "test-none")
+    spark.read.parquet(table_path(small_dir, "request_logs")).limit(0).write.parquet(f"{work}/logs")
+    assert streams.run_job_search_stream(spark, f"{work}/logs", f"{work}/searches").count() == 0
+    assert streams.run_service_health_stream(spark, f"{work}/logs", f"{work}/health").count() == 0
