@@ -10,12 +10,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake import defaults
 from hirelake.functions.calendar import in_dates, report_calendar
-from hirelake.functions.jsonops import classification_tags, widen_keys
+from hirelake.functions.jsonops import classification_tags, keys_in_use, widen_keys
 from hirelake.functions.rules import nan_to_null, paid_user_flag, plan_tier
 from hirelake.functions.text import default_stopwords, normalize_keywords, stem_text, strict_normalize
 from hirelake.operators.chartdata import top_k_per_group
@@ -87,6 +87,29 @@ def with_plans_and_tags(rows: DataFrame, subscriptions: DataFrame, plan_history:
     return out.withColumns({"fl_paid_user": paid_user_flag("subscription"), "query_classification_tags": tags})
 
 
+#: Names that the enrichment gives its own columns, besides those of the searches.
+_TAKEN = {
+    "keywords_norm", "keywords_stem", "join_date", "plano_id", "user_plan", "user_plan_price", "subscription",
+    "fl_paid_user", "query_classification_tags",
+}
+
+
+def _with_filters(searches: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Adds a column for each filter key, and returns their names; a key whose name is taken becomes ``filter_<key>``.
+
+    Column names don't tell cases apart, so of keys that differ only in case, later ones are numbered.
+    """
+    taken, named = {c.lower() for c in (*searches.columns, *_TAKEN)}, {}
+    for key in keys:
+        name = key if key.lower() not in taken else f"filter_{key}"
+        while name.lower() in taken:
+            name += "_2"
+        taken.add(name.lower())
+        named[key] = name
+    wide = widen_keys("filters", keys)
+    return searches.select("*", *[wide[k].alias(name) for k, name in named.items()]), [f"`{n.replace('`', '``')}`" for n in named.values()]
+
+
 def enrich_job_searches(
     searches: DataFrame,
     subscriptions: DataFrame,
@@ -94,9 +117,12 @@ def enrich_job_searches(
     stopwords: Sequence[str] | None = None,
     filter_keys: Sequence[str] = tuple(defaults.JOB_FILTER_KEYS),
 ) -> DataFrame:
-    """Adds filter columns, keyword forms, end-of-day plan, paid flag and tags to job searches."""
+    """Adds filter columns, keyword forms, end-of-day plan, paid flag and tags to job searches.
+
+    For a column of every filter that occurs, pass ``all_filter_keys(searches, ...)`` as ``filter_keys``.
+    """
     base = searches.select(*logs.JOB_SEARCH_COLUMNS)
-    out = base.withColumns(widen_keys("filters", filter_keys))
+    out, filter_keys = _with_filters(base, filter_keys)
     out = with_keyword_forms(out, "keywords", stopwords)
     out = out.withColumn("join_date", F.to_timestamp_ntz(F.concat(F.col("search_date").cast("string"), F.lit(" 23:59:59.999"))))
     out = with_plans_and_tags(out, subscriptions, plan_history)
@@ -111,13 +137,60 @@ def enrich_cv_searches(
     stopwords: Sequence[str] | None = None,
     filter_keys: Sequence[str] = tuple(defaults.CV_FILTER_KEYS),
 ) -> DataFrame:
-    """Adds the CV filter columns and keyword forms to CV searches."""
+    """Adds the CV filter columns and keyword forms to CV searches; ``filter_keys`` as for job searches."""
     base = searches.select(*logs.CV_SEARCH_COLUMNS)
-    out = base.withColumns(widen_keys("filters", filter_keys))
+    out, filter_keys = _with_filters(base, filter_keys)
     out = with_keyword_forms(out, "keywords", stopwords)
     return out.select(*logs.CV_SEARCH_COLUMNS, *filter_keys, "keywords_norm", "keywords_stem")
 
 
+def filter_usage(rows: DataFrame, id_col: str, declared: Sequence[str]) -> DataFrame:
+    """How often each filter key occurs in searches, whoever declared it; ``rows`` have ``filters`` and ``search_date``.
+
+    A row counts once for each key that it holds with a value. ``ids`` counts different ``id_col``, NULL being one.
+    """
+    # Each row also counts under no key, which gives the number of all rows in the same pass.
+    keys = F.concat(F.coalesce(keys_in_use("filters"), F.array().cast("array<string>")), F.array(F.lit(None).cast("string")))
+    each = rows.select(F.explode(keys).alias("filter_key"), F.col(id_col).alias("_id"), "search_date")
+    # By key and id first, so that a key which most searches have is spread over many tasks.
+    by_id = each.groupBy("filter_key", "_id").agg(
+        F.count(F.lit(1)).alias("searches"), F.min("search_date").alias("first"), F.max("search_date").alias("last")
+    )
+    by_key = by_id.groupBy("filter_key").agg(
+        F.sum("searches").alias("searches"), F.count(F.lit(1)).alias("ids"),
+        F.min("first").alias("first_date"), F.max("last").alias("last_date"),
+    )
+    all_rows = F.max(F.when(F.isnull("filter_key"), F.col("searches"))).over(Window.partitionBy())
+    shares = by_key.withColumn("share", F.col("searches").cast("double") / all_rows).where("filter_key is not null")
+    return shares.select(
+        "filter_key", F.col("filter_key").isin(list(declared)).alias("declared"), "searches", "share", "ids",
+        "first_date", "last_date",
+    )
+
+
+def search_filter_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which filters candidates (``jobs``) and recruiters (``cvs``) use in searches, found in the data."""
+    found = as_tables(spark, tables_dir).request_logs
+    sides = [
+        ("jobs", logs.extract_job_searches(found), "usr_id", defaults.JOB_FILTER_KEYS),
+        ("cvs", logs.extract_cv_searches(found), "emp_id", defaults.CV_FILTER_KEYS),
+    ]
+    jobs, cvs = (filter_usage(rows, i, keys).select(F.lit(side).alias("side"), "*") for side, rows, i, keys in sides)
+    return jobs.union(cvs)
+
+
+def all_filter_keys(searches: DataFrame, declared: Sequence[str], most: int = 1000) -> list[str]:
+    """The declared filter keys, then all others that the searches hold, in order.
+
+    They become columns, so more than ``most`` are an error: then keys carry data, such as ids.
+    """
+    keys = searches.select(F.explode(keys_in_use("filters")).alias("key")).distinct()
+    found = [r.key for r in keys.where(~F.col("key").isin(list(declared))).limit(most + 1).collect()]
+    if len(found) > most:
+        raise ValueError(f"the searches hold more than {most} filter keys")
+    return [*declared, *sorted(found)]
+
+
 def keyword_forms(searches: DataFrame, stopwords: Sequence[str] | None = None) -> DataFrame:
     """Normalised and stemmed form of every distinct keyword text."""
     kw = searches.select("keywords").where(F.col("keywords").isNotNull()).distinct()

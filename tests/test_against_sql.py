@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from hirelake.plans import charts, jobs, lookups, reports, sql
+from hirelake.plans import charts, jobs, lookups, reports, searches, sql
 from hirelake.streaming import logs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -56,6 +56,7 @@ QUERIES = {
     "report_job_postings": reports.report_job_postings,
     "report_active_jobs": reports.report_active_jobs,
     "report_job_searches": reports.report_job_searches,
+    "search_filter_usage": searches.search_filter_usage,
     "month_labels": lookups.month_labels,
 }
 
