@@ -27,56 +27,73 @@ COLUMNS = ["id", "start", "length", "n_tokens", "sequence_id", "offset", "piece_
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold."""
+    """What one sequence may hold; by default, only tokens are limited."""
 
     tokens: int = 4096
-    segments: int = 128
+    segments: int = 2**31
     loss_tokens: int = 4096
 
 
 class Pool:
-    """Examples of which parts still wait for a sequence: parallel arrays, one entry for each.
+    """Examples of which parts still wait for a sequence, in groups that need equally many tokens and loss tokens.
 
-    ``at`` is the first token that is not packed yet, ``end`` the example's length and
-    ``loss_from`` its first loss-bearing token; all later ones bear loss too.
+    All examples of a group suit a sequence equally well, so only groups are compared, and there are few of
+    them however many short examples wait. ``at`` is the first token of an example that is not packed yet, ``end`` its
+    length and ``loss_from`` its first loss-bearing token; all later ones bear loss too.
     """
 
     def __init__(self, end: np.ndarray, loss_from: np.ndarray, limits: Limits):
-        self.at = np.zeros(len(end), np.int64)
-        self.end, self.loss_from, self.limits = end.astype(np.int64), loss_from.astype(np.int64), limits
-
-    def tokens(self) -> np.ndarray:
-        return self.end - self.at
+        self.end, self.loss_from, self.limits = end.tolist(), np.minimum(loss_from, end).tolist(), limits
+        self.at = [0] * len(end)
+        self.groups: dict[tuple[int, int], int] = {}
+        self.members: list[list[int]] = []
+        self.tokens, self.loss, self.waiting = (np.zeros(1024, np.int64) for _ in range(3))
+        for i in reversed(range(len(end))):
+            self._wait(i)
+
+    def _wait(self, i: int) -> None:
+        """Puts what is left of an example into its group."""
+        need = self.end[i] - self.at[i], self.end[i] - max(self.at[i], self.loss_from[i])
+        if not need[0]:
+            return
+        group = self.groups.setdefault(need, len(self.members))
+        if group == len(self.members):
+            self.members.append([])
+            if group == len(self.tokens):
+                self.tokens, self.loss, self.waiting = (np.append(x, np.zeros_like(x)) for x in (self.tokens, self.loss, self.waiting))
+            self.tokens[group], self.loss[group] = need
+        self.members[group].append(i)
+        self.waiting[group] += 1
 
     def next_sequence(self, size: int) -> list[tuple[int, int, int]]:
         """Pieces (example, start, length) of one sequence of at most ``size`` tokens."""
         room, segments, room_loss = size, self.limits.segments, self.limits.loss_tokens
-        tokens = self.tokens()
-        loss = self.end - np.maximum(self.at, np.minimum(self.loss_from, self.end))
         pieces = []
         while room and segments:
+            used = len(self.members)
+            tokens, loss, waiting = self.tokens[:used], self.loss[:used], self.waiting[:used] > 0
             # The last segment has to fill the sequence; a long example fills one by itself.
-            whole = (tokens > 0) & (tokens <= room) & (loss <= room_loss)
-            if segments == 1 or (not pieces and tokens.max(initial=0) >= size):
+            whole = waiting & (tokens <= room) & (loss <= room_loss)
+            if segments == 1 or (not pieces and tokens.max(initial=0, where=waiting) >= size):
                 whole &= tokens == room
             if whole.any():
                 match = tokens * (room / self.limits.tokens**2) + loss * (room_loss / self.limits.loss_tokens**2)
-                i = int(np.argmax(np.where(whole, match, -1.0)))
-                length = int(tokens[i])
+                group = int(np.argmax(np.where(whole, match, -1.0)))
+                length = int(tokens[group])
             else:
-                free = np.maximum(np.minimum(self.loss_from, self.end) - self.at, 0)
-                longest = np.minimum(np.minimum(tokens, room), free + room_loss)
-                i = int(np.lexsort((tokens, longest))[-1]) if len(longest) else 0
-                length = int(longest[i]) if len(longest) else 0
+                longest = np.where(waiting, np.minimum(np.minimum(tokens, room), tokens - loss + room_loss), 0)
+                length = int(longest.max(initial=0))
                 if not length:
                     break
-            start = int(self.at[i])
+                group = int(np.argmax(np.where(longest == length, tokens, 0)))
+            i = self.members[group].pop()
+            self.waiting[group] -= 1
+            start = self.at[i]
             pieces.append((i, start, length))
             room, segments = room - length, segments - 1
-            room_loss -= max(0, start + length - max(start, int(self.loss_from[i])))
+            room_loss -= max(0, start + length - max(start, self.loss_from[i]))
             self.at[i] += length
-            tokens[i] -= length
-            loss[i] = self.end[i] - max(self.at[i], min(self.loss_from[i], self.end[i]))
+            self._wait(i)
         return pieces
 
 
@@ -114,7 +131,7 @@ def pack(
             nonlocal sequence, names, ids, done, loss_from
             before = np.array(done, np.int64)
             pool = Pool(np.array([len(x) // 4 for x in ids], np.int64) - before, np.array(loss_from) - before, limits)
-            left, rows = int(pool.tokens().sum()), []
+            left, rows = sum(pool.end), []
             while left >= limits.tokens or (last and left):
                 size = limits.tokens if left >= limits.tokens else 1 << (left.bit_length() - 1)
                 offset = 0
@@ -125,7 +142,7 @@ def pack(
                     offset += length
                 left -= offset
                 sequence += 1
-            rest = np.flatnonzero(pool.tokens())
+            rest = [i for i, (at, end) in enumerate(zip(pool.at, pool.end)) if at < end]
             done = [int(before[i] + pool.at[i]) for i in rest]
             names, ids, loss_from = [names[i] for i in rest], [ids[i] for i in rest], [loss_from[i] for i in rest]
             for k in range(0, len(rows), OUTPUT_ROWS):

@@ -1,6 +1,9 @@
 """Token ids of whole texts with a ``tokenizers`` vocabulary file.
 
-Running text repeats its words, so a task keeps the ids of the space-delimited segments it
+Plain byte-level vocabularies number their tokens in the order of the merges. tiktoken applies such
+a list of ranks several times faster than ``tokenizers`` does, with the same ids.
+
+For other vocabularies, running text repeats its words, so a task keeps the ids of the space-delimited segments it
 has met and asks the tokenizer only for new ones. Cutting a text where a space follows a
 non-space is safe for tokenizers that split off leading white space (or drop it), which both
 byte-level and word-end vocabularies do; the ids equal those of the uncut text.
@@ -8,14 +11,17 @@ byte-level and word-end vocabularies do; the ids equal those of the uncut text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
 from string import ascii_letters
 from unicodedata import normalize
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 #: Unicode white space; Python's own class also holds four control characters.
@@ -109,10 +115,56 @@ class Encoder:
         return b"".join(map(known.__getitem__, segments))
 
 
+#: How byte-level vocabularies split a text before they merge.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_ranks(vocabulary: dict) -> dict[bytes, int] | None:
+    """Bytes and ids of the tokens of a plain byte-level vocabulary, given as its parsed file; else None."""
+    split, model = vocabulary["pre_tokenizer"] or {}, vocabulary["model"]
+    if vocabulary["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
+        return None
+    if model["type"] != "BPE" or any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")):
+        return None
+    ids = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if ids != sorted(ids) or model.get("ignore_merges"):
+        return None
+    # Printable characters stand for their own byte; the other bytes have characters from 256 on.
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(b): b for b in shown}
+    byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
+    special = {t["content"] for t in vocabulary["added_tokens"]}
+    return {bytes(map(byte_of.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special}
+
+
+class ByteLevelEncoder:
+    """``Encoder`` for plain byte-level vocabularies."""
+
+    def __init__(self, path: str, ranks: dict[bytes, int]):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ranks = Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text as little-endian unsigned 32-bit integers; null is empty."""
+        text = text or ""
+        if not any(s in text for s in self.special):
+            try:
+                return self.ranks.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
+            except ValueError:
+                pass  # the pattern gives up on hundreds of thousands of blanks in a row
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str) -> Encoder | ByteLevelEncoder:
     """The encoder of this Python process, kept from task to task."""
-    return Encoder(path)
+    with open(path, encoding="utf-8") as file:
+        ranks = byte_ranks(json.load(file))
+    return Encoder(path) if ranks is None else ByteLevelEncoder(path, ranks)
 
 
 def token_ids(text: str | Column, path: str, end_id: int | None = None) -> Column:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hirelake.llm import bpe, packing, token_files
-from hirelake.llm.tokens import Encoder, token_ids, tokenizer_file
+from hirelake.llm.tokens import ByteLevelEncoder, Encoder, encoder, token_ids, tokenizer_file
 from hirelake.session import new_work_folder
 
 WORD = tokenizer_file("word_bpe_49k.json")
@@ -113,3 +115,22 @@ def test_packing_documents_leaves_no_padding(spark):
     for r in got:
         sizes[r.sequence_id] += r.length
     assert all(n <= 256 and n & (n - 1) == 0 for n in sizes.values())
+
+
+def test_very_short_documents_fill_sequences_quickly(spark):
+    ids = np.arange(3, dtype="<u4").tobytes()
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(ids).alias("ids")).coalesce(1)
+    sizes = [r.n for r in packing.pack(docs).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()]
+    assert sum(sizes) == 9000 and sorted(sizes) == [8, 32, 256, 512, 4096, 4096]
+    pool = packing.Pool(np.ones(300_000, np.int64), np.zeros(300_000, np.int64), packing.Limits())
+    started = time.process_time()
+    assert all(len(pool.next_sequence(4096)) == 4096 for _ in range(73))
+    assert time.process_time() - started < 60
+
+
+def test_byte_level_encoder_on_very_long_texts_and_special_tokens():
+    library, own = Tokenizer.from_file(BYTE), encoder(BYTE)
+    assert isinstance(own, ByteLevelEncoder) and isinstance(encoder(WORD), Encoder)
+    for text in (" " * 400_000 + "x", "ab" * 100_000, "so <|endoftext|> it goes", *odd_texts()):
+        want = library.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == want, repr(text)[:80]
