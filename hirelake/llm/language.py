@@ -9,6 +9,7 @@ grows with the logarithm of the text's length; those not worth it are dropped.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,9 @@ BINS = 2**15
 PIECE = 2**20
 UNDETERMINED = "und"
 
-_letters = re.compile(r"[^\W\d_]+")
+# Python counts fractions, superscripts and Roman numerals among word characters; they are not letters.
+_numerals = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_letters = re.compile(rf"[^\W\d_{_numerals}]+")
 
 
 def trigram_counts(text: str | None) -> np.ndarray | None:

@@ -88,10 +88,6 @@ def features(counts: str | Column) -> Column:
     return F.array(*values)
 
 
-#: Columns that judging adds; a table's own columns of these names give way.
-VERDICTS = ["_counts", "score", "base_failed", "kept"]
-
-
 @dataclass(frozen=True)
 class Trees:
     """Flattened trees, one row each: an inner node has a feature, a leaf has -1 and a value."""
@@ -217,18 +213,18 @@ def with_quality(docs: DataFrame, trees: Trees, at_least: float = 0.5) -> DataFr
     repeated; null texts have no words. Documents that pass are kept if the trees score them at
     least ``at_least``. Other columns are left out; repeated rows stay.
     """
-    return _judged(docs, trees, at_least).select("doc_id", "_counts.*", "score", "base_failed", "kept")
+    return _judged(docs, trees, at_least).select("row.doc_id", "counts.*", "score", "base_failed", "kept")
 
 
 def only_kept(docs: DataFrame, trees: Trees, at_least: float = 0.5) -> DataFrame:
-    """The rows that ``with_quality`` keeps, with all columns but those it would add itself."""
-    judged = _judged(docs, trees, at_least).where("kept")
-    return judged.select([c for c in docs.columns if c not in VERDICTS])
+    """The rows that ``with_quality`` keeps, with all their own columns and no others."""
+    return _judged(docs, trees, at_least).where("kept").select("row.*")
 
 
 def _judged(docs: DataFrame, trees: Trees, at_least: float) -> DataFrame:
-    counted = docs.select(*[c for c in docs.columns if c not in VERDICTS], text_counts("text").alias("_counts"))
-    n_words, repeated = F.col("_counts.n_words"), F.col("_counts.n_repeat_words")
-    scored = counted.withColumn("score", quality_score(features("_counts"), trees))
+    """The documents' rows, each as one column ``row``, so that no name clashes, and what was found out about them."""
+    counted = docs.select(F.struct("*").alias("row"), text_counts("text").alias("counts"))
+    n_words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
+    scored = counted.withColumn("score", quality_score(features("counts"), trees))
     scored = scored.withColumn("base_failed", (n_words < 50) | (100 * repeated > 50 * n_words))
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= at_least))

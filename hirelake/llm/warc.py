@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.session import Steps
+from hirelake.session import Steps, materialize
 
 #: Bits of the offset that each level of the tree leaves out, from the records' ranges to the whole file.
 LEVELS = [18, 22, 26, 62]
@@ -48,10 +48,15 @@ def archived(pages: DataFrame, files: int, date: str) -> DataFrame:
     with the number of its copies.
     """
     rows = pages.select("page_id", record("url", "page_id", "html", date).alias("record"))
-    rows = rows.groupBy("page_id", "record").agg(F.count("*").alias("copies"))
+    rows = rows.withColumn("own", F.xxhash64("page_id", "record"))
+    # Only pages that may repeat are brought together; the others go straight to their file.
+    repeats = materialize(rows.groupBy("own").count().where("count > 1").select("own"))
+    single = rows.join(repeats, "own", "left_anti").withColumn("copies", F.lit(1).cast("long"))
+    several = rows.join(repeats, "own", "left_semi").groupBy("page_id", "record", "own").agg(F.count("*").alias("copies"))
+    rows = single.unionByName(several)
     turns = F.sequence(F.lit(0).cast("long"), F.least("copies", F.lit(files)) - 1)
     rows = rows.select("*", F.explode(turns).alias("turn"))
-    file = F.pmod(F.pmod(F.xxhash64("page_id", "record"), F.lit(files)) + F.col("turn"), F.lit(files)).cast("int")
+    file = F.pmod(F.pmod("own", F.lit(files)) + F.col("turn"), F.lit(files)).cast("int")
     here = F.floor((F.col("copies") - F.col("turn") - 1) / files) + 1
     rows = rows.select(file.alias("file"), "page_id", "record", here.alias("here")).repartition("file")
     rows = rows.select("file", "page_id", "record", F.explode(F.sequence(F.lit(1).cast("long"), "here")).alias("copy"))
@@ -73,6 +78,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records of WARC files: ``file``, ``offset`` (in the unpacked file) and ``record``, binary.
 
     A record ends where its length says, or at the next one's first line if its header is damaged.
+    An archive without files has no records.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +102,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(columns, names=["file", "offset", "record"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    # One file at a time: Arrow batches would gather thousands.
-    return files.select("file", "content").mapInArrow(run, "file int, offset long, record binary")
+    schema = "file int, offset long, record binary"
+    if "file" not in files.columns:  # the column comes from the names of the files' folders
+        return spark.createDataFrame([], schema)
+    return files.select("file", "content").mapInArrow(run, schema)
 
 
 def tree(records: DataFrame) -> DataFrame:

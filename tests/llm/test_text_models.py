@@ -21,7 +21,7 @@ def test_language_of_held_out_documents(spark, small_dir):
     assert sum(r.lang == r.p for r in rows) >= 0.97 * len(rows)
     half = {k: docs.where(docs.lang == k).first().text[:1500] for k in ("en", "de")}
     assert set(model.mixture(" ".join(half.values()))) == {"en", "de"}
-    assert model.mixture(None) == model.mixture("12 !") == {} and model.mixture("x" * 3_000_000)
+    assert model.mixture(None) == model.mixture("12 !") == model.mixture("½ ² Ⅷ") == {} and model.mixture("x" * 3_000_000)
 
 
 def test_languages_without_labels(spark):
@@ -64,6 +64,9 @@ def test_quality_without_labels_or_documents(spark):
     got = {r.doc_id: r for r in quality.with_quality(docs, trees).collect()}
     assert got[1].base_failed and got[2].n_words == 0 and not got[2].kept
     assert quality.only_kept(docs.limit(0), trees).count() == 0
+    words = " ".join(f"word{i}" for i in range(60))
+    own = spark.createDataFrame([(1, words, "mine", False)], "doc_id long, text string, score string, kept boolean")
+    assert [tuple(r) for r in quality.only_kept(own, trees, at_least=0.0).collect()] == [(1, words, "mine", False)]
 
 
 def test_secret_spans():
@@ -108,3 +111,17 @@ def test_secrets_of_few_kinds_of_letters_or_partly_matched():
         assert secret_scan.redact(f"secret {made_up(32, letters)}") == "secret <novel secret>"
     for word in ("internationalization", "responsibilities", "misunderstandings", "AUTHORIZATION_CODE"):
         assert secret_scan.scan(f"the token of {word}") == []
+
+
+def test_planted_secrets_are_found_and_plain_text_is_left_alone(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents").where("text is not null").select("text").limit(400)
+    texts = [r.text for r in docs.collect()]
+    forms = ["client_secret is {}", "Authorization: Bearer {}", "our private key {} expired", "credentials {}"]
+    found = clean = 0
+    for i, text in enumerate(texts):
+        before, middle = secret_scan.scan(text), text.find(" ", len(text) // 2) + 1
+        key = made_up(20 + i % 40, seed=i)
+        planted = f"{text[:middle]} {forms[i % len(forms)].format(key)} {text[middle:]}"
+        found += any(key in planted[a:b] for _, a, b in secret_scan.scan(planted))
+        clean += not any(kind == "novel" for kind, _, _ in before)
+    assert found >= 0.97 * len(texts) and clean >= 0.97 * len(texts), (found, clean, len(texts))

@@ -57,5 +57,7 @@ def test_repeats_are_dealt_to_all_files(spark):
 
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
-    nothing = materialize(warc.tree(warc.archived(pages, 1, "2024-01-01T00:00:00Z")))
-    assert warc.damaged(nothing, nothing).count() == 0
+    records = warc.archived(pages, 1, "2024-01-01T00:00:00Z")
+    warc.write_archives(records, path := new_work_folder(spark, "test-warc"))
+    ours, theirs = (materialize(warc.tree(r)) for r in (records, warc.read_archives(spark, path)))
+    assert warc.damaged(ours, theirs).count() == 0
