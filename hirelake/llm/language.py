@@ -9,7 +9,6 @@ grows with the logarithm of the text's length; those not worth it are dropped.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,9 +23,7 @@ BINS = 2**15
 PIECE = 2**20
 UNDETERMINED = "und"
 
-# Python counts fractions, superscripts and Roman numerals among word characters; they are not letters.
-_numerals = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_letters = re.compile(rf"[^\W\d_{_numerals}]+")
+_letters = re.compile(r"[^\W\d_]+")
 
 
 def trigram_counts(text: str | None) -> np.ndarray | None:
@@ -34,8 +31,13 @@ def trigram_counts(text: str | None) -> np.ndarray | None:
     counts, words = None, []
     size = 0
     for word in _letters.finditer(text or ""):
-        words.append(word.group())
-        size += len(words[-1]) + 1
+        own = word.group()
+        if not own.isalpha():  # fractions, superscripts and Roman numerals match too, but are no letters
+            own = " ".join("".join(c if c.isalpha() else " " for c in own).split())
+            if not own:
+                continue
+        words.append(own)
+        size += len(own) + 1
         if size >= PIECE:
             counts, words, size = _add(counts, words), [], 0
     return _add(counts, words) if words else counts
