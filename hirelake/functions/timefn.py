@@ -34,3 +34,12 @@ def local_event_time(iso_text: Column | str, zone: str = defaults.LOCAL_TIME_ZON
     utc = utc_wall - shift
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     return F.when(ok, local)
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one wall-clock time to another, whatever the session's time zone; negative if ``end`` is earlier."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    gap = end - start
+    days, hours, minutes, seconds = (F.extract(F.lit(unit), gap) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole = (days.cast("bigint") * 24 + hours) * 60 + minutes
+    return whole * 60_000_000 + (seconds * 1_000_000).cast("bigint")

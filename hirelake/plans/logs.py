@@ -87,24 +87,32 @@ def with_row_id(rows: DataFrame, name: str, date_col: str) -> DataFrame:
 
 
 def job_search_rows(
-    logs: DataFrame, origins: Sequence[str] = tuple(defaults.JOB_SEARCH_ORIGINS), zone: str = defaults.LOCAL_TIME_ZONE
+    logs: DataFrame,
+    origins: Sequence[str] = tuple(defaults.JOB_SEARCH_ORIGINS),
+    zone: str = defaults.LOCAL_TIME_ZONE,
+    with_empty: bool = False,
 ) -> DataFrame:
-    """Successful organic job searches, parsed, for every day (no date restriction, no row id)."""
+    """Successful organic job searches, parsed, for every day (no date restriction, no row id).
+
+    ``with_empty`` also keeps searches without any result, and tells them apart in a column ``is_empty``.
+    """
     base = logs.where(
         (F.col("engine") == defaults.JOB_SEARCH_ENGINE)
         & (F.col("status") == "200")
         & F.col("request_body").isNotNull()
         & (F.col("uri") == defaults.JOB_SEARCH_URI)
-        & (F.length("x_solr_jobids") > 0)
     )
+    lists_jobs = F.length("x_solr_jobids") > 0
+    if not with_empty:
+        base = base.where(lists_jobs)
     parsed = base.select(
         "logged_at", "x_solr_jobids", "x_solr_numresults", "x_query_classification", "x_is_subscriber",
         parse_json("request_body", JOB_SEARCH_BODY).alias("_b"),
     )
     job_ads = F.get_json_object("x_solr_numresults", "$.jobAds").try_cast("int")
-    kept = parsed.where(
-        (F.col("_b.api.service") == "search") & (job_ads > 0) & F.col("_b.api.origin").isin(list(origins))
-    )
+    kept = parsed.where((F.col("_b.api.service") == "search") & F.col("_b.api.origin").isin(list(origins)))
+    if not with_empty:
+        kept = kept.where(job_ads > 0)
     filters = F.col("_b.query.filters.jobs")
     premium = F.lower(F.get_json_object(filters, "$.is_premium_job_ad")) == "true"
     out = kept.select(
@@ -118,6 +126,7 @@ def job_search_rows(
         filters.alias("filters"),
         F.col("_b.api.origin").alias("origin"),
         F.col("_b.browser.device").alias("browser_device"),
+        *([(~F.coalesce(lists_jobs & (job_ads > 0), F.lit(False))).alias("is_empty")] if with_empty else []),
     )
     out = out.withColumn("search_date", F.to_date("search_datetime"))
     return out.withColumns(_date_parts("search_date"))

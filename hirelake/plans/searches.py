@@ -179,6 +179,26 @@ def search_filter_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.union(cvs)
 
 
+def empty_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What candidates look for and don't find: job searches without any result, for each keyword stem.
+
+    One row for each stem with an empty search; searches without keywords, and keywords without a stem, are
+    stems of their own. ``ids`` counts the different searchers of empty searches, unknown ones as one.
+    """
+    rows = logs.job_search_rows(as_tables(spark, tables_dir).request_logs, with_empty=True).where("is_pja = 0")
+    # Equal keywords of a searcher are put together before they are stemmed, and a stem's searchers before it is summed up.
+    rows = rows.groupBy("keywords", "usr_id").agg(F.count(F.lit(1)).alias("_all"), F.count_if("is_empty").alias("_empty"))
+    by_user = with_keyword_forms(rows, "keywords").groupBy("keywords_stem", "usr_id").agg(
+        F.sum("_all").alias("_all"), F.sum("_empty").alias("_empty")
+    )
+    stems = by_user.groupBy("keywords_stem").agg(
+        F.sum("_all").alias("searches"), F.sum("_empty").alias("empty"), F.count_if(F.col("_empty") > 0).alias("ids")
+    )
+    return stems.where("empty > 0").select(
+        "keywords_stem", "searches", "empty", (F.col("empty") / F.col("searches")).alias("empty_share"), "ids"
+    )
+
+
 def all_filter_keys(searches: DataFrame, declared: Sequence[str], most: int = 1000) -> list[str]:
     """The declared filter keys, then all others that the searches hold, in order.
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from hirelake.plans import charts, jobs, lookups, reports, searches, sql
+from hirelake.plans import charts, jobs, journeys, lookups, outages, reports, searches, sql
 from hirelake.streaming import logs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -58,6 +58,11 @@ QUERIES = {
     "report_job_searches": reports.report_job_searches,
     "search_filter_usage": searches.search_filter_usage,
     "month_labels": lookups.month_labels,
+    "applicant_retention": journeys.applicant_retention,
+    "search_funnel": journeys.search_funnel,
+    "job_outcomes": journeys.job_outcomes,
+    "plan_movements": journeys.plan_movements,
+    "service_outages": outages.service_outages,
 }
 
 
