@@ -139,16 +139,38 @@ def write_daily_partitions(df: DataFrame, path: str) -> None:
         )
 
 
+def replace_days(rows: DataFrame, path: str, filled: Iterable[_dt.date], emptied: Iterable[_dt.date] = ()) -> None:
+    """Writes ``rows`` over the stored days ``filled``, which they all belong to, and leaves the days ``emptied`` without rows.
+
+    It is recorded as one write: if it is stopped, none of these days counts as stored.
+    """
+    filled, emptied = list(filled), list(emptied)
+    spark = rows.sparkSession
+    columns = StructType([f for f in rows.schema.fields if f.name not in PARTITION_COLUMNS])
+    with recorded_write(spark, path, [*filled, *emptied]):
+        if filled:
+            write_daily_partitions(rows, path)
+        for day in emptied:
+            folder = f"{path}/year={day.year}/month={day.month}/day={day.day}"
+            if files.exists(spark, folder):
+                spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
+
+
 def _stored_partitions(spark: SparkSession, path: str) -> tuple[set[_dt.date], bool]:
     """The stored days of a dataset, from its folder names, and whether it holds undated rows.
 
     Days that a stopped write may have left half done are not among them.
     """
-    names = "\n".join(files.matching(spark, "/".join([path, *(f"{c}=*" for c in PARTITION_COLUMNS)])))
+    dated, undated = _present_dates(spark, path)
     unfinished = _unfinished(spark, path)
+    return {d for d in dated if not unfinished(d)}, undated and not unfinished(UNDATED)
+
+
+def _present_dates(spark: SparkSession, path: str) -> tuple[set[_dt.date], bool]:
+    """Days with a folder, and whether there is one for undated rows, finished or not."""
+    names = "\n".join(files.matching(spark, "/".join([path, *(f"{c}=*" for c in PARTITION_COLUMNS)])))
     dated = {_dt.date(*map(int, d)) for d in re.findall(r"year=(\d+)/month=(\d+)/day=(\d+)\b", names)}
-    undated = "year=__HIVE_DEFAULT_PARTITION__" in names and not unfinished(UNDATED)
-    return {d for d in dated if not unfinished(d)}, undated
+    return dated, "year=__HIVE_DEFAULT_PARTITION__" in names
 
 
 def stored_dates(spark: SparkSession, path: str) -> set[_dt.date]:
@@ -156,6 +178,22 @@ def stored_dates(spark: SparkSession, path: str) -> set[_dt.date]:
     return _stored_partitions(spark, path)[0]
 
 
+def unfinished_dates(spark: SparkSession, path: str) -> set[_dt.date]:
+    """Days that a stopped write may have left half done, or removed, of those that it had to write.
+
+    Of a write that could touch any day, only those count of which something is there.
+    """
+    ranges, done = _writes(spark, path)
+    unfinished = _unfinished(spark, path)
+    asked = {
+        a + _dt.timedelta(days=k)
+        for n, spans in ranges.items() if n not in done
+        for a, b in spans if a != UNDATED and b != _dt.date.max
+        for k in range((b - a).days + 1)
+    }
+    return {d for d in asked | _present_dates(spark, path)[0] if unfinished(d)}
+
+
 def missing_dates(spark: SparkSession, path: str, dates: Iterable[_dt.date]) -> list[_dt.date]:
     """Requested dates with no partition in the dataset, sorted."""
     have = stored_dates(spark, path)
