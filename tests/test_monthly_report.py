@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hirelake.plans import charts, monthly, reports
+from hirelake.plans import charts, monthly, reports, searches
 from hirelake.session import new_work_folder
 from tests.compare import as_bag
 from tests.conftest import data_dir
@@ -54,6 +54,45 @@ def test_stopped_run_and_other_months(spark, tables, monkeypatch):
     }
 
 
+def test_chart_run(spark, tables, monkeypatch):
+    """Every chart equals its channel's rows of the chart tables; a stop leaves nothing to read and nothing twice."""
+    root = new_work_folder(spark, "test-charts")
+    volume = monthly.charts.monthly_health_volume
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(monthly.charts, "monthly_health_volume", stop)
+    with pytest.raises(KeyboardInterrupt):
+        monthly.monthly_charts(spark, tables, root)
+    with pytest.raises(FileNotFoundError):
+        monthly.read_chart(spark, root, "applies/volume", "Auto-Apply", 2024, 3)
+    monkeypatch.setattr(monthly.charts, "monthly_health_volume", volume)
+    found = {(f"{r.dataset}/{r.chart}", r.channel): (r.points, r.total) for r in monthly.monthly_charts(spark, tables, root).collect()}
+    assert len(found) == 47 and set(found) == {(n, c) for n, channels in monthly.CHARTS.items() for c in channels}
+    for channel in monthly.CHARTS["applies/volume"]:
+        assert len({found[name, channel][1] for name in ("applies/volume", "applies/qualified", "applies/daily")}) == 1
+
+    def same(name, channel, wanted):
+        got = monthly.read_chart(spark, root, name, channel, 2024, 3)
+        columns = [c for c in got.columns if c != "channel"]
+        rows = as_bag(wanted.select(columns).collect())
+        assert as_bag(got.select(columns).collect()) == rows and found[name, channel][0] == sum(rows.values()) > 0
+
+    one = "report_channel = 'Busca de Vagas'"
+    same("applies/qualified", "Busca de Vagas", charts.monthly_quality_share(spark, tables).where(one))
+    same("applies/daily", "Busca de Vagas", charts.daily_applies_volume(spark, tables).where(one))
+    same("logs/volume", "Triagem", volume(spark, tables).where("channel = 'Triagem'"))
+    same("top-keywords/volume", "Recrutamento Perfeito", searches.top_keywords_table(spark, tables, "cvs"))
+
+
+def test_charts_without_data(spark, tables, monkeypatch):
+    nothing = {name: lambda: spark.createDataFrame([], "channel string, stats bigint") for name in monthly.CHARTS}
+    monkeypatch.setattr(monthly, "chart_builders", lambda *_: nothing)
+    found = monthly.monthly_charts(spark, tables).collect()
+    assert len(found) == 47 and {(r.points, r.total) for r in found} == {(0, 0), (0, None)}
+
+
 def test_charts_of_another_month(spark, tables):
     rows = charts.monthly_channel_share(spark, tables, 2023, 12).select("year", "month", "period").distinct().collect()
     periods = {(r.year, r.month): r.period for r in rows}
