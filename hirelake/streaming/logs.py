@@ -95,8 +95,8 @@ def merge_totals(changed: DataFrame, batch_id: int, output_path: str) -> None:
         last = spark.read.schema(changed.schema).parquet(before[max(before)])
         same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in HEALTH_KEYS]
         changed = changed.unionByName(last.alias("old").join(changed.alias("new"), same, "left_anti"))
-    # The merged table has one row for each day, channel and class, so one file is enough.
-    rows = changed.coalesce(1).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    # A shuffle keeps the counting in tasks of its own; the few merged rows then go into as few files as they fill.
+    rows = changed.hint("rebalance").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     other = "b" if before and "/copy-a/" in before[max(before)] else "a"
     copy = f"{output_path.rstrip('/')}/copy-{other}"
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(copy)

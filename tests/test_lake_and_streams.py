@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hirelake.functions.calendar import date_spine
@@ -192,6 +193,19 @@ def test_health_table_does_not_grow_with_batches(spark, small_dir):
     assert len(files.matching(spark, f"{path}/copy-*/batch_id=*/part-*")) == 2
 
 
+def test_merging_health_totals_leaves_the_counting_in_its_own_tasks(spark):
+    path = new_work_folder(spark, "test-health-tasks")
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "bigint")
+    counted = spark.range(0, 4, numPartitions=4).select(
+        F.lit(dt.date(2024, 3, 1)).alias("log_date"),
+        F.col("id").cast("string").alias("channel"),
+        F.lit("ok").alias("status_label"),
+        task("id").alias("status_hit"),
+    )
+    streams.merge_totals(counted, 0, path)
+    assert sorted(r.status_hit for r in streams.current_service_health(spark, path).collect()) == [0, 1, 2, 3]
+
+
 def test_streams_without_a_fitting_row(spark, small_dir):
     work = new_work_folder(spark, "test-none")
     spark.read.parquet(table_path(small_dir, "request_logs")).limit(0).write.parquet(f"{work}/logs")
