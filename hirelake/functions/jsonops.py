@@ -10,7 +10,6 @@ import json
 import sys
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,7 +94,8 @@ def array_field_texts(text: Column | str, array_key: str, fields: Sequence[tuple
     """For a JSON object's array member, each element's fields as text exactly as written.
 
     Spark's JSON readers re-print numbers (``0.0008`` becomes ``8.0E-4``), so this
-    parses with Python's ``json``, keeping number text verbatim, in Arrow batches.
+    parses with Python's ``json``, keeping number text verbatim. A plain UDF, so that a
+    task holds the elements of a hundred texts at a time, not of a whole Arrow batch.
     Gives NULL when the text or the array is missing or malformed, ``[]`` for an empty
     array; each element becomes a struct of the named fields (paths of keys).
     """
@@ -103,28 +103,19 @@ def array_field_texts(text: Column | str, array_key: str, fields: Sequence[tuple
     paths = [tuple(p) for _, p in fields]
     schema = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in names]))
 
-    def parse(s: pd.Series) -> pd.Series:
-        def one(v):
-            if v is None or (isinstance(v, float) and pd.isna(v)):
-                return None
-            try:
-                doc = json.loads(v, parse_float=str, parse_int=str)
-            except ValueError:
-                return None
-            arr = doc.get(array_key) if isinstance(doc, dict) else None
-            if not isinstance(arr, list):
-                return None
-            out = []
-            for el in arr:
-                if not isinstance(el, dict):
-                    out.append(None)
-                    continue
-                out.append({n: _scalar_text(_path_value(el, p)) for n, p in zip(names, paths)})
-            return out
-
-        return s.map(one)
-
-    return F.pandas_udf(parse, schema)(_col(text))
+    def parse(text: str | None) -> list[tuple | None] | None:
+        if text is None:
+            return None
+        try:
+            doc = json.loads(text, parse_float=str, parse_int=str)
+        except ValueError:
+            return None
+        arr = doc.get(array_key) if isinstance(doc, dict) else None
+        if not isinstance(arr, list):
+            return None
+        return [tuple([_scalar_text(_path_value(el, p)) for p in paths]) if isinstance(el, dict) else None for el in arr]
+
+    return F.udf(parse, schema)(_col(text))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -40,6 +40,12 @@ def test_health_rules_read_the_logs_once(spark, small_dir):
     assert re.search(r"^\(\d+\) Generate", text, flags=re.M)
 
 
+def test_rank_positions_are_parsed_a_few_texts_at_a_time(spark, small_dir):
+    # An Arrow batch would hold the positions of 10,000 responses in a Python worker.
+    text = _formatted(logs.extract_rank_positions(Tables(spark, small_dir).request_logs))
+    assert "BatchEvalPython" in text and "ArrowEvalPython" not in text
+
+
 def test_temporal_joins_keep_the_user_key(spark, small_dir):
     for df in (lookups.contact_plan_at_time(spark, small_dir), lookups.end_of_day_plan(spark, small_dir)):
         text = _formatted(df)
