@@ -1,7 +1,7 @@
 """Token ids of whole texts with a ``tokenizers`` vocabulary file.
 
-Plain byte-level vocabularies number their tokens in the order of the merges. tiktoken applies such
-a list of ranks several times faster than ``tokenizers`` does, with the same ids.
+Plain byte-level vocabularies, and lower-case ones that mark the ends of words, number their tokens in the
+order of the merges. tiktoken applies such a list of ranks several times faster than ``tokenizers`` does, with the same ids.
 
 For other vocabularies, running text repeats its words, so a task keeps the ids of the space-delimited segments it
 has met and asks the tokenizer only for new ones. Cutting a text where a space follows a
@@ -14,9 +14,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from string import ascii_letters
-from unicodedata import normalize
+from unicodedata import category, normalize
 
 import numpy as np
 from pyspark.sql import Column
@@ -119,52 +120,134 @@ class Encoder:
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_ranks(vocabulary: dict) -> dict[bytes, int] | None:
-    """Bytes and ids of the tokens of a plain byte-level vocabulary, given as its parsed file; else None."""
-    split, model = vocabulary["pre_tokenizer"] or {}, vocabulary["model"]
-    if vocabulary["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
-        return None
-    if model["type"] != "BPE" or any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")):
+#: How word-end vocabularies split a normalized text; white space is lost.
+WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _ranks(vocabulary: dict, word_end: str = "") -> dict[bytes, int] | None:
+    """Bytes and ids of the tokens of a BPE vocabulary, a space for ``word_end``; None if merges aren't in id order."""
+    model = vocabulary["model"]
+    if model["type"] != "BPE" or any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "ignore_merges")):
         return None
     ids = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
-    if ids != sorted(ids) or model.get("ignore_merges"):
+    if (model.get("end_of_word_suffix") or "") != word_end or ids != sorted(ids):
         return None
     # Printable characters stand for their own byte; the other bytes have characters from 256 on.
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte_of = {chr(b): b for b in shown}
     byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
     special = {t["content"] for t in vocabulary["added_tokens"]}
-    return {bytes(map(byte_of.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special}
+    ranks = {}
+    for token, i in model["vocab"].items():
+        if token not in special:
+            ends = bool(word_end) and token.endswith(word_end)
+            ranks[bytes(map(byte_of.__getitem__, token.removesuffix(word_end))) + b" " * ends] = i
+    # Each byte joins the end of its word before anything else is merged.
+    if word_end and max(ranks.get(bytes([b, 32]), ids[0]) for b in range(256)) >= ids[0]:
+        return None
+    return ranks
+
+
+def byte_ranks(vocabulary: dict) -> dict[bytes, int] | None:
+    """Bytes and ids of the tokens of a plain byte-level vocabulary, given as its parsed file; else None."""
+    split = vocabulary["pre_tokenizer"] or {}
+    if vocabulary["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
+        return None
+    return _ranks(vocabulary)
+
+
+def word_end_ranks(vocabulary: dict) -> dict[bytes, int] | None:
+    """The same for a lower-case vocabulary that marks the ends of words; there, a space is the mark."""
+    steps = (vocabulary["normalizer"] or {}).get("normalizers", [])
+    splits = (vocabulary["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if [s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splits] != ["Split", "ByteLevel"]:
+        return None
+    blanks, (words, level) = steps[1], splits
+    if (blanks["pattern"], blanks["content"]) != ({"Regex": r"\s+"}, " ") or level["add_prefix_space"] or level["use_regex"]:
+        return None
+    if words["pattern"] != {"Regex": WORD_END_PATTERN} or words["behavior"] != "Removed" or not words["invert"]:
+        return None
+    return _ranks(vocabulary, vocabulary["model"].get("end_of_word_suffix") or "</w>")
 
 
 class ByteLevelEncoder:
     """``Encoder`` for plain byte-level vocabularies."""
 
+    pattern = BYTE_LEVEL_PATTERN
+
     def __init__(self, path: str, ranks: dict[bytes, int]):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.ranks = Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = Encoding(path, pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def prepared(self, text: str) -> str:
+        """The text as the ranks expect it; a ValueError leaves it to the tokenizers library."""
+        return text
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; null is empty."""
         text = text or ""
         if not any(s in text for s in self.special):
             try:
-                return self.ranks.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
+                return self.ranks.encode_to_numpy(self.prepared(text)).astype("<u4", copy=False).tobytes()
             except ValueError:
                 pass  # the pattern gives up on hundreds of thousands of blanks in a row
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
 
+_blanks = re.compile(f"[{SPACES}]").sub
+_MARKS = r"\0-\x08\x0e-\x1f!-/:-@\[-`{-\x7f"
+
+
+def _between(start: str, numbers: str, marks: str) -> Callable[[str, str], str]:
+    """Replaces what ends a word without a space: contractions, single digits and runs of marks.
+
+    One set of characters starts all of them, which ``re`` finds several times faster than alternatives.
+    """
+    return re.compile(rf"[{start}](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<![{numbers}])[{marks}]*|)").sub
+
+
+class WordEndEncoder(ByteLevelEncoder):
+    """``Encoder`` for lower-case vocabularies that mark the ends of words: each word gets a space behind it."""
+
+    pattern = "[^ ]+ "
+
+    def __init__(self, path: str, ranks: dict[bytes, int]):
+        super().__init__(path, ranks)
+        # Letters and numbers as ranges; none follow the last character looked at.
+        kinds = "".join([category(chr(i))[0] for i in range(0x32400)])
+        letters, numbers = (
+            "".join([re.escape(chr(m.start())) + "-" + re.escape(chr(m.end() - 1)) for m in re.finditer(f"{kind}+", kinds)])
+            for kind in "LN"
+        )
+        self.between = _between(f"^{SPACES}{letters}", numbers, f"^{SPACES}{letters}{numbers}")
+        self.between_ascii = _between(f"0-9{_MARKS}", "0-9", _MARKS)
+        unknown = "".join([chr(i) for i in range(0x10000) if category(chr(i)) == "Cn"])
+        self.rare = re.compile(f"[{re.escape(unknown)}\U00010000-\U0010ffff]").findall
+
+    def prepared(self, text: str) -> str:
+        if text.isascii():
+            return _blanks(" ", self.between_ascii(r" \g<0> ", text.lower())) + " "
+        # Characters that are newer than Python's tables may be letters to the tokenizer.
+        if any(category(c) == "Cn" for c in self.rare(text)):
+            raise ValueError("characters without a category")
+        # A final sigma is the one letter whose lower case depends on its neighbours.
+        text = normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        return _blanks(" ", self.between(r" \g<0> ", text)) + " "
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder | ByteLevelEncoder:
     """The encoder of this Python process, kept from task to task."""
     with open(path, encoding="utf-8") as file:
-        ranks = byte_ranks(json.load(file))
-    return Encoder(path) if ranks is None else ByteLevelEncoder(path, ranks)
+        vocabulary = json.load(file)
+    for ranks, kind in ((byte_ranks(vocabulary), ByteLevelEncoder), (word_end_ranks(vocabulary), WordEndEncoder)):
+        if ranks is not None:
+            return kind(path, ranks)
+    return Encoder(path)
 
 
 def token_ids(text: str | Column, path: str, end_id: int | None = None) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hirelake.llm import bpe, packing, token_files
-from hirelake.llm.tokens import ByteLevelEncoder, Encoder, encoder, token_ids, tokenizer_file
+from hirelake.llm.tokens import ByteLevelEncoder, Encoder, WordEndEncoder, encoder, token_ids, tokenizer_file
 from hirelake.session import new_work_folder
 
 WORD = tokenizer_file("word_bpe_49k.json")
@@ -37,6 +37,15 @@ def test_encoder_equals_the_library(path):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == want, repr(text)
 
 
+def test_word_end_encoder_equals_the_library():
+    own, library = encoder(WORD), Tokenizer.from_file(WORD)
+    assert isinstance(own, WordEndEncoder)
+    newer = "a\u1c89b \U000323bf"  # unassigned, or assigned lately
+    for text in [*odd_texts(), newer, *(f"Ab{chr(i)}c{chr(i)}'s" for i in range(0x3100))]:
+        want = library.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == want, repr(text)
+
+
 def test_merging_by_rank_equals_the_library():
     own, library = bpe.WordBpe(WORD, remembered=500), Tokenizer.from_file(WORD)
     for text in odd_texts():
