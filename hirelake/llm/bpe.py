@@ -124,8 +124,12 @@ def vocabulary(path: str) -> WordBpe:
 
 
 def encode(text: str | Column, path: str) -> Column:
-    """Token ids of a text column as an array; a null or empty text has none."""
-    return F.udf(lambda t: vocabulary(path).encode(t), "array<int>")(text)
+    """Token ids of a text column as an array; a null or empty text has none.
+
+    Marked as nondeterministic, though it isn't: Spark would encode a text once more for each
+    Python function that takes its ids, such as ``decode``.
+    """
+    return F.udf(lambda t: vocabulary(path).encode(t), "array<int>").asNondeterministic()(text)
 
 
 def decode(ids: str | Column, path: str) -> Column:

@@ -60,6 +60,18 @@ def test_encoding_columns(spark):
     assert [r.back for r in got.orderBy("doc_id").collect()] == ["ab</w> ab</w>", "", ""]
 
 
+def test_texts_are_encoded_once_for_ids_and_decoding(spark):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(text: str) -> str:
+        runs.add(1)
+        return text
+
+    ids = spark.range(20).select(bpe.encode(F.udf(counted)(F.lit("some words")), WORD).alias("ids"))
+    assert ids.select("ids", bpe.decode("ids", WORD).alias("back")).distinct().count() == 1
+    assert runs.value == 20
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_bits_round_trip_and_random_access(bits):
     ids = np.random.default_rng(1).integers(0, 2**bits, 1000).astype("<u4")
