@@ -173,25 +173,19 @@ def word_end_ranks(vocabulary: dict) -> dict[bytes, int] | None:
 class ByteLevelEncoder:
     """``Encoder`` for plain byte-level vocabularies."""
 
-    pattern = BYTE_LEVEL_PATTERN
-
     def __init__(self, path: str, ranks: dict[bytes, int]):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.ranks = Encoding(path, pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
-
-    def prepared(self, text: str) -> str:
-        """The text as the ranks expect it; a ValueError leaves it to the tokenizers library."""
-        return text
+        self.ranks = Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; null is empty."""
         text = text or ""
         if not any(s in text for s in self.special):
             try:
-                return self.ranks.encode_to_numpy(self.prepared(text)).astype("<u4", copy=False).tobytes()
+                return self.ranks.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
             except ValueError:
                 pass  # the pattern gives up on hundreds of thousands of blanks in a row
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -210,13 +204,15 @@ def _between(start: str, numbers: str, marks: str) -> Callable[[str, str], str]:
     return re.compile(rf"[{start}](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<![{numbers}])[{marks}]*|)").sub
 
 
-class WordEndEncoder(ByteLevelEncoder):
-    """``Encoder`` for lower-case vocabularies that mark the ends of words: each word gets a space behind it."""
+class WordEndEncoder(Encoder):
+    """``Encoder`` for lower-case vocabularies that mark the ends of words: each word gets a space behind it.
 
-    pattern = "[^ ]+ "
+    Texts with special tokens or unknown characters are encoded by segments.
+    """
 
     def __init__(self, path: str, ranks: dict[bytes, int]):
-        super().__init__(path, ranks)
+        super().__init__(path)
+        self.ranks = Encoding("word-end", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         # Letters and numbers as ranges; none follow the last character looked at.
         kinds = "".join([category(chr(i))[0] for i in range(0x32400)])
         letters, numbers = (
@@ -228,15 +224,18 @@ class WordEndEncoder(ByteLevelEncoder):
         unknown = "".join([chr(i) for i in range(0x10000) if category(chr(i)) == "Cn"])
         self.rare = re.compile(f"[{re.escape(unknown)}\U00010000-\U0010ffff]").findall
 
-    def prepared(self, text: str) -> str:
-        if text.isascii():
-            return _blanks(" ", self.between_ascii(r" \g<0> ", text.lower())) + " "
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text as little-endian unsigned 32-bit integers; null is empty."""
+        text = text or ""
         # Characters that are newer than Python's tables may be letters to the tokenizer.
-        if any(category(c) == "Cn" for c in self.rare(text)):
-            raise ValueError("characters without a category")
-        # A final sigma is the one letter whose lower case depends on its neighbours.
-        text = normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-        return _blanks(" ", self.between(r" \g<0> ", text)) + " "
+        if any(x in text for x in self.special) or (not text.isascii() and any(category(c) == "Cn" for c in self.rare(text))):
+            return super().encode(text)
+        if text.isascii():
+            words = self.between_ascii(r" \g<0> ", text.lower())
+        else:
+            # A final sigma is the one letter whose lower case depends on its neighbours.
+            words = self.between(r" \g<0> ", normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+        return self.ranks.encode_to_numpy(_blanks(" ", words) + " ").astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=2)
